@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickerlake.operators.prices import CLEAN_BARS_SQL
+
 MA_LENGTHS = (5, 20, 50, 200)
 INDICATOR_COLUMNS = ["ticker", "date", "ma5", "ma20", "ma50", "ma200", "rsi14", "macd",
                      "macd_signal", "bb_upper", "bb_lower", "volume_ratio"]
@@ -242,3 +244,82 @@ def refresh_indicators(stored: DataFrame, before: DataFrame, after: DataFrame) -
     kept = stored.join(changed, "ticker", "left_anti")
     redone = indicators(after.join(changed, "ticker", "left_semi"))
     return kept.unionByName(redone.select(*INDICATOR_COLUMNS))
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) -----------------
+
+def _sql_window(n: int) -> str:
+    return f"OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+def _sql_full_mean(expr: str, n: int) -> str:
+    return f"CASE WHEN count({expr}) {_sql_window(n)} = {n} THEN avg({expr}) {_sql_window(n)} END"
+
+
+MOVING_AVERAGES_SQL = CLEAN_BARS_SQL + "SELECT ticker, date, " + ", ".join(
+    f"{_sql_full_mean('close', n)} AS ma{n}" for n in MA_LENGTHS) + " FROM clean"
+
+BOLLINGER_BANDS_SQL = CLEAN_BARS_SQL + f"""
+SELECT ticker, date,
+       CASE WHEN count(close) {_sql_window(20)} = 20
+            THEN avg(close) {_sql_window(20)} + 2 * stddev_pop(close) {_sql_window(20)} END AS bb_upper,
+       CASE WHEN count(close) {_sql_window(20)} = 20
+            THEN avg(close) {_sql_window(20)} - 2 * stddev_pop(close) {_sql_window(20)} END AS bb_lower
+FROM clean
+"""
+
+VOLUME_RATIO_SQL = CLEAN_BARS_SQL + f"""
+SELECT ticker, date,
+       CASE WHEN volume IS NOT NULL AND count(volume) {_sql_window(20)} = 20
+                 AND avg(volume) {_sql_window(20)} <> 0
+            THEN volume / avg(volume) {_sql_window(20)} END AS volume_ratio
+FROM clean
+"""
+
+LIQUIDITY_FILTER_SQL = CLEAN_BARS_SQL + f"""
+SELECT * FROM (
+  SELECT ticker, market, date, close, volume,
+         {_sql_full_mean('close * volume', 20)} AS turnover20
+  FROM clean)
+WHERE turnover20 >= 500000
+"""
+
+# Wilder's RSI and MACD as recursive CTEs (one step per bar of each ticker).
+RSI14_SQL = CLEAN_BARS_SQL.replace("WITH typed", "WITH RECURSIVE typed", 1) + """,
+numbered AS (
+  SELECT ticker, date, close, row_number() OVER (PARTITION BY ticker ORDER BY date) AS i,
+         greatest(close - lag(close) OVER (PARTITION BY ticker ORDER BY date), 0) AS gain,
+         greatest(lag(close) OVER (PARTITION BY ticker ORDER BY date) - close, 0) AS loss
+  FROM clean),
+seed AS (
+  SELECT ticker, 15 AS i, avg(gain) AS g, avg(loss) AS l
+  FROM numbered WHERE i BETWEEN 2 AND 15 GROUP BY ticker HAVING count(*) = 14),
+smooth AS (
+  SELECT ticker, i, g, l FROM seed
+  UNION ALL
+  SELECT s.ticker, n.i, (13 * s.g + n.gain) / 14, (13 * s.l + n.loss) / 14
+  FROM smooth s JOIN numbered n ON n.ticker = s.ticker AND n.i = s.i + 1)
+SELECT n.ticker, n.date,
+       CASE WHEN s.i IS NULL THEN NULL WHEN s.g + s.l = 0 THEN 50.0
+            ELSE 100 * s.g / (s.g + s.l) END AS rsi14
+FROM numbered n LEFT JOIN smooth s ON s.ticker = n.ticker AND s.i = n.i
+"""
+
+MACD_SQL = CLEAN_BARS_SQL.replace("WITH typed", "WITH RECURSIVE typed", 1) + """,
+numbered AS (
+  SELECT ticker, date, close, row_number() OVER (PARTITION BY ticker ORDER BY date) AS i FROM clean),
+ema AS (
+  SELECT ticker, i, close AS e12, close AS e26, CAST(0.0 AS DOUBLE) AS m, CAST(0.0 AS DOUBLE) AS sig
+  FROM numbered WHERE i = 1
+  UNION ALL
+  SELECT e.ticker, n.i,
+         (2.0 / 13) * n.close + (1 - 2.0 / 13) * e.e12,
+         (2.0 / 27) * n.close + (1 - 2.0 / 27) * e.e26,
+         ((2.0 / 13) * n.close + (1 - 2.0 / 13) * e.e12) - ((2.0 / 27) * n.close + (1 - 2.0 / 27) * e.e26),
+         (2.0 / 10) * (((2.0 / 13) * n.close + (1 - 2.0 / 13) * e.e12)
+                       - ((2.0 / 27) * n.close + (1 - 2.0 / 27) * e.e26)) + (1 - 2.0 / 10) * e.sig
+  FROM ema e JOIN numbered n ON n.ticker = e.ticker AND n.i = e.i + 1)
+SELECT n.ticker, n.date, CASE WHEN n.i >= 26 THEN e.m END AS macd,
+       CASE WHEN n.i >= 34 THEN e.sig END AS macd_signal
+FROM numbered n JOIN ema e ON e.ticker = n.ticker AND e.i = n.i
+"""

@@ -121,3 +121,71 @@ def sector_weights(sheet: DataFrame, market: str = "JP", source: str = "JPX") ->
     return best.select(F.col("as_of").alias("date"), F.lit(market).alias("market"),
                        F.col("label").alias("sector"), F.col("b.value").alias("index_value"),
                        F.lit(source).alias("source"))
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) -----------------
+
+_ASCII_NUMBER_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+SERIES_OBSERVATIONS_SQL = f"""
+WITH arr AS (
+  SELECT payload_id, series_id, fetched_at,
+         CASE WHEN json_valid(body)
+              THEN from_json(json_extract(body, '$.observations'),
+                             '[{{"date": "VARCHAR", "value": "VARCHAR"}}]') END AS obs
+  FROM series_payloads),
+rows AS (
+  SELECT payload_id, series_id, fetched_at, unnest(obs) AS o, generate_subscripts(obs, 1) AS obs_pos
+  FROM arr WHERE obs IS NOT NULL)
+SELECT payload_id, CAST(obs_pos AS INTEGER) AS obs_pos, series_id, fetched_at,
+       CASE WHEN series_id = 'OILWTI_D' THEN 'wti' ELSE 'brent' END AS "column",
+       CAST(try_strptime(substr(o.date, 1, 10), '%Y-%m-%d') AS DATE) AS date,
+       CASE WHEN regexp_matches(o.value, {_ASCII_NUMBER_SQL}) THEN TRY_CAST(o.value AS DOUBLE) END AS value
+FROM rows
+WHERE try_strptime(substr(o.date, 1, 10), '%Y-%m-%d') IS NOT NULL
+"""
+
+OIL_PRICES_SQL = f"""
+WITH obs AS ({SERIES_OBSERVATIONS_SQL}),
+pick AS (
+  SELECT date, "column",
+         arg_max(value, (fetched_at, payload_id)) FILTER (WHERE value IS NOT NULL) AS v
+  FROM obs GROUP BY date, "column")
+SELECT date, max(v) FILTER (WHERE "column" = 'wti') AS wti,
+       max(v) FILTER (WHERE "column" = 'brent') AS brent
+FROM pick GROUP BY date ORDER BY date
+"""
+
+HEADLINE_INDEX_SQL = """
+SELECT CAST(try_strptime(substr(bar_date, 1, 10), '%Y-%m-%d') AS DATE) AS date, 'JP' AS market,
+       'Nikkei225' AS sector, max(close) AS index_value, 'yfinance' AS source
+FROM index_bars
+WHERE series = 'IDX_JP225' AND try_strptime(substr(bar_date, 1, 10), '%Y-%m-%d') IS NOT NULL
+  AND close IS NOT NULL AND NOT lower(CAST(close AS VARCHAR)) = 'nan'
+GROUP BY 1
+"""
+
+CATALOG_HISTORY_SQL = """
+SELECT CAST(try_strptime(substr(b.bar_date, 1, 10), '%Y-%m-%d') AS DATE) AS date, c.market, c.sector,
+       max(b.close) AS index_value, any_value(c.source) AS source
+FROM index_bars b JOIN index_catalog c ON b.series = c.series
+WHERE b.series <> 'IDX_JP225' AND try_strptime(substr(b.bar_date, 1, 10), '%Y-%m-%d') IS NOT NULL
+  AND b.close IS NOT NULL AND NOT lower(CAST(b.close AS VARCHAR)) = 'nan'
+GROUP BY 1, 2, 3
+"""
+
+SECTOR_WEIGHTS_SQL = f"""
+WITH rows AS (
+  SELECT sheet_id, row_pos, as_of,
+         regexp_replace(cells[1], '^\\s+|\\s+$', '', 'g') AS label,
+         list_filter(list_transform(cells[2:],
+                       lambda x: CASE WHEN regexp_matches(x, {_ASCII_NUMBER_SQL}) THEN TRY_CAST(x AS DOUBLE) END),
+                     lambda x: x > 0)[1] AS value
+  FROM weight_sheet)
+SELECT as_of AS date, 'JP' AS market, label AS sector,
+       arg_max(value, (sheet_id, row_pos)) AS index_value, 'JPX' AS source
+FROM rows
+WHERE label IS NOT NULL AND label <> '' AND label NOT IN ('nan', 'None')
+  AND NOT regexp_matches(replace(label, '.', ''), '^[0-9]*$') AND value IS NOT NULL
+GROUP BY as_of, label
+"""

@@ -205,14 +205,125 @@ def panel_to_bars(panel: DataFrame, tickers: list[str], date_col: str = "Date")
     array of (ticker, struct) pairs keeps NULL fields NULL; rows whose struct
     or close is NULL are dropped.
     """
-    present = [t for t in tickers if t in panel.columns]
+    # Columns are taken by position: tickers that differ only in case (1001.T
+    # and 1001.t) are distinct columns, but name lookup ignores case.
+    position = {name: i for i, name in enumerate(panel.columns)}
+    present = [t for t in tickers if t in position]
     if not present:
         schema = "ticker string, market string, date date, open double, high double, low double, " \
                  "close double, volume bigint"
         return panel.sparkSession.createDataFrame([], schema)
-    pairs = F.array(*[F.struct(F.lit(t).alias("ticker"), F.col(f"`{t}`").alias("bar")) for t in present])
-    long = panel.select(F.to_date(F.col(date_col)).alias("date"), F.inline(pairs))
+    safe = panel.toDF(*[f"c{i}" for i in range(len(panel.columns))])
+    pairs = F.array(*[F.struct(F.lit(t).alias("ticker"), F.col(f"c{position[t]}").alias("bar"))
+                      for t in present])
+    long = safe.select(F.to_date(F.col(f"c{position[date_col]}")).alias("date"), F.inline(pairs))
     return (long.where(F.col("bar").isNotNull() & F.col("bar.close").isNotNull())
             .select("ticker", market_of("ticker").alias("market"), "date",
                     *[F.col(f"bar.{c}").alias(c) for c in ("open", "high", "low", "close")],
                     F.col("bar.volume").try_cast("bigint").alias("volume")))
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) -----------------
+# Independent statements of what the cleaning and reporting jobs return; the
+# tests compare the Spark jobs with them.
+
+TYPED_BARS_SQL = """
+WITH typed AS (
+  SELECT ticker, load_id, bar_time, fetched_at,
+         CAST(try_strptime(substr(bar_time, 1, 10), '%Y-%m-%d') AS DATE) AS date,
+         CASE WHEN lower(CAST(open AS VARCHAR)) = 'nan' THEN NULL ELSE open END AS open,
+         CASE WHEN lower(CAST(high AS VARCHAR)) = 'nan' THEN NULL ELSE high END AS high,
+         CASE WHEN lower(CAST(low AS VARCHAR)) = 'nan' THEN NULL ELSE low END AS low,
+         CASE WHEN lower(CAST(close AS VARCHAR)) = 'nan' THEN NULL ELSE close END AS close,
+         CASE WHEN lower(CAST(volume AS VARCHAR)) = 'nan' THEN NULL ELSE volume END AS volume
+  FROM price_bars
+)
+"""
+
+CLEAN_BARS_SQL = TYPED_BARS_SQL + """,
+clean AS (
+  SELECT ticker, CASE WHEN ticker LIKE '%.T' THEN 'JP' ELSE 'US' END AS market, date,
+         open, high, low, close, CAST(trunc(volume) AS BIGINT) AS volume
+  FROM typed
+  WHERE date IS NOT NULL AND close IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY ticker, date
+    ORDER BY fetched_at DESC, load_id DESC, bar_time DESC, close DESC NULLS LAST,
+             volume DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+             low DESC NULLS LAST) = 1
+)
+"""
+
+PRICES_NORMALISE_SQL = CLEAN_BARS_SQL + "SELECT * FROM clean"
+
+PRICES_IN_RANGE_SQL = CLEAN_BARS_SQL + """
+SELECT * FROM clean WHERE date BETWEEN DATE '1990-01-01' AND current_date
+"""
+
+LOAD_SUMMARY_SQL = CLEAN_BARS_SQL + """
+SELECT market, count(*) AS rows, count(DISTINCT ticker) AS tickers,
+       min(date) AS first_date, max(date) AS last_date
+FROM clean GROUP BY market
+UNION ALL
+SELECT 'ALL', count(*), count(DISTINCT ticker), min(date), max(date) FROM clean
+"""
+
+TICKER_COVERAGE_SQL = CLEAN_BARS_SQL + """
+SELECT ticker, any_value(market) AS market, min(date) AS first_date, max(date) AS last_date,
+       count(*) AS bars, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM (SELECT ticker, market, date,
+             date - lag(date) OVER (PARTITION BY ticker ORDER BY date) AS gap
+      FROM clean)
+GROUP BY ticker
+"""
+
+BAR_REVISIONS_SQL = TYPED_BARS_SQL + """,
+valid AS (SELECT * FROM typed WHERE date IS NOT NULL AND close IS NOT NULL),
+kept AS (
+  SELECT ticker, date, close AS final_close FROM valid
+  QUALIFY row_number() OVER (
+    PARTITION BY ticker, date
+    ORDER BY fetched_at DESC, load_id DESC, bar_time DESC, close DESC NULLS LAST,
+             volume DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+             low DESC NULLS LAST) = 1),
+first AS (
+  SELECT ticker, date, close AS first_close FROM valid
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at, load_id) = 1),
+agg AS (
+  SELECT ticker, date, count(DISTINCT load_id) AS loads,
+         count(DISTINCT (open, high, low, close, volume)) AS versions,
+         min(close) AS min_close, max(close) AS max_close
+  FROM valid GROUP BY ticker, date)
+SELECT a.ticker, a.date, a.loads, a.versions, f.first_close, k.final_close, a.min_close, a.max_close
+FROM agg a JOIN first f USING (ticker, date) JOIN kept k USING (ticker, date)
+WHERE a.versions >= 2
+"""
+
+BAR_QUALITY_REPORT_SQL = TYPED_BARS_SQL + """,
+per_ticker AS (
+  SELECT ticker, count(*) AS rows,
+         count(*) FILTER (WHERE date IS NULL) AS bad_date,
+         count(*) FILTER (WHERE close IS NULL) AS null_close,
+         count(*) FILTER (WHERE volume IS NULL) AS null_volume,
+         count(*) FILTER (WHERE high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+                          AND (high < low OR close < low OR close > high)) AS bad_range
+  FROM typed GROUP BY ticker),
+dup AS (
+  SELECT ticker, sum(n - 1) AS duplicate_rows
+  FROM (SELECT ticker, count(*) AS n FROM price_bars
+        GROUP BY load_id, ticker, bar_time, open, high, low, close, volume, fetched_at)
+  GROUP BY ticker),
+per_key AS (
+  SELECT ticker, count(*) AS keys,
+         count(*) FILTER (WHERE loads >= 2) AS redelivered_keys,
+         count(*) FILTER (WHERE versions >= 2) AS revised_keys
+  FROM (SELECT ticker, date, count(DISTINCT load_id) AS loads,
+               count(DISTINCT CASE WHEN close IS NOT NULL THEN (open, high, low, close, volume) END)
+                 AS versions
+        FROM typed WHERE date IS NOT NULL GROUP BY ticker, date)
+  GROUP BY ticker)
+SELECT p.ticker, p.rows, coalesce(d.duplicate_rows, 0) AS duplicate_rows, p.bad_date, p.null_close,
+       p.null_volume, p.bad_range, coalesce(k.keys, 0) AS keys,
+       coalesce(k.redelivered_keys, 0) AS redelivered_keys, coalesce(k.revised_keys, 0) AS revised_keys
+FROM per_ticker p LEFT JOIN dup d USING (ticker) LEFT JOIN per_key k USING (ticker)
+"""

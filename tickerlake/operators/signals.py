@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions import approx_ge, approx_gt, approx_le, approx_lt, approx_sign
+from tickerlake.operators.prices import CLEAN_BARS_SQL
 from tickerlake.operators.indicators import (
     bollinger_columns,
     by_ticker,
@@ -142,3 +143,55 @@ def top_picks(scores: DataFrame, k: int = 10) -> DataFrame:
                            "final_score", "signal")
     return ranked.where(F.col("rank") <= k).select(
         "date", F.col("rank").cast("int").alias("rank"), "ticker", "final_score", "signal")
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) -----------------
+# Tolerant comparisons: x > y is x - y > 1e-9, x >= y is x - y >= -1e-9.
+
+def _ma_sql(n: int) -> str:
+    w = f"OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN count(close) {w} = {n} THEN avg(close) {w} END"
+
+
+MOMENTUM_VOTES_SQL = CLEAN_BARS_SQL + """
+SELECT ticker, date,
+       CASE WHEN r > 1e-9 THEN 1 WHEN r < -1e-9 THEN -1 ELSE 0 END AS vote
+FROM (SELECT ticker, date,
+             close / nullif(lag(close, 20) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS r
+      FROM clean)
+"""
+
+GOLDEN_CROSS_SQL = CLEAN_BARS_SQL + f""",
+ma AS (SELECT ticker, date, {_ma_sql(50)} AS ma50, {_ma_sql(200)} AS ma200 FROM clean),
+lagged AS (SELECT *, lag(ma50) OVER (PARTITION BY ticker ORDER BY date) AS p50,
+                     lag(ma200) OVER (PARTITION BY ticker ORDER BY date) AS p200 FROM ma)
+SELECT ticker, date,
+       CASE WHEN ma50 - ma200 > 1e-9 AND p50 - p200 <= 1e-9 THEN 1 ELSE -1 END AS vote, ma50, ma200
+FROM lagged
+WHERE ma50 IS NOT NULL AND ma200 IS NOT NULL AND p50 IS NOT NULL AND p200 IS NOT NULL
+  AND ((ma50 - ma200 > 1e-9 AND p50 - p200 <= 1e-9) OR (ma50 - ma200 < -1e-9 AND p50 - p200 >= -1e-9))
+"""
+
+VOLUME_SPIKES_SQL = CLEAN_BARS_SQL + """
+SELECT ticker, date,
+       CASE WHEN ratio - 2 >= -1e-9 AND chg > 1e-9 THEN 1
+            WHEN ratio - 2 >= -1e-9 AND chg < -1e-9 THEN -1 ELSE 0 END AS vote
+FROM (SELECT ticker, date,
+             close - lag(close) OVER (PARTITION BY ticker ORDER BY date) AS chg,
+             CASE WHEN volume IS NOT NULL
+                   AND count(volume) OVER (PARTITION BY ticker ORDER BY date
+                                           ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) = 20
+                  THEN volume / nullif(avg(volume) OVER (PARTITION BY ticker ORDER BY date
+                                        ROWS BETWEEN 19 PRECEDING AND CURRENT ROW), 0) END AS ratio
+      FROM clean)
+"""
+
+BAND_VOTES_SQL = CLEAN_BARS_SQL + """
+SELECT ticker, date,
+       CASE WHEN close - lo < -1e-9 THEN 1 WHEN close - hi > 1e-9 THEN -1 ELSE 0 END AS vote
+FROM (SELECT ticker, date, close,
+             CASE WHEN count(close) OVER w = 20 THEN avg(close) OVER w + 2 * stddev_pop(close) OVER w END AS hi,
+             CASE WHEN count(close) OVER w = 20 THEN avg(close) OVER w - 2 * stddev_pop(close) OVER w END AS lo
+      FROM clean
+      WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+"""
