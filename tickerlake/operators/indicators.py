@@ -38,14 +38,40 @@ def _frame(n: int):
 
 def full_window_mean(c: Column | str, n: int) -> Column:
     """Mean over the current bar and the n - 1 before it; NULL unless all n
-    values are present."""
+    values are present (a sliding frame; use for short windows)."""
     col = F.col(c) if isinstance(c, str) else c
     f = _frame(n)
     return F.when(F.count(col).over(f) == n, F.avg(col).over(f))
 
 
+# Moving means of close use a running sum instead of sliding frames: Spark
+# re-aggregates a sliding frame for every row (n * w work), while a running
+# sum is incremental and each mean is one difference of two lagged sums.  The
+# sum is exact in decimal (closes are taken to 8 decimal places), so
+# differencing loses nothing however long the history is.
+RUNNING_SUM_TYPE = "decimal(30,8)"
+
+
+def running_close_columns() -> list[Column]:
+    """Stage one of the moving means: the running sum and the bar number."""
+    w = by_ticker()
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    return [F.sum(F.col("close").cast(RUNNING_SUM_TYPE)).over(run).alias("_csum"),
+            F.row_number().over(w).alias("_rn")]
+
+
+def running_mean(n: int, offset: int = 0) -> Column:
+    """Stage two: the n-bar mean of close ending ``offset`` bars back, from
+    the running sum; NULL while fewer than n bars exist."""
+    w = by_ticker()
+    hi = F.lag("_csum", offset).over(w) if offset else F.col("_csum")
+    lo = F.coalesce(F.lag("_csum", n + offset).over(w), F.lit(0).cast(RUNNING_SUM_TYPE))
+    return F.when(F.col("_rn") - offset >= n, ((hi - lo) / F.lit(n)).cast("double"))
+
+
 def moving_average_columns(lengths=MA_LENGTHS) -> list[Column]:
-    return [full_window_mean("close", n).alias(f"ma{n}") for n in lengths]
+    """Stage-two columns ma<n> (needs ``running_close_columns`` first)."""
+    return [running_mean(n).alias(f"ma{n}") for n in lengths]
 
 
 def bollinger_columns(n: int = 20, k: float = 2.0) -> list[Column]:
@@ -148,7 +174,8 @@ def with_recursive_indicators(prices: DataFrame) -> DataFrame:
 # --- assembled outputs ---------------------------------------------------
 
 def moving_averages(prices: DataFrame) -> DataFrame:
-    return prices.select("ticker", "date", *moving_average_columns())
+    staged = prices.select("ticker", "date", "close", *running_close_columns())
+    return staged.select("ticker", "date", *moving_average_columns())
 
 
 def bollinger_bands(prices: DataFrame) -> DataFrame:
@@ -169,14 +196,24 @@ def macd(prices: DataFrame) -> DataFrame:
         "ticker", "date", "macd", "macd_signal")
 
 
-def indicator_bars(prices: DataFrame) -> DataFrame:
+def indicator_bars(prices: DataFrame, extra_windows: list[Column] | None = None,
+                   second_stage: list[Column] | None = None,
+                   before_python=None) -> DataFrame:
     """Every clean bar with all indicator columns (bar columns kept).
 
     This is the shared frame for indicators, votes, scores and screens.
+    Window stage one computes the running sum, bands, volume ratio and
+    turnover (plus ``extra_windows``); stage two the moving means (plus
+    ``second_stage``, which may use the running sum); ``before_python`` may
+    then reshape the frame (for example cast votes and drop helpers).  The
+    grouped pandas pass runs last and groups by the same ticker column the
+    windows were partitioned by, so the whole frame costs one shuffle.
     """
-    rec = with_recursive_indicators(prices)
-    return rec.select("*", *moving_average_columns(), *bollinger_columns(),
-                      volume_ratio_column(), turnover_column())
+    stage1 = prices.select("*", *running_close_columns(), *bollinger_columns(),
+                           volume_ratio_column(), turnover_column(), *(extra_windows or []))
+    stage2 = stage1.select("*", *moving_average_columns(), *(second_stage or []))
+    shaped = before_python(stage2) if before_python else stage2.drop("_csum", "_rn")
+    return with_recursive_indicators(shaped)
 
 
 def indicators(prices: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from tickerlake.operators.indicators import (
     indicator_bars,
     moving_average_columns,
     rsi14,
+    running_close_columns,
+    running_mean,
     volume_ratio_column,
 )
 
@@ -26,16 +28,17 @@ VOTE_NAMES = ["momentum", "cross", "volume", "rsi", "band"]
 DEFAULT_WEIGHTS = {name: 1.0 for name in VOTE_NAMES}
 
 
-def momentum_vote(n: int = 20) -> Column:
+def momentum_vote(n: int = 20, earlier: Column | None = None) -> Column:
     """Sign of close over the close n bars earlier, minus one."""
-    earlier = F.lag("close", n).over(by_ticker())
+    earlier = earlier if earlier is not None else F.lag("close", n).over(by_ticker())
     return approx_sign(F.try_divide(F.col("close"), earlier) - 1)
 
 
-def cross_vote() -> Column:
+def cross_vote(p50: Column | None = None, p200: Column | None = None) -> Column:
     """+1 when ma50 crosses above ma200, -1 when it crosses below."""
     w = by_ticker()
-    p50, p200 = F.lag("ma50").over(w), F.lag("ma200").over(w)
+    p50 = p50 if p50 is not None else F.lag("ma50").over(w)
+    p200 = p200 if p200 is not None else F.lag("ma200").over(w)
     present = (F.col("ma50").isNotNull() & F.col("ma200").isNotNull()
                & p50.isNotNull() & p200.isNotNull())
     golden = approx_gt("ma50", "ma200") & approx_le(p50, p200)
@@ -43,9 +46,10 @@ def cross_vote() -> Column:
     return (F.when(present & golden, 1).when(present & dead, -1).otherwise(0)).cast("int")
 
 
-def volume_vote(ratio: float = 2.0) -> Column:
+def volume_vote(ratio: float = 2.0, previous: Column | None = None) -> Column:
     """Direction of the close change on bars whose volume ratio is high."""
-    change = F.col("close") - F.lag("close").over(by_ticker())
+    previous = previous if previous is not None else F.lag("close").over(by_ticker())
+    change = F.col("close") - previous
     return (F.when(approx_ge(F.col("volume_ratio"), ratio), approx_sign(change))
             .otherwise(0)).cast("int")
 
@@ -60,6 +64,32 @@ def band_vote() -> Column:
             .otherwise(0)).cast("int")
 
 
+def voted_bars(prices: DataFrame) -> DataFrame:
+    """Clean bars with every indicator and the five vote columns.
+
+    Everything but the RSI vote is computed in the window stages, before the
+    grouped pandas pass, so the whole frame is one shuffle by ticker and only
+    small vote columns travel to Python and back.
+    """
+    w = by_ticker()
+
+    def votes(frame: DataFrame) -> DataFrame:
+        return frame.select(
+            *[c for c in frame.columns if not c.startswith("_")],
+            momentum_vote(earlier=F.col("_close_20")).alias("momentum"),
+            cross_vote(F.col("_ma50_1"), F.col("_ma200_1")).alias("cross"),
+            volume_vote(previous=F.col("_close_1")).alias("volume_vote"),
+            band_vote().alias("band"))
+
+    bars = indicator_bars(
+        prices,
+        extra_windows=[F.lag("close", 20).over(w).alias("_close_20"),
+                       F.lag("close").over(w).alias("_close_1")],
+        second_stage=[running_mean(50, 1).alias("_ma50_1"), running_mean(200, 1).alias("_ma200_1")],
+        before_python=votes)
+    return bars.select("*", rsi_vote().alias("rsi_vote"))
+
+
 def with_votes(bars: DataFrame) -> DataFrame:
     """Add the five vote columns to an indicator frame."""
     return bars.select("*",
@@ -71,7 +101,7 @@ def with_votes(bars: DataFrame) -> DataFrame:
 
 
 def signal_votes(prices: DataFrame) -> DataFrame:
-    v = with_votes(indicator_bars(prices))
+    v = voted_bars(prices)
     return v.select("ticker", "date", "momentum", "cross",
                     F.col("volume_vote").alias("volume"), F.col("rsi_vote").alias("rsi"), "band")
 
@@ -82,8 +112,11 @@ def momentum_votes(prices: DataFrame, n: int = 20) -> DataFrame:
 
 def golden_cross(prices: DataFrame) -> DataFrame:
     """Bars where ma50 crosses ma200: +1 golden, -1 dead, with both means."""
-    mas = prices.select("ticker", "date", *moving_average_columns((50, 200)))
-    return (mas.select("ticker", "date", cross_vote().alias("vote"), "ma50", "ma200")
+    staged = prices.select("ticker", "date", "close", *running_close_columns())
+    mas = staged.select("ticker", "date", *moving_average_columns((50, 200)),
+                        running_mean(50, 1).alias("_ma50_1"), running_mean(200, 1).alias("_ma200_1"))
+    return (mas.select("ticker", "date", cross_vote(F.col("_ma50_1"), F.col("_ma200_1")).alias("vote"),
+                       "ma50", "ma200")
             .where(F.col("vote") != 0))
 
 
@@ -114,7 +147,7 @@ def technical_score_column(weights: dict[str, float] | None = None) -> Column:
 
 
 def technical_scores(prices: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    v = with_votes(indicator_bars(prices))
+    v = voted_bars(prices)
     return v.select("ticker", "date", technical_score_column(weights))
 
 
