@@ -202,7 +202,7 @@ def sentiment_by_bar_date(daily: DataFrame, max_age: int = 3) -> DataFrame:
 
 def sentiment_asof(bars: DataFrame, daily: DataFrame, max_age: int = 3) -> DataFrame:
     """Each bar with the market sentiment of its latest earlier news day."""
-    by_date = sized_broadcast(sentiment_by_bar_date(daily, max_age))
+    by_date = sized_broadcast(sentiment_by_bar_date(daily, max_age), derived=True)
     return bars.select("ticker", "date").join(by_date, "date", "left").select(
         "ticker", "date", "news_day", "sentiment_score")
 

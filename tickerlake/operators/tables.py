@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerlake.schemas import STORED, stored_keys, stored_schema
+from tickerlake.session import materialize
 
 WRITE_MODES = ("insert_or_replace", "keep_existing", "insert_new", "append")
 
@@ -154,13 +155,17 @@ class TableStore:
         return path
 
     def write(self, name: str, incoming: DataFrame, mode: str = "insert_or_replace",
-              order_by: list[str] | None = None, snapshot_id: int | None = None) -> DataFrame:
+              order_by: list[str] | None = None, snapshot_id: int | None = None,
+              materialized: bool = False) -> DataFrame:
         """Apply ``incoming`` to table ``name`` and return the new table.
 
         ``order_by`` resolves duplicate incoming keys (the greatest wins);
         without it duplicates are an error.  ``snapshot_id`` names the new
         snapshot explicitly (for example a streaming batch id), which makes a
-        retried write of the same id harmless.
+        retried write of the same id harmless.  The incoming rows are written
+        once to the checkpoint folder before the key checks, so the checks
+        and the merge never recompute them; pass ``materialized=True`` when
+        the caller already did that.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
@@ -174,6 +179,8 @@ class TableStore:
         stored = self.read(name)
         extra = [c for c in (order_by or []) if c not in cols]
         incoming = incoming.select(*cols, *extra)
+        if not materialized:
+            incoming = materialize(incoming)
         if incoming.limit(1).count() == 0:
             return stored
         if order_by and mode != "append":

@@ -33,6 +33,7 @@ class Landed:
     def __init__(self, spark: SparkSession, landed_dir: str):
         self.spark = spark
         self.dir = landed_dir
+        self._universe: DataFrame | None = None
 
     def __call__(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.dir, name)
@@ -45,7 +46,11 @@ class Landed:
         return universe.universe_candidates(self("index_pages"), self("issue_sheet"))
 
     def universe(self) -> DataFrame:
-        return universe.universe_build(self.universe_candidates())
+        """The built universe, computed once per job and kept in the
+        checkpoint folder (it feeds several joins and size checks)."""
+        if self._universe is None:
+            self._universe = materialize(universe.universe_build(self.universe_candidates()))
+        return self._universe
 
     def oil(self) -> DataFrame:
         return macro.oil_prices(macro.series_observations(self("series_payloads")))
@@ -69,10 +74,10 @@ def restrict_to_universe(df: DataFrame, u: DataFrame) -> DataFrame:
 
 
 def stock_universe_load(landed: Landed, store: TableStore) -> DataFrame:
-    rows = materialize(landed.universe())
+    rows = landed.universe()
     counts = universe.universe_counts(rows).first()
     log.info("universe: total=%s jp=%s us=%s", counts["total"], counts["jp"], counts["us"])
-    store.write("universe", rows, "insert_or_replace")
+    store.write("universe", rows, "insert_or_replace", materialized=True)
     return rows
 
 
@@ -81,31 +86,31 @@ def stock_prices_load(landed: Landed, store: TableStore, universe_rows: DataFram
     rows = materialize(restrict_to_universe(landed.clean_prices(), u))
     summary = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("ticker").alias("tickers")).first()
     log.info("stock prices: rows=%s tickers=%s", summary["rows"], summary["tickers"])
-    store.write("raw_prices", rows, "insert_or_replace")
+    store.write("raw_prices", rows, "insert_or_replace", materialized=True)
     return rows
 
 
 def oil_prices_load(landed: Landed, store: TableStore) -> DataFrame:
     rows = materialize(landed.oil())
-    store.write("raw_oil_prices", rows, "keep_existing")
+    store.write("raw_oil_prices", rows, "keep_existing", materialized=True)
     return rows
 
 
 def nikkei_index_load(landed: Landed, store: TableStore) -> DataFrame:
     rows = materialize(macro.headline_index(landed("index_bars")))
-    store.write("sector_indices", rows, "insert_or_replace")
+    store.write("sector_indices", rows, "insert_or_replace", materialized=True)
     return rows
 
 
 def tse_sector_indices_load(landed: Landed, store: TableStore) -> DataFrame:
     rows = materialize(macro.sector_weights(landed("weight_sheet")))
-    store.write("sector_indices", rows, "insert_or_replace")
+    store.write("sector_indices", rows, "insert_or_replace", materialized=True)
     return rows
 
 
 def sector_history_load(landed: Landed, store: TableStore) -> DataFrame:
     rows = materialize(macro.catalog_index_history(landed("index_bars"), landed("index_catalog")))
-    store.write("sector_indices", rows, "insert_or_replace")
+    store.write("sector_indices", rows, "insert_or_replace", materialized=True)
     return rows
 
 
