@@ -283,7 +283,7 @@ def refresh_indicators(stored: DataFrame, before: DataFrame, after: DataFrame) -
     return kept.unionByName(redone.select(*INDICATOR_COLUMNS))
 
 
-# --- reference SQL (DuckDB, over the landed tables as views) -----------------
+# --- the same results stated in SQL (DuckDB, landed tables as views) ---------
 
 def _sql_window(n: int) -> str:
     return f"OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"

@@ -123,7 +123,7 @@ def sector_weights(sheet: DataFrame, market: str = "JP", source: str = "JPX") ->
                        F.lit(source).alias("source"))
 
 
-# --- reference SQL (DuckDB, over the landed tables as views) -----------------
+# --- the same results stated in SQL (DuckDB, landed tables as views) ---------
 
 _ASCII_NUMBER_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 

@@ -223,7 +223,7 @@ def panel_to_bars(panel: DataFrame, tickers: list[str], date_col: str = "Date")
                     F.col("bar.volume").try_cast("bigint").alias("volume")))
 
 
-# --- reference SQL (DuckDB, over the landed tables as views) -----------------
+# --- the same results stated in SQL (DuckDB, landed tables as views) ---------
 # Independent statements of what the cleaning and reporting jobs return; the
 # tests compare the Spark jobs with them.
 

@@ -178,7 +178,7 @@ def top_picks(scores: DataFrame, k: int = 10) -> DataFrame:
         "date", F.col("rank").cast("int").alias("rank"), "ticker", "final_score", "signal")
 
 
-# --- reference SQL (DuckDB, over the landed tables as views) -----------------
+# --- the same results stated in SQL (DuckDB, landed tables as views) ---------
 # Tolerant comparisons: x > y is x - y > 1e-9, x >= y is x - y >= -1e-9.
 
 def _ma_sql(n: int) -> str:
