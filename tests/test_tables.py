@@ -74,3 +74,22 @@ def test_sql_over_views(spark, store):
     (r,) = store.sql("SELECT count(*) AS n, max(wti) AS w FROM raw_oil_prices").collect()
     assert (r.n, r.w) == (1, 1.0)
     assert store.read("universe").count() == 0
+
+
+def test_foundation_rerun_leaves_tables_unchanged(spark, tmp_path):
+    from tests.conftest import data_dir
+    from tickerlake.plans.foundation import Landed, foundation_refresh
+
+    landed = Landed(spark, data_dir("sf0.001"))
+    store = TableStore(spark, str(tmp_path / "foundation"))
+    first = {r.load: (r.rows, r.tickers) for r in foundation_refresh(landed, store).collect()}
+    assert set(first) == {"stock_universe", "oil_prices", "stock_prices", "nikkei_index", "tse_sector_indices"}
+    tables = ["universe", "raw_prices", "raw_oil_prices", "sector_indices"]
+    before = {t: store.read(t).collect() for t in tables}
+    second = {r.load: (r.rows, r.tickers) for r in foundation_refresh(Landed(spark, data_dir("sf0.001")), store).collect()}
+    assert second == first
+    for t in tables:
+        after = store.read(t)
+        assert sorted(map(tuple, after.collect())) == sorted(map(tuple, before[t]))
+    keyed = store.read("raw_prices")
+    assert keyed.select("ticker", "date").distinct().count() == keyed.count()

@@ -191,7 +191,9 @@ class TableStore:
             problems = key_problems(stored, incoming, keys, check_existing)
             if problems:
                 raise KeyConflictError(f"refused write to {name}: " + "; ".join(problems))
-        merged = upsert_frames(stored, incoming, keys, mode)
+        # An empty table needs no merge: the checked incoming rows are the table.
+        empty_table = not self.committed_snapshots(name)
+        merged = incoming if empty_table else upsert_frames(stored, incoming, keys, mode)
         seq = snapshot_id if snapshot_id is not None else self._next_seq(name)
         self._write_snapshot(name, merged, seq)
         return self.read(name)
