@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.joins import sized_broadcast
+from tickerlake.session import materialize
 from tickerlake.sources.feeds import feed_rows
 
 DEFAULT_KEYWORDS = ("iran", "hormuz", "sanctions", "oil", "opec", "trump")
@@ -211,7 +212,8 @@ def feed_quality_report(polls: DataFrame) -> DataFrame:
     """Per source: polls, unreadable polls, item copies, keyless items, ids,
     repeated copies, ids without a readable date and ids whose copies carry
     more than one title."""
-    rows = feed_rows(polls)
+    # The XML parse is the expensive step; it runs once and feeds all counts.
+    rows = materialize(feed_rows(polls))
     copies = item_copies(rows)
     per_poll = (rows.groupBy("source", "poll_id")
                 .agg(F.bool_or(~F.col("readable")).alias("bad")))

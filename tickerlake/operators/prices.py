@@ -84,56 +84,41 @@ def prices_in_range(prices: DataFrame, start: str | Column = "1990-01-01",
 def bar_quality_report(bars: DataFrame) -> DataFrame:
     """Per delivered ticker: counts of each kind of defect in the landed bars.
 
-    Two aggregation levels, both keyed by ticker or (ticker, date) with
-    partial aggregation, so no ticker is gathered into one task whole.
+    One scan and three aggregation levels, each with a map-side partial step:
+    identical rows collapse first (their multiplicity gives the duplicates),
+    then (ticker, date) gives the per-key counts, then ticker.  No ticker is
+    gathered into one task whole.
     """
-    typed = typed_deliveries(bars)
-    raw_close, raw_volume = F.col("close"), F.col("volume")
-    all_cols = ["load_id", "ticker", "bar_time", "open", "high", "low", "close", "volume", "fetched_at"]
-
-    # Fully identical rows: rows beyond the first in each group of copies.
-    dup = (bars.groupBy(*all_cols).count()
-           .groupBy("ticker")
-           .agg(F.sum(F.col("count") - 1).alias("duplicate_rows")))
-
-    bad_range = (F.col("high").isNotNull() & F.col("low").isNotNull() & raw_close.isNotNull()
-                 & ((F.col("high") < F.col("low")) | (raw_close < F.col("low"))
-                    | (raw_close > F.col("high"))))
-    per_ticker = typed.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("date").isNull()).alias("bad_date"),
-        F.count_if(raw_close.isNull()).alias("null_close"),
-        F.count_if(raw_volume.isNull()).alias("null_volume"),
-        F.count_if(bad_range).alias("bad_range"),
-    )
-
-    # Per valid key: how many loads delivered it and how many distinct
-    # (open, high, low, close, volume) versions rows with a close carry.
-    version = F.when(raw_close.isNotNull(),
-                     F.struct(*[F.col(c) for c in PRICE_COLUMNS]))
-    per_key = (typed.where(F.col("date").isNotNull())
-               .groupBy("ticker", "date")
-               .agg(F.count_distinct("load_id").alias("loads"),
-                    F.count_distinct(version).alias("versions"))
-               .groupBy("ticker")
-               .agg(F.count(F.lit(1)).alias("keys"),
-                    F.count_if(F.col("loads") >= 2).alias("redelivered_keys"),
-                    F.count_if(F.col("versions") >= 2).alias("revised_keys")))
-
-    out = (per_ticker.join(dup, "ticker", "left").join(per_key, "ticker", "left"))
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "ticker",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.coalesce(F.col("duplicate_rows").cast("bigint"), zero).alias("duplicate_rows"),
-        F.col("bad_date").cast("bigint").alias("bad_date"),
-        F.col("null_close").cast("bigint").alias("null_close"),
-        F.col("null_volume").cast("bigint").alias("null_volume"),
-        F.col("bad_range").cast("bigint").alias("bad_range"),
-        F.coalesce(F.col("keys").cast("bigint"), zero).alias("keys"),
-        F.coalesce(F.col("redelivered_keys").cast("bigint"), zero).alias("redelivered_keys"),
-        F.coalesce(F.col("revised_keys").cast("bigint"), zero).alias("revised_keys"),
-    )
+    raw = ["load_id", "ticker", "bar_time", "open", "high", "low", "close", "volume", "fetched_at"]
+    copies = bars.groupBy(*raw).agg(F.count(F.lit(1)).alias("n"))
+    typed = copies.select("ticker", "load_id", "n", date_prefix("bar_time").alias("date"),
+                          *[nan_to_null(c).alias(c) for c in PRICE_COLUMNS])
+    close, n = F.col("close"), F.col("n")
+    bad_range = (F.col("high").isNotNull() & F.col("low").isNotNull() & close.isNotNull()
+                 & ((F.col("high") < F.col("low")) | (close < F.col("low")) | (close > F.col("high"))))
+    version = F.when(close.isNotNull(), F.struct(*[F.col(c) for c in PRICE_COLUMNS]))
+    per_key = typed.groupBy("ticker", "date").agg(
+        F.sum(n).alias("rows"),
+        F.sum(n - 1).alias("duplicate_rows"),
+        F.sum(F.when(close.isNull(), n).otherwise(0)).alias("null_close"),
+        F.sum(F.when(F.col("volume").isNull(), n).otherwise(0)).alias("null_volume"),
+        F.sum(F.when(bad_range, n).otherwise(0)).alias("bad_range"),
+        F.count_distinct("load_id").alias("loads"),
+        F.count_distinct(version).alias("versions"))
+    valid = F.col("date").isNotNull()
+    out = per_key.groupBy("ticker").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("duplicate_rows").alias("duplicate_rows"),
+        F.sum(F.when(~valid, F.col("rows")).otherwise(0)).alias("bad_date"),
+        F.sum("null_close").alias("null_close"),
+        F.sum("null_volume").alias("null_volume"),
+        F.sum("bad_range").alias("bad_range"),
+        F.count_if(valid).alias("keys"),
+        F.count_if(valid & (F.col("loads") >= 2)).alias("redelivered_keys"),
+        F.count_if(valid & (F.col("versions") >= 2)).alias("revised_keys"))
+    return out.select("ticker", *[F.col(c).cast("bigint").alias(c) for c in (
+        "rows", "duplicate_rows", "bad_date", "null_close", "null_volume", "bad_range", "keys",
+        "redelivered_keys", "revised_keys")])
 
 
 def bar_revisions(bars: DataFrame) -> DataFrame:
