@@ -333,6 +333,12 @@ def sensitivity_map_build(spark: SparkSession, landed_dir: str) -> DataFrame:
     return store.write("sector_sensitivity", sens.select(*sensitivity.SENSITIVITY_COLUMNS), "insert_or_replace")
 
 
+def ticker_oil_beta(spark: SparkSession, landed_dir: str, series: str = "wti") -> DataFrame:
+    """Each stock's own oil sensitivity (correlation, beta) per shock event."""
+    landed = _landed(spark, landed_dir)
+    return sensitivity.ticker_oil_beta(landed.clean_prices(), landed.oil(), landed("shock_events"), series)
+
+
 def sensitive_stocks(spark: SparkSession, landed_dir: str) -> DataFrame:
     return _sensitive(_landed(spark, landed_dir))
 
