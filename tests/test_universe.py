@@ -113,3 +113,9 @@ def test_constituent_changes_between_months(spark):
     months = universe.index_snapshot_months(p, s)
     got = {(r.ticker, r.change) for r in universe.constituent_changes(cand, months).collect()}
     assert got == {("1002.T", "removed"), ("1007.T", "added")}
+
+
+def test_rows_come_from_first_tbody_only():
+    html = ("<table><thead><tr><th>H</th></tr></thead><tbody><tr><td>a</td></tr></tbody>"
+            "<tbody><tr><td>b</td></tr></tbody></table><table><tr><td>c</td></tr></table>")
+    assert [(r[1], r[5], r[6]) for r in page_table_rows(1, html)] == [(1, 1, ["a"]), (2, 1, ["c"])]

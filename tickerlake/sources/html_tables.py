@@ -42,20 +42,23 @@ _VOID = {"br", "img", "hr", "meta", "link", "input", "wbr", "col", "area", "base
 
 
 class _Table:
-    __slots__ = ("pos", "table_id", "classes", "heading", "rows", "first_tbody_seen",
+    __slots__ = ("pos", "table_id", "classes", "heading", "rows", "in_tbody", "first_tbody_seen",
                  "in_first_tbody", "current_row", "cell")
 
     def __init__(self, pos, table_id, classes, heading):
         self.pos, self.table_id, self.classes, self.heading = pos, table_id, classes, heading
         self.rows: list[tuple[list[str], list[str]]] = []
+        self.in_tbody: list[bool] = []
         self.first_tbody_seen = False
         self.in_first_tbody = False
         self.current_row = None
         self.cell: list[str] | None = None
 
-    def row_allowed(self) -> bool:
-        # A table's own rows: inside its first tbody when it has one.
-        return self.in_first_tbody or not self.first_tbody_seen
+    def own_rows(self) -> list[tuple[list[str], list[str]]]:
+        # A table's rows are those inside its first tbody when it has one.
+        if not self.first_tbody_seen:
+            return self.rows
+        return [r for r, inside in zip(self.rows, self.in_tbody) if inside]
 
     def close_cell(self):
         if self.cell is not None and self.current_row is not None:
@@ -90,9 +93,9 @@ class _TableParser(HTMLParser):
                     t.in_first_tbody = True
             elif tag == "tr":
                 t.close_cell()
-                t.current_row = ([], []) if t.row_allowed() else None
-                if t.current_row is not None:
-                    t.rows.append(t.current_row)
+                t.current_row = ([], [])
+                t.rows.append(t.current_row)
+                t.in_tbody.append(t.in_first_tbody)
             elif tag in ("td", "th"):
                 t.close_cell()
                 if t.current_row is not None:
@@ -144,7 +147,7 @@ def page_table_rows(page_id: int, html: str) -> list[tuple]:
     parser.finish()
     out = []
     for t in parser.tables:
-        for i, (cells, text) in enumerate(t.rows, start=1):
+        for i, (cells, text) in enumerate(t.own_rows(), start=1):
             out.append((page_id, t.pos, t.table_id, t.classes, t.heading, i, cells, text))
     return out
 
