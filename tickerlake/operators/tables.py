@@ -151,7 +151,11 @@ class TableStore:
         while fs.exists(_hadoop_fs(self.spark, path)[1]):
             attempt += 1
             path = f"{base}-a{attempt}"
-        df.select(*self.schema(name).fieldNames()).write.mode("errorifexists").parquet(path)
+        # Rows are clustered by key inside each file, so Parquet min/max
+        # statistics let later reads skip row groups by ticker or date.
+        (df.select(*self.schema(name).fieldNames())
+         .sortWithinPartitions(*self.keys(name))
+         .write.mode("errorifexists").parquet(path))
         return path
 
     def write(self, name: str, incoming: DataFrame, mode: str = "insert_or_replace",
