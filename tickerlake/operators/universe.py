@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions import ascii_number, blank_sentinels, ustrip
+from tickerlake.functions.joins import sized_broadcast
 from tickerlake.sources.html_tables import html_table_rows
 
 UNIVERSE_COLUMNS = ["ticker", "market", "name", "sector", "index_name"]
@@ -90,7 +91,9 @@ def topix_constituents(sheet: DataFrame) -> DataFrame:
             F.lit("listed-issue sheet "), F.col("sheet_id").cast("string"),
             F.lit(" lacks a required header column")))).otherwise(F.col(c)).alias(c)
           for c in ("i_code", "i_name", "i_sector", "i_tier")])
-    body = sheet.where(F.col("row_pos") > 0).join(header, "sheet_id")
+    # One header row per sheet: broadcast behind a size check, so sheet rows
+    # are never shuffled to meet their header.
+    body = sheet.where(F.col("row_pos") > 0).join(sized_broadcast(header), "sheet_id")
 
     def cell(idx: str) -> Column:
         return F.get(F.col("cells"), F.col(idx) - 1)
@@ -194,8 +197,11 @@ def universe_build(candidates: DataFrame) -> DataFrame:
 
 def index_membership(candidates: DataFrame) -> DataFrame:
     """Every index of each ticker in the ticker's latest run."""
-    w = Window.partitionBy("ticker")
-    latest = candidates.withColumn("last_run", F.max("run").over(w)).where(F.col("run") == F.col("last_run"))
+    # Each ticker's latest run is a partial aggregation (one row per ticker),
+    # broadcast behind a size check, so a ticker present in every snapshot is
+    # never gathered into one task.
+    last = sized_broadcast(candidates.groupBy("ticker").agg(F.max("run").alias("run")), derived=True)
+    latest = candidates.join(last, ["ticker", "run"], "left_semi")
     best = latest.groupBy("ticker", "index_name").agg(F.min(_best_key(False)).alias("b"))
     return best.select("ticker", "index_name", F.col("b.market").alias("market"),
                        F.col("b.name").alias("name"), F.col("b.sector").alias("sector"))
