@@ -93,3 +93,30 @@ def test_foundation_rerun_leaves_tables_unchanged(spark, tmp_path):
         assert sorted(map(tuple, after.collect())) == sorted(map(tuple, before[t]))
     keyed = store.read("raw_prices")
     assert keyed.select("ticker", "date").distinct().count() == keyed.count()
+
+
+@pytest.mark.parametrize("mode", ["insert_or_replace", "keep_existing", "insert_new"])
+def test_modes_match_dict_merge(spark, tmp_path, mode):
+    import random
+
+    rnd = random.Random(7)
+    days = [D(2024, 1, d) for d in range(1, 13)]
+
+    def batch(n):
+        picked = rnd.sample(days, n)
+        return [(d, rnd.choice([None, float(rnd.randint(1, 99))]), rnd.choice([None, float(rnd.randint(1, 99))]))
+                for d in picked]
+
+    expected: dict = {}
+    store = TableStore(spark, str(tmp_path / mode))
+    for n in (6, 5, 7):
+        rows_in = batch(n)
+        store.write("raw_oil_prices", spark.createDataFrame(rows_in, OIL), mode)
+        for d, w, b in rows_in:
+            if d not in expected or mode == "insert_or_replace":
+                expected[d] = (w, b)
+            elif mode == "keep_existing":
+                old = expected[d]
+                expected[d] = (w if w is not None else old[0], b if b is not None else old[1])
+    got = {r.date: (r.wti, r.brent) for r in store.read("raw_oil_prices").collect()}
+    assert got == expected
