@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickerlake.functions import published, published_sql
 from tickerlake.operators.prices import CLEAN_BARS_SQL
 
 MA_LENGTHS = (5, 20, 50, 200)
@@ -175,25 +176,28 @@ def with_recursive_indicators(prices: DataFrame) -> DataFrame:
 
 def moving_averages(prices: DataFrame) -> DataFrame:
     staged = prices.select("ticker", "date", "close", *running_close_columns())
-    return staged.select("ticker", "date", *moving_average_columns())
+    mas = staged.select("ticker", "date", *moving_average_columns())
+    return mas.select("ticker", "date", *[published(f"ma{n}") for n in MA_LENGTHS])
 
 
 def bollinger_bands(prices: DataFrame) -> DataFrame:
-    return prices.select("ticker", "date", *bollinger_columns())
+    bands = prices.select("ticker", "date", *bollinger_columns())
+    return bands.select("ticker", "date", published("bb_upper"), published("bb_lower"))
 
 
 def volume_ratio(prices: DataFrame) -> DataFrame:
-    return prices.select("ticker", "date", volume_ratio_column())
+    return prices.select("ticker", "date", volume_ratio_column()).select(
+        "ticker", "date", published("volume_ratio"))
 
 
 def rsi14(prices: DataFrame) -> DataFrame:
     return with_recursive_indicators(prices.select("ticker", "date", "close")).select(
-        "ticker", "date", "rsi14")
+        "ticker", "date", published("rsi14"))
 
 
 def macd(prices: DataFrame) -> DataFrame:
     return with_recursive_indicators(prices.select("ticker", "date", "close")).select(
-        "ticker", "date", "macd", "macd_signal")
+        "ticker", "date", published("macd"), published("macd_signal"))
 
 
 def indicator_bars(prices: DataFrame, extra_windows: list[Column] | None = None,
@@ -218,7 +222,7 @@ def indicator_bars(prices: DataFrame, extra_windows: list[Column] | None = None,
 
 def indicators(prices: DataFrame) -> DataFrame:
     """The stored ``indicators`` table: one row per clean bar."""
-    return indicator_bars(prices).select(*INDICATOR_COLUMNS)
+    return indicator_bars(prices).select("ticker", "date", *[published(c) for c in INDICATOR_COLUMNS[2:]])
 
 
 def liquidity_filter(prices: DataFrame, floors: dict[str, float] | None = None,
@@ -233,7 +237,8 @@ def liquidity_filter(prices: DataFrame, floors: dict[str, float] | None = None,
     for market, value in floors.items():
         floor = F.when(F.col("market") == market, F.lit(float(value))).otherwise(floor)
     t = prices.select("ticker", "market", "date", "close", "volume", turnover_column(n))
-    return t.where(F.col(f"turnover{n}") >= floor)
+    kept = t.where(F.col(f"turnover{n}") >= floor)
+    return kept.select("ticker", "market", "date", "close", "volume", published(f"turnover{n}"))
 
 
 def turnover_quantiles(prices: DataFrame, n: int = 20, accuracy: int = 10000) -> DataFrame:
@@ -294,27 +299,27 @@ def _sql_full_mean(expr: str, n: int) -> str:
 
 
 MOVING_AVERAGES_SQL = CLEAN_BARS_SQL + "SELECT ticker, date, " + ", ".join(
-    f"{_sql_full_mean('close', n)} AS ma{n}" for n in MA_LENGTHS) + " FROM clean"
+    f"{published_sql(_sql_full_mean('close', n))} AS ma{n}" for n in MA_LENGTHS) + " FROM clean"
 
 BOLLINGER_BANDS_SQL = CLEAN_BARS_SQL + f"""
 SELECT ticker, date,
-       CASE WHEN count(close) {_sql_window(20)} = 20
-            THEN avg(close) {_sql_window(20)} + 2 * stddev_pop(close) {_sql_window(20)} END AS bb_upper,
-       CASE WHEN count(close) {_sql_window(20)} = 20
-            THEN avg(close) {_sql_window(20)} - 2 * stddev_pop(close) {_sql_window(20)} END AS bb_lower
+       {published_sql(f"CASE WHEN count(close) {_sql_window(20)} = 20 THEN avg(close) {_sql_window(20)}"
+                      f" + 2 * stddev_pop(close) {_sql_window(20)} END")} AS bb_upper,
+       {published_sql(f"CASE WHEN count(close) {_sql_window(20)} = 20 THEN avg(close) {_sql_window(20)}"
+                      f" - 2 * stddev_pop(close) {_sql_window(20)} END")} AS bb_lower
 FROM clean
 """
 
 VOLUME_RATIO_SQL = CLEAN_BARS_SQL + f"""
 SELECT ticker, date,
-       CASE WHEN volume IS NOT NULL AND count(volume) {_sql_window(20)} = 20
-                 AND avg(volume) {_sql_window(20)} <> 0
-            THEN volume / avg(volume) {_sql_window(20)} END AS volume_ratio
+       {published_sql(f"CASE WHEN volume IS NOT NULL AND count(volume) {_sql_window(20)} = 20"
+                      f" AND avg(volume) {_sql_window(20)} <> 0 THEN volume / avg(volume) {_sql_window(20)} END")}
+         AS volume_ratio
 FROM clean
 """
 
 LIQUIDITY_FILTER_SQL = CLEAN_BARS_SQL + f"""
-SELECT * FROM (
+SELECT ticker, market, date, close, volume, {published_sql("turnover20")} AS turnover20 FROM (
   SELECT ticker, market, date, close, volume,
          {_sql_full_mean('close * volume', 20)} AS turnover20
   FROM clean)
@@ -337,8 +342,8 @@ smooth AS (
   SELECT s.ticker, n.i, (13 * s.g + n.gain) / 14, (13 * s.l + n.loss) / 14
   FROM smooth s JOIN numbered n ON n.ticker = s.ticker AND n.i = s.i + 1)
 SELECT n.ticker, n.date,
-       CASE WHEN s.i IS NULL THEN NULL WHEN s.g + s.l = 0 THEN 50.0
-            ELSE 100 * s.g / (s.g + s.l) END AS rsi14
+       floor((CASE WHEN s.i IS NULL THEN NULL WHEN s.g + s.l = 0 THEN 50.0
+                   ELSE 100 * s.g / (s.g + s.l) END) * 1e6 + 0.501) / 1e6 AS rsi14
 FROM numbered n LEFT JOIN smooth s ON s.ticker = n.ticker AND s.i = n.i
 """
 
@@ -356,7 +361,7 @@ ema AS (
          (2.0 / 10) * (((2.0 / 13) * n.close + (1 - 2.0 / 13) * e.e12)
                        - ((2.0 / 27) * n.close + (1 - 2.0 / 27) * e.e26)) + (1 - 2.0 / 10) * e.sig
   FROM ema e JOIN numbered n ON n.ticker = e.ticker AND n.i = e.i + 1)
-SELECT n.ticker, n.date, CASE WHEN n.i >= 26 THEN e.m END AS macd,
-       CASE WHEN n.i >= 34 THEN e.sig END AS macd_signal
+SELECT n.ticker, n.date, floor((CASE WHEN n.i >= 26 THEN e.m END) * 1e6 + 0.501) / 1e6 AS macd,
+       floor((CASE WHEN n.i >= 34 THEN e.sig END) * 1e6 + 0.501) / 1e6 AS macd_signal
 FROM numbered n JOIN ema e ON e.ticker = n.ticker AND e.i = n.i
 """

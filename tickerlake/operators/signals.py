@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions import approx_ge, approx_gt, approx_le, approx_lt, approx_sign
+from tickerlake.functions import approx_ge, approx_gt, approx_le, approx_lt, approx_sign, published
 from tickerlake.operators.prices import CLEAN_BARS_SQL
 from tickerlake.operators.indicators import (
     bollinger_columns,
@@ -116,7 +116,7 @@ def golden_cross(prices: DataFrame) -> DataFrame:
     mas = staged.select("ticker", "date", *moving_average_columns((50, 200)),
                         running_mean(50, 1).alias("_ma50_1"), running_mean(200, 1).alias("_ma200_1"))
     return (mas.select("ticker", "date", cross_vote(F.col("_ma50_1"), F.col("_ma200_1")).alias("vote"),
-                       "ma50", "ma200")
+                       published("ma50"), published("ma200"))
             .where(F.col("vote") != 0))
 
 
@@ -199,7 +199,8 @@ ma AS (SELECT ticker, date, {_ma_sql(50)} AS ma50, {_ma_sql(200)} AS ma200 FROM
 lagged AS (SELECT *, lag(ma50) OVER (PARTITION BY ticker ORDER BY date) AS p50,
                      lag(ma200) OVER (PARTITION BY ticker ORDER BY date) AS p200 FROM ma)
 SELECT ticker, date,
-       CASE WHEN ma50 - ma200 > 1e-9 AND p50 - p200 <= 1e-9 THEN 1 ELSE -1 END AS vote, ma50, ma200
+       CASE WHEN ma50 - ma200 > 1e-9 AND p50 - p200 <= 1e-9 THEN 1 ELSE -1 END AS vote,
+       floor(ma50 * 1e6 + 0.501) / 1e6 AS ma50, floor(ma200 * 1e6 + 0.501) / 1e6 AS ma200
 FROM lagged
 WHERE ma50 IS NOT NULL AND ma200 IS NOT NULL AND p50 IS NOT NULL AND p200 IS NOT NULL
   AND ((ma50 - ma200 > 1e-9 AND p50 - p200 <= 1e-9) OR (ma50 - ma200 < -1e-9 AND p50 - p200 >= -1e-9))

@@ -317,7 +317,7 @@ def event_returns(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def sector_sensitivity(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return _sensitivity(_landed(spark, landed_dir))
+    return sensitivity.published_sensitivity(_sensitivity(_landed(spark, landed_dir)))
 
 
 def sensitivity_map_build(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -330,13 +330,16 @@ def sensitivity_map_build(spark: SparkSession, landed_dir: str) -> DataFrame:
     levels = store.read("sector_indices").where(F.col("source") != "JPX")
     rets = sensitivity.aligned_returns(levels, store.read("raw_oil_prices"))
     sens = sensitivity.sector_sensitivity(sensitivity.event_returns(rets, landed("shock_events")))
-    return store.write("sector_sensitivity", sens.select(*sensitivity.SENSITIVITY_COLUMNS), "insert_or_replace")
+    return store.write("sector_sensitivity",
+                       sensitivity.published_sensitivity(sens.select(*sensitivity.SENSITIVITY_COLUMNS)),
+                       "insert_or_replace")
 
 
 def ticker_oil_beta(spark: SparkSession, landed_dir: str, series: str = "wti") -> DataFrame:
     """Each stock's own oil sensitivity (correlation, beta) per shock event."""
     landed = _landed(spark, landed_dir)
-    return sensitivity.ticker_oil_beta(landed.clean_prices(), landed.oil(), landed("shock_events"), series)
+    return sensitivity.published_sensitivity(
+        sensitivity.ticker_oil_beta(landed.clean_prices(), landed.oil(), landed("shock_events"), series))
 
 
 def sensitive_stocks(spark: SparkSession, landed_dir: str) -> DataFrame:
