@@ -327,7 +327,7 @@ WHERE turnover20 >= 500000
 """
 
 # Wilder's RSI and MACD as recursive CTEs (one step per bar of each ticker).
-RSI14_SQL = CLEAN_BARS_SQL.replace("WITH typed", "WITH RECURSIVE typed", 1) + """,
+RSI14_RAW_SQL = CLEAN_BARS_SQL.replace("WITH typed", "WITH RECURSIVE typed", 1) + """,
 numbered AS (
   SELECT ticker, date, close, row_number() OVER (PARTITION BY ticker ORDER BY date) AS i,
          greatest(close - lag(close) OVER (PARTITION BY ticker ORDER BY date), 0) AS gain,
@@ -342,11 +342,13 @@ smooth AS (
   SELECT s.ticker, n.i, (13 * s.g + n.gain) / 14, (13 * s.l + n.loss) / 14
   FROM smooth s JOIN numbered n ON n.ticker = s.ticker AND n.i = s.i + 1)
 SELECT n.ticker, n.date,
-       floor((CASE WHEN s.i IS NULL THEN NULL WHEN s.g + s.l = 0 THEN 50.0
-                   ELSE 100 * s.g / (s.g + s.l) END) * 1e6 + 0.501) / 1e6 AS rsi14
+       CASE WHEN s.i IS NULL THEN NULL WHEN s.g + s.l = 0 THEN 50.0
+            ELSE 100 * s.g / (s.g + s.l) END AS rsi14
 FROM numbered n LEFT JOIN smooth s ON s.ticker = n.ticker AND s.i = n.i
 """
 
+RSI14_SQL = f"SELECT ticker, date, {published_sql('rsi14')} AS rsi14 FROM ({RSI14_RAW_SQL})"
+
 MACD_SQL = CLEAN_BARS_SQL.replace("WITH typed", "WITH RECURSIVE typed", 1) + """,
 numbered AS (
   SELECT ticker, date, close, row_number() OVER (PARTITION BY ticker ORDER BY date) AS i FROM clean),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions import approx_ge, approx_gt, approx_le, approx_lt, approx_sign, published
 from tickerlake.operators.prices import CLEAN_BARS_SQL
+from tickerlake.operators.indicators import RSI14_RAW_SQL
 from tickerlake.operators.indicators import (
     bollinger_columns,
     by_ticker,
@@ -229,3 +230,28 @@ FROM (SELECT ticker, date, close,
       FROM clean
       WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
 """
+
+RSI_VOTES_SQL = f"""
+SELECT ticker, date,
+       CASE WHEN rsi14 - 30 < -1e-9 THEN 1 WHEN rsi14 - 70 > 1e-9 THEN -1 ELSE 0 END AS vote
+FROM ({RSI14_RAW_SQL})
+"""
+
+SIGNAL_VOTES_SQL = CLEAN_BARS_SQL + f""",
+m AS ({MOMENTUM_VOTES_SQL}),
+c AS ({GOLDEN_CROSS_SQL}),
+v AS ({VOLUME_SPIKES_SQL}),
+r AS ({RSI_VOTES_SQL}),
+b AS ({BAND_VOTES_SQL})
+SELECT k.ticker, k.date, m.vote AS momentum, coalesce(c.vote, 0) AS "cross", v.vote AS volume,
+       r.vote AS rsi, b.vote AS band
+FROM clean k
+JOIN m USING (ticker, date) JOIN v USING (ticker, date) JOIN r USING (ticker, date)
+JOIN b USING (ticker, date) LEFT JOIN c USING (ticker, date)
+"""
+
+TECHNICAL_SCORES_SQL = f"""
+SELECT ticker, date,
+       (CAST(momentum AS DOUBLE) + "cross" + volume + rsi + band) / 5.0 AS technical_score
+FROM ({SIGNAL_VOTES_SQL})
+"""
