@@ -367,3 +367,13 @@ SELECT n.ticker, n.date, floor((CASE WHEN n.i >= 26 THEN e.m END) * 1e6 + 0.501)
        floor((CASE WHEN n.i >= 34 THEN e.sig END) * 1e6 + 0.501) / 1e6 AS macd_signal
 FROM numbered n JOIN ema e ON e.ticker = n.ticker AND e.i = n.i
 """
+
+INDICATORS_SQL = f"""
+SELECT ma.ticker, ma.date, ma.ma5, ma.ma20, ma.ma50, ma.ma200, r.rsi14, m.macd, m.macd_signal,
+       b.bb_upper, b.bb_lower, v.volume_ratio
+FROM ({MOVING_AVERAGES_SQL}) ma
+JOIN ({RSI14_SQL}) r USING (ticker, date)
+JOIN ({MACD_SQL}) m USING (ticker, date)
+JOIN ({BOLLINGER_BANDS_SQL}) b USING (ticker, date)
+JOIN ({VOLUME_RATIO_SQL}) v USING (ticker, date)
+"""

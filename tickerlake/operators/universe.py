@@ -240,3 +240,29 @@ def universe_counts(universe: DataFrame) -> DataFrame:
     return universe.agg(F.count(F.lit(1)).cast("bigint").alias("total"),
                         F.count_if(F.col("market") == "JP").cast("bigint").alias("jp"),
                         F.count_if(F.col("market") == "US").cast("bigint").alias("us"))
+
+
+# --- the same results stated in SQL (DuckDB, landed tables as views) ---------
+
+TOPIX_CONSTITUENTS_SQL = """
+WITH hdr AS (
+  SELECT sheet_id, list_position(cells, 'コード') AS i_code, list_position(cells, '銘柄名') AS i_name,
+         list_position(cells, '33業種区分') AS i_sector, list_position(cells, '規模コード') AS i_tier
+  FROM issue_sheet WHERE row_pos = 0),
+body AS (
+  SELECT s.sheet_id, s.as_of, s.row_pos,
+         regexp_replace(s.cells[h.i_code], '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS code,
+         regexp_replace(s.cells[h.i_name], '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS name,
+         regexp_replace(s.cells[h.i_sector], '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS sector,
+         regexp_replace(s.cells[h.i_tier], '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS tier
+  FROM issue_sheet s JOIN hdr h USING (sheet_id) WHERE s.row_pos > 0)
+SELECT sheet_id, as_of, code || '.T' AS ticker, 'JP' AS market,
+       CASE WHEN name IS NULL OR name IN ('nan', 'None', 'NaN') THEN '' ELSE name END AS name,
+       CASE WHEN sector IS NULL OR sector IN ('nan', 'None', 'NaN', '-') THEN '' ELSE sector END AS sector,
+       'TOPIX500' AS index_name
+FROM body
+WHERE regexp_matches(code, '^[0-9]{4}$')
+  AND regexp_matches(tier, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+  AND TRY_CAST(tier AS DOUBLE) IN (1, 2, 4)
+QUALIFY row_number() OVER (PARTITION BY sheet_id, code ORDER BY row_pos) = 1
+"""
