@@ -113,3 +113,19 @@ def test_feed_items_match_plain_python(spark):
         expected = _utc(pub)
         actual = None if got[ident].published is None else pd.Timestamp(got[ident].published)
         assert actual == expected, (pub, actual, expected)
+
+
+def test_liquidity_floor_history_within_rank_error(spark):
+    landed = data_dir("sf0.01")
+    t = jobs.prices_normalise(spark, landed).select("market", "date", turnover_column()).toPandas().dropna()
+    t["year"] = pd.to_datetime(t["date"]).dt.year
+    q = jobs.liquidity_floor_history(spark, landed).toPandas().set_index(["market", "year"])
+    assert len(q) == t.groupby(["market", "year"]).ngroups
+    for (market, year), grp in t.groupby(["market", "year"]):
+        values = np.sort(grp["turnover20"].to_numpy())
+        n = len(values)
+        assert q.loc[(market, year), "n"] == n
+        for col, p in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)):
+            lo = values[max(0, math.floor((p - 0.01) * n) - 1)]
+            hi = values[min(n - 1, math.ceil((p + 0.01) * n))]
+            assert lo <= q.loc[(market, year), col] <= hi

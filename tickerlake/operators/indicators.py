@@ -241,6 +241,21 @@ def liquidity_filter(prices: DataFrame, floors: dict[str, float] | None = None,
     return kept.select("ticker", "market", "date", "close", "volume", published(f"turnover{n}"))
 
 
+def liquidity_floor_history(prices: DataFrame, n: int = 20, accuracy: int = 10000) -> DataFrame:
+    """Turnover quantiles per market and calendar year, so liquidity floors can
+    follow the size of each market over time (same sketch as
+    ``turnover_quantiles``, grouped by year as well)."""
+    col = f"turnover{n}"
+    t = (prices.select("market", "date", turnover_column(n))
+         .where(F.col(col).isNotNull())
+         .select("market", F.year("date").alias("year"), col))
+    q = t.groupBy("market", "year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.percentile_approx(col, [0.1, 0.5, 0.9], accuracy).alias("q"))
+    return q.select("market", "year", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),
+                    F.col("q")[2].alias("p90"))
+
+
 def turnover_quantiles(prices: DataFrame, n: int = 20, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of n-bar turnover per market.
 

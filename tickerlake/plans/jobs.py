@@ -111,6 +111,10 @@ def turnover_quantiles(spark: SparkSession, landed_dir: str) -> DataFrame:
     return ind.turnover_quantiles(_landed(spark, landed_dir).clean_prices())
 
 
+def liquidity_floor_history(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return ind.liquidity_floor_history(_landed(spark, landed_dir).clean_prices())
+
+
 def indicators_build(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Compute the indicators table once and store it keyed by (ticker, date)."""
     store = _store(spark, "indicators")
@@ -335,6 +339,13 @@ def sensitivity_map_build(spark: SparkSession, landed_dir: str) -> DataFrame:
                        "insert_or_replace")
 
 
+def sector_rolling_beta(spark: SparkSession, landed_dir: str, n: int = 250) -> DataFrame:
+    """Rolling n-day correlation and beta of each sector index on oil."""
+    landed = _landed(spark, landed_dir)
+    rets = sensitivity.aligned_returns(landed.index_levels(), landed.oil())
+    return sensitivity.published_sensitivity(sensitivity.rolling_beta(rets, n))
+
+
 def ticker_oil_beta(spark: SparkSession, landed_dir: str, series: str = "wti") -> DataFrame:
     """Each stock's own oil sensitivity (correlation, beta) per shock event."""
     landed = _landed(spark, landed_dir)
