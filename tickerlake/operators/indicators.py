@@ -225,6 +225,18 @@ def indicators(prices: DataFrame) -> DataFrame:
     return indicator_bars(prices).select("ticker", "date", *[published(c) for c in INDICATOR_COLUMNS[2:]])
 
 
+DEFAULT_FLOORS = {"JP": 500000.0, "US": 500000.0}
+
+
+def liquid_bar(floors: dict[str, float] | None = None, n: int = 20) -> Column:
+    """True when a bar's n-bar mean turnover (column ``turnover<n>``) reaches
+    its market's floor; NULL turnover or an unknown market never passes."""
+    floor = F.lit(None).cast("double")
+    for market, value in (floors or DEFAULT_FLOORS).items():
+        floor = F.when(F.col("market") == market, F.lit(float(value))).otherwise(floor)
+    return F.coalesce(F.col(f"turnover{n}") >= floor, F.lit(False))
+
+
 def liquidity_filter(prices: DataFrame, floors: dict[str, float] | None = None,
                      n: int = 20) -> DataFrame:
     """Bars whose n-bar mean turnover reaches their market's floor.
@@ -232,12 +244,8 @@ def liquidity_filter(prices: DataFrame, floors: dict[str, float] | None = None,
     Turnover is computed over all bars before anything is filtered; NULL never
     passes.  Markets without a floor keep nothing.
     """
-    floors = floors or {"JP": 500000.0, "US": 500000.0}
-    floor = F.lit(None).cast("double")
-    for market, value in floors.items():
-        floor = F.when(F.col("market") == market, F.lit(float(value))).otherwise(floor)
     t = prices.select("ticker", "market", "date", "close", "volume", turnover_column(n))
-    kept = t.where(F.col(f"turnover{n}") >= floor)
+    kept = t.where(liquid_bar(floors, n))
     return kept.select("ticker", "market", "date", "close", "volume", published(f"turnover{n}"))
 
 

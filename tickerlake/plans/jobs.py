@@ -16,7 +16,7 @@ from tickerlake.operators import indicators as ind
 from tickerlake.operators import macro, news, prices, sensitivity, signals, universe
 from tickerlake.operators.tables import TableStore
 from tickerlake.plans import foundation, screener
-from tickerlake.session import scratch_path
+from tickerlake.session import materialize, scratch_path
 from tickerlake.sources.html_tables import html_table_rows as parse_table_rows
 
 # --- helpers ---------------------------------------------------------------
@@ -182,17 +182,17 @@ def top_picks(spark: SparkSession, landed_dir: str, k: int = 10) -> DataFrame:
 def signal_screen(spark: SparkSession, landed_dir: str) -> DataFrame:
     landed = _landed(spark, landed_dir)
     u = landed.universe()
-    liquid = ind.liquidity_filter(landed.clean_prices())
-    return screener.signal_screen(_screener_scores(landed, u), liquid, _sensitive(landed, u))
+    scored = screener.universe_scored_bars(landed.clean_prices(), u, _daily(landed))
+    return screener.screen_scored(scored, _sensitive(landed, u))
 
 
 def oil_sensitive_buy_list(spark: SparkSession, landed_dir: str, as_of: str | None = None) -> DataFrame:
     landed = _landed(spark, landed_dir)
     u = landed.universe()
-    scores = _screener_scores(landed, u)
+    scored = materialize(screener.universe_scored_bars(landed.clean_prices(), u, _daily(landed)))
     sens = _sensitive(landed, u)
-    screened = screener.signal_screen(scores, ind.liquidity_filter(landed.clean_prices()), sens)
-    return screener.oil_sensitive_buy_list(screened, u, sens, as_of=as_of, scores=scores)
+    screened = screener.screen_scored(scored, sens)
+    return screener.oil_sensitive_buy_list(screened, u, sens, as_of=as_of, scores=scored)
 
 
 def picks_export(spark: SparkSession, landed_dir: str, k: int = 10, path: str | None = None) -> DataFrame:
