@@ -7,15 +7,35 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.common import table
 from tickerlake.llm.exact_dedup import exact_duplicates
+from tickerlake.llm.language_id import identify_languages
+from tickerlake.llm.language_model import FOLDS, HELD_OUT, score_texts
+from tickerlake.llm.license_scan import find_licenses
+from tickerlake.llm.license_texts import NOTICES
 from tickerlake.llm.mixing import Mixture, mixed, n_tokens, text_form
 from tickerlake.llm.near_dedup import near_duplicates
 from tickerlake.llm.packing import pack
+from tickerlake.llm.personal_data import personal_data_report
 from tickerlake.llm.quality_rules import judge_quality
+from tickerlake.llm.url_filter import Rule, judge_urls
+
+# Hosts and path beginnings with a known verdict.
+URL_RULES = [
+    Rule("org/", allow=True),
+    Rule("example.org/es/", allow=False),
+    Rule("example.org/en/1", allow=False),
+    Rule("com/fr/", allow=True),
+    Rule("com/de/", allow=False),
+]
+
+
+def fold_of(parts: int) -> Column:
+    """Deals documents into parts by their id (NULL for a NULL id)."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
 def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +86,36 @@ def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return mixed(docs, corpus_mixture()).select(
         "doc_id", text_form(n_tokens(F.col("text"))).alias("domain"), "lang", "source",
         n_tokens(F.col("text")).alias("tokens"), "epoch")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language by its text; a quarter is held out from learning."""
+    docs = table(spark, folder, "documents")
+    found = identify_languages(docs, learn_from=fold_of(4) != 2)
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.coalesce(fold_of(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and places."""
+    found = personal_data_report(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_term")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may be used."""
+    return judge_urls(table(spark, folder, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability; a seventh is held out from learning."""
+    found = score_texts(table(spark, folder, "documents"), fold_of(FOLDS))
+    return found.select(F.col("id").alias("doc_id"), F.coalesce(F.col("fold") == HELD_OUT, F.lit(False)).alias("held_out"),
+                        "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence texts found in documents."""
+    return find_licenses(table(spark, folder, "documents"), NOTICES).select(
+        F.col("id").alias("doc_id"), "license", "contained", "first_word", "n_windows")
