@@ -23,7 +23,7 @@ SAMPLES_PER_LANGUAGE = 2000
 # Bytes that the network reads from a fresh state, in training and in use.
 TRAINED_BYTES, READ_BYTES = 64, 128
 UNITS = 8
-STEPS, BATCH, RATE = 500, 192, 0.02
+STEPS, BATCH, RATE = 300, 192, 0.02
 UNDETERMINED = "und"
 
 
@@ -48,11 +48,11 @@ class ByteNetwork:
     def _read(self, text: np.ndarray, trace: list | None = None) -> np.ndarray:
         """States (time, 2, batch, units) after each byte; ``text`` is (time, batch)."""
         n = self.states.shape[1]
-        index = np.stack([text, text[::-1].astype(np.int32) + 256], axis=1)
+        index = np.stack([text, text[::-1].astype(np.intp) + 256], axis=1)
         h = np.zeros((2, text.shape[1], n), np.float32)
         states = np.empty((len(text), *h.shape), np.float32)
         for t in range(len(text)):
-            x = self.inputs[index[t]]
+            x = self.inputs.take(index[t], axis=0)
             u = h @ self.states
             gates = x[..., :2 * n] + u[..., :2 * n]
             gates *= 0.25
@@ -66,23 +66,25 @@ class ByteNetwork:
             states[t] = h
         return states
 
-    def _label(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        both = np.concatenate([states[:, 0], states[::-1, 1]], axis=-1)
-        scores = both @ self.outputs[:-1] + self.outputs[-1]
-        scores -= scores.max(axis=-1, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=-1, keepdims=True)
-        return both, scores
+    def _label(self, states: np.ndarray) -> np.ndarray:
+        n = self.states.shape[1]
+        scores = states[:, 0] @ self.outputs[:n]
+        scores += states[::-1, 1] @ self.outputs[n:-1]
+        scores += self.outputs[-1]
+        np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
+        scores /= (scores @ np.ones(scores.shape[-1], scores.dtype))[..., None]
+        return scores
 
     def positions(self, text: np.ndarray) -> np.ndarray:
         """Probabilities (time, batch, languages) for texts laid out in columns."""
-        return self._label(self._read(text))[1]
+        return self._label(self._read(text))
 
     def gradients(self, text: np.ndarray, known: np.ndarray, language: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy at all ``known`` positions."""
         n, trace = self.states.shape[1], []
         states = self._read(text, trace)
-        both, error = self._label(states)
+        error = self._label(states)
+        both = np.concatenate([states[:, 0], states[::-1, 1]], axis=-1)
         error[:, np.arange(text.shape[1]), language] -= 1
         error *= known[..., None] / known.sum()
         d_outputs = np.concatenate([np.einsum("tbi,tbk->ik", both, error), error.sum(axis=(0, 1))[None]])
@@ -141,8 +143,9 @@ def pooled(net: ByteNetwork, texts: list[bytes], windows: int = 1024) -> np.ndar
     for i in range(0, len(rows), windows):
         part = slice(i, i + windows)
         known = np.arange(READ_BYTES)[:, None] < left[part]
-        found = np.einsum("tbk,tb->bk", net.positions(rows[part].T), known.astype(np.float32))
-        np.add.at(total, owner[part], found)
+        found = net.positions(rows[part].T)
+        found[~known] = 0
+        np.add.at(total, owner[part], found.reshape(READ_BYTES, -1).sum(axis=0).reshape(-1, total.shape[1]))
     return total / np.maximum(length, 1)[:, None]
 
 
