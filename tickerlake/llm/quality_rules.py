@@ -26,11 +26,11 @@ FAILURE_PROBABILITY = 0.05
 
 # Defects by name, each larger for worse texts, with the cutoffs tried.
 DEFECTS = {
-    "symbols_per_word": (F.col("n_symbols") / F.col("n_words"), [0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.8, 1.2, 2.0]),
-    "repeated_lines": (F.col("n_dup_lines") / F.col("n_lines"), [0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.6, 0.8]),
-    "repeated_words": (F.col("n_repeat_words") / F.col("n_words"), [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4]),
-    "capitals": (F.col("n_capitals") / F.col("word_chars"), [0.05, 0.1, 0.2, 0.3, 0.5, 0.7]),
-    "long_words": (F.col("word_chars") / F.col("n_words"), [8.0, 10.0, 12.0, 15.0, 20.0, 30.0]),
+    "symbols_per_word": ("try_divide(n_symbols, n_words)", [0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.8, 1.2, 2.0]),
+    "repeated_lines": ("try_divide(n_dup_lines, n_lines)", [0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.6, 0.8]),
+    "repeated_words": ("try_divide(n_repeat_words, n_words)", [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4]),
+    "capitals": ("try_divide(n_capitals, word_chars)", [0.05, 0.1, 0.2, 0.3, 0.5, 0.7]),
+    "long_words": ("try_divide(word_chars, n_words)", [8.0, 10.0, 12.0, 15.0, 20.0, 30.0]),
 }
 
 
@@ -117,7 +117,7 @@ def certified_cutoffs(measures: DataFrame, labels: DataFrame,
     held = measures.join(good.select("id"), "id").where("n_words > 0")
     share = max_false_rejection / len(DEFECTS)
     tried = F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.lit(float(cut)).alias("cutoff"), (score > cut).alias("rejected"))
+        F.struct(F.lit(name).alias("rule"), F.lit(float(cut)).alias("cutoff"), (F.expr(score) > cut).alias("rejected"))
         for name, (score, cuts) in DEFECTS.items() for cut in cuts])
     counts = (held.select("stratum", F.explode(tried).alias("x")).select("stratum", "x.*")
               .groupBy("stratum", "rule", "cutoff")
@@ -137,7 +137,7 @@ def verdicts(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     rejected = F.lit(False)
     for name, (score, _) in DEFECTS.items():
-        rejected = rejected | F.coalesce(score > F.col("limits")[name], F.lit(False))
+        rejected = rejected | F.coalesce(F.expr(score) > F.col("limits")[name], F.lit(False))
     return (measures.join(limits, F.col("stratum").eqNullSafe(F.col("limit_stratum")), "left")
             .withColumn("base_failed", base)
             .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~rejected))
