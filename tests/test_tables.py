@@ -64,9 +64,9 @@ def test_unknown_mode_and_retried_snapshot(spark, store):
     df = spark.createDataFrame([(D(2024, 1, 1), 1.0, 2.0)], OIL)
     with pytest.raises(ValueError):
         store.write("raw_oil_prices", df, "merge")
-    store.write("raw_oil_prices", df, snapshot_id=7)
+    store.write("raw_oil_prices", df, write_id="s.7")
     other = spark.createDataFrame([(D(2024, 1, 1), 9.0, 9.0)], OIL)
-    assert rows(store.write("raw_oil_prices", other, snapshot_id=7)) == [(D(2024, 1, 1), 1.0, 2.0)]
+    assert rows(store.write("raw_oil_prices", other, write_id="s.7")) == [(D(2024, 1, 1), 1.0, 2.0)]
 
 
 def test_sql_over_views(spark, store):

@@ -10,14 +10,12 @@ from tickerlake.functions.columns import (
     date_prefix,
     market_of,
     nan_to_null,
-    published,
-    published_sql,
     ustrip,
 )
 from tickerlake.functions.compare import TOL, approx_ge, approx_gt, approx_le, approx_lt, approx_sign
 
 __all__ = [
     "TOL", "approx_ge", "approx_gt", "approx_le", "approx_lt", "approx_sign",
-    "ascii_number", "blank_sentinels", "date_prefix", "market_of", "nan_to_null", "published",
-    "published_sql", "ustrip",
+    "ascii_number", "blank_sentinels", "date_prefix", "market_of", "nan_to_null",
+    "ustrip",
 ]

@@ -61,21 +61,3 @@ def blank_sentinels(c: Column | str, extra: tuple[str, ...] = ()) -> Column:
     text = ustrip(c)
     return F.when(text.isNull() | text.isin(*MISSING_TEXT, *extra), F.lit("")).otherwise(text)
 
-
-# Published statistics (means, bands, ratios, RSI, MACD, correlations) are
-# quantised to 1e-6 with floor(x * 1e6 + 0.501) / 1e6: far below any price
-# tick, and results computed with a different summation order then agree
-# exactly.  Votes, screens and thresholds always use full precision.
-OUTPUT_SCALE = 1e6
-
-
-def published(c: Column | str, name: str | None = None) -> Column:
-    x = _col(c)
-    alias = name or (c if isinstance(c, str) else None)
-    out = F.floor(x * OUTPUT_SCALE + 0.501) / OUTPUT_SCALE
-    return out.alias(alias) if alias else out
-
-
-def published_sql(expr: str) -> str:
-    """The same quantisation written in SQL."""
-    return f"floor(({expr}) * 1e6 + 0.501) / 1e6"

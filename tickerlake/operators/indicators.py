@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tickerlake.functions import published, published_sql
 from tickerlake.operators.prices import CLEAN_BARS_SQL
 
 MA_LENGTHS = (5, 20, 50, 200)
@@ -39,40 +38,19 @@ def _frame(n: int):
 
 def full_window_mean(c: Column | str, n: int) -> Column:
     """Mean over the current bar and the n - 1 before it; NULL unless all n
-    values are present (a sliding frame; use for short windows)."""
+    values are present."""
     col = F.col(c) if isinstance(c, str) else c
     f = _frame(n)
     return F.when(F.count(col).over(f) == n, F.avg(col).over(f))
 
 
-# Moving means of close use a running sum instead of sliding frames: Spark
-# re-aggregates a sliding frame for every row (n * w work), while a running
-# sum is incremental and each mean is one difference of two lagged sums.  The
-# sum is exact in decimal (closes are taken to 8 decimal places), so
-# differencing loses nothing however long the history is.
-RUNNING_SUM_TYPE = "decimal(30,8)"
-
-
-def running_close_columns() -> list[Column]:
-    """Stage one of the moving means: the running sum and the bar number."""
-    w = by_ticker()
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    return [F.sum(F.col("close").cast(RUNNING_SUM_TYPE)).over(run).alias("_csum"),
-            F.row_number().over(w).alias("_rn")]
-
-
-def running_mean(n: int, offset: int = 0) -> Column:
-    """Stage two: the n-bar mean of close ending ``offset`` bars back, from
-    the running sum; NULL while fewer than n bars exist."""
-    w = by_ticker()
-    hi = F.lag("_csum", offset).over(w) if offset else F.col("_csum")
-    lo = F.coalesce(F.lag("_csum", n + offset).over(w), F.lit(0).cast(RUNNING_SUM_TYPE))
-    return F.when(F.col("_rn") - offset >= n, ((hi - lo) / F.lit(n)).cast("double"))
-
-
 def moving_average_columns(lengths=MA_LENGTHS) -> list[Column]:
-    """Stage-two columns ma<n> (needs ``running_close_columns`` first)."""
-    return [running_mean(n).alias(f"ma{n}") for n in lengths]
+    """Moving means of close, ma<n>.
+
+    Each is a mean over its own frame: differences of running sums would be
+    cheaper, but lose small prices beside large ones.
+    """
+    return [full_window_mean("close", n).alias(f"ma{n}") for n in lengths]
 
 
 def bollinger_columns(n: int = 20, k: float = 2.0) -> list[Column]:
@@ -175,29 +153,27 @@ def with_recursive_indicators(prices: DataFrame) -> DataFrame:
 # --- assembled outputs ---------------------------------------------------
 
 def moving_averages(prices: DataFrame) -> DataFrame:
-    staged = prices.select("ticker", "date", "close", *running_close_columns())
-    mas = staged.select("ticker", "date", *moving_average_columns())
-    return mas.select("ticker", "date", *[published(f"ma{n}") for n in MA_LENGTHS])
+    return prices.select("ticker", "date", *moving_average_columns())
 
 
 def bollinger_bands(prices: DataFrame) -> DataFrame:
     bands = prices.select("ticker", "date", *bollinger_columns())
-    return bands.select("ticker", "date", published("bb_upper"), published("bb_lower"))
+    return bands.select("ticker", "date", "bb_upper", "bb_lower")
 
 
 def volume_ratio(prices: DataFrame) -> DataFrame:
     return prices.select("ticker", "date", volume_ratio_column()).select(
-        "ticker", "date", published("volume_ratio"))
+        "ticker", "date", "volume_ratio")
 
 
 def rsi14(prices: DataFrame) -> DataFrame:
     return with_recursive_indicators(prices.select("ticker", "date", "close")).select(
-        "ticker", "date", published("rsi14"))
+        "ticker", "date", "rsi14")
 
 
 def macd(prices: DataFrame) -> DataFrame:
     return with_recursive_indicators(prices.select("ticker", "date", "close")).select(
-        "ticker", "date", published("macd"), published("macd_signal"))
+        "ticker", "date", "macd", "macd_signal")
 
 
 def indicator_bars(prices: DataFrame, extra_windows: list[Column] | None = None,
@@ -206,23 +182,23 @@ def indicator_bars(prices: DataFrame, extra_windows: list[Column] | None = None,
     """Every clean bar with all indicator columns (bar columns kept).
 
     This is the shared frame for indicators, votes, scores and screens.
-    Window stage one computes the running sum, bands, volume ratio and
-    turnover (plus ``extra_windows``); stage two the moving means (plus
-    ``second_stage``, which may use the running sum); ``before_python`` may
+    Window stage one computes the moving means, bands, volume ratio and
+    turnover (plus ``extra_windows``); ``second_stage`` columns may look back
+    at those of earlier bars; ``before_python`` may
     then reshape the frame (for example cast votes and drop helpers).  The
     grouped pandas pass runs last and groups by the same ticker column the
     windows were partitioned by, so the whole frame costs one shuffle.
     """
-    stage1 = prices.select("*", *running_close_columns(), *bollinger_columns(),
+    stage1 = prices.select("*", *moving_average_columns(), *bollinger_columns(),
                            volume_ratio_column(), turnover_column(), *(extra_windows or []))
-    stage2 = stage1.select("*", *moving_average_columns(), *(second_stage or []))
-    shaped = before_python(stage2) if before_python else stage2.drop("_csum", "_rn")
+    stage2 = stage1.select("*", *(second_stage or []))
+    shaped = before_python(stage2) if before_python else stage2
     return with_recursive_indicators(shaped)
 
 
 def indicators(prices: DataFrame) -> DataFrame:
     """The stored ``indicators`` table: one row per clean bar."""
-    return indicator_bars(prices).select("ticker", "date", *[published(c) for c in INDICATOR_COLUMNS[2:]])
+    return indicator_bars(prices).select(*INDICATOR_COLUMNS)
 
 
 DEFAULT_FLOORS = {"JP": 500000.0, "US": 500000.0}
@@ -246,7 +222,7 @@ def liquidity_filter(prices: DataFrame, floors: dict[str, float] | None = None,
     """
     t = prices.select("ticker", "market", "date", "close", "volume", turnover_column(n))
     kept = t.where(liquid_bar(floors, n))
-    return kept.select("ticker", "market", "date", "close", "volume", published(f"turnover{n}"))
+    return kept.select("ticker", "market", "date", "close", "volume", f"turnover{n}")
 
 
 def liquidity_floor_history(prices: DataFrame, n: int = 20, accuracy: int = 10000) -> DataFrame:
@@ -322,27 +298,24 @@ def _sql_full_mean(expr: str, n: int) -> str:
 
 
 MOVING_AVERAGES_SQL = CLEAN_BARS_SQL + "SELECT ticker, date, " + ", ".join(
-    f"{published_sql(_sql_full_mean('close', n))} AS ma{n}" for n in MA_LENGTHS) + " FROM clean"
+    f"{_sql_full_mean('close', n)} AS ma{n}" for n in MA_LENGTHS) + " FROM clean"
 
 BOLLINGER_BANDS_SQL = CLEAN_BARS_SQL + f"""
 SELECT ticker, date,
-       {published_sql(f"CASE WHEN count(close) {_sql_window(20)} = 20 THEN avg(close) {_sql_window(20)}"
-                      f" + 2 * stddev_pop(close) {_sql_window(20)} END")} AS bb_upper,
-       {published_sql(f"CASE WHEN count(close) {_sql_window(20)} = 20 THEN avg(close) {_sql_window(20)}"
-                      f" - 2 * stddev_pop(close) {_sql_window(20)} END")} AS bb_lower
+       CASE WHEN count(close) {_sql_window(20)} = 20 THEN avg(close) {_sql_window(20)} + 2 * stddev_pop(close) {_sql_window(20)} END AS bb_upper,
+       CASE WHEN count(close) {_sql_window(20)} = 20 THEN avg(close) {_sql_window(20)} - 2 * stddev_pop(close) {_sql_window(20)} END AS bb_lower
 FROM clean
 """
 
 VOLUME_RATIO_SQL = CLEAN_BARS_SQL + f"""
 SELECT ticker, date,
-       {published_sql(f"CASE WHEN volume IS NOT NULL AND count(volume) {_sql_window(20)} = 20"
-                      f" AND avg(volume) {_sql_window(20)} <> 0 THEN volume / avg(volume) {_sql_window(20)} END")}
+       CASE WHEN volume IS NOT NULL AND count(volume) {_sql_window(20)} = 20 AND avg(volume) {_sql_window(20)} <> 0 THEN volume / avg(volume) {_sql_window(20)} END
          AS volume_ratio
 FROM clean
 """
 
 LIQUIDITY_FILTER_SQL = CLEAN_BARS_SQL + f"""
-SELECT ticker, market, date, close, volume, {published_sql("turnover20")} AS turnover20 FROM (
+SELECT ticker, market, date, close, volume, turnover20 FROM (
   SELECT ticker, market, date, close, volume,
          {_sql_full_mean('close * volume', 20)} AS turnover20
   FROM clean)
@@ -370,7 +343,7 @@ SELECT n.ticker, n.date,
 FROM numbered n LEFT JOIN smooth s ON s.ticker = n.ticker AND s.i = n.i
 """
 
-RSI14_SQL = f"SELECT ticker, date, {published_sql('rsi14')} AS rsi14 FROM ({RSI14_RAW_SQL})"
+RSI14_SQL = f"SELECT ticker, date, rsi14 FROM ({RSI14_RAW_SQL})"
 
 MACD_SQL = CLEAN_BARS_SQL.replace("WITH typed", "WITH RECURSIVE typed", 1) + """,
 numbered AS (
@@ -386,8 +359,8 @@ ema AS (
          (2.0 / 10) * (((2.0 / 13) * n.close + (1 - 2.0 / 13) * e.e12)
                        - ((2.0 / 27) * n.close + (1 - 2.0 / 27) * e.e26)) + (1 - 2.0 / 10) * e.sig
   FROM ema e JOIN numbered n ON n.ticker = e.ticker AND n.i = e.i + 1)
-SELECT n.ticker, n.date, floor((CASE WHEN n.i >= 26 THEN e.m END) * 1e6 + 0.501) / 1e6 AS macd,
-       floor((CASE WHEN n.i >= 34 THEN e.sig END) * 1e6 + 0.501) / 1e6 AS macd_signal
+SELECT n.ticker, n.date, CASE WHEN n.i >= 26 THEN e.m END AS macd,
+       CASE WHEN n.i >= 34 THEN e.sig END AS macd_signal
 FROM numbered n JOIN ema e ON e.ticker = n.ticker AND e.i = n.i
 """
 

@@ -26,14 +26,18 @@ WTI_SERIES = "OILWTI_D"
 # Series of the headline Japanese index in index_bars.
 HEADLINE_SERIES = "IDX_JP225"
 
-_OBS_SCHEMA = "observations array<struct<date:string, value:string>>"
+_OBS_SCHEMA = "observations: array<struct<date:string, value:string>>"
+# A body is read as the only element of an array, so that text after it makes
+# it invalid; the other options turn off what JSON itself does not allow.
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def series_observations(payloads: DataFrame) -> DataFrame:
     """One typed row per observation of every readable payload."""
     parsed = payloads.select(
         "payload_id", "series_id", "fetched_at",
-        F.from_json("body", _OBS_SCHEMA, {"mode": "PERMISSIVE"}).alias("j"))
+        F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{_OBS_SCHEMA}>>", _STRICT_JSON).alias("all"))
+    parsed = parsed.where(F.size("all") == 1).withColumn("j", F.col("all")[0])
     obs = parsed.select("payload_id", "series_id", "fetched_at",
                         F.posexplode(F.col("j.observations")).alias("pos", "o"))
     return (obs.select(

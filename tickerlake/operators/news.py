@@ -42,10 +42,10 @@ ZONE_MINUTES = {"GMT": 0, "UT": 0, "UTC": 0, "Z": 0, "EST": -300, "EDT": -240, "
                 "CDT": -300, "MST": -420, "MDT": -360, "PST": -480, "PDT": -420}
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-_RFC822 = (r"^(?:[A-Za-z]{3},\s*)?([0-9]{1,2})\s+([A-Za-z]{3})\s+([0-9]{4})\s+"
-           r"([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?\s*([A-Za-z]+|[+-][0-9]{4})$")
+_RFC822 = (r"^(?:[A-Za-z]{3},\s*)?([0-9]{1,2})\s+([A-Za-z]{3})\s+([0-9]{4}|[0-9]{2})\s+"
+           r"([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}(?:\.[0-9]+)?))?\s*([A-Za-z]+|[+-][0-9]{4})$")
 _ISO8601 = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})"
-            r"(?::([0-9]{2})(?:\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$")
+            r"(?::([0-9]{2}(?:\.[0-9]+)?))?(Z|[+-][0-9]{2}:?[0-9]{2})$")
 
 
 def _offset_minutes(zone: Column) -> Column:
@@ -59,13 +59,17 @@ def _offset_minutes(zone: Column) -> Column:
 
 
 def _utc(y, mo, d, h, mi, s, zone) -> Column:
+    # Two-digit years are those of 1950 to 2049.
+    y = y.cast("int") + F.when(F.length(y) > 2, 0).when(y.cast("int") < 50, 2000).otherwise(1900)
+    seconds = F.coalesce(s, F.lit("0"))
+    fraction = F.coalesce(F.nullif(F.regexp_extract(seconds, r"(\.[0-9]+)$", 1), F.lit("")), F.lit("0")).cast("decimal(7,6)")
     local = F.try_to_timestamp(
-        F.format_string("%04d-%02d-%02d %02d:%02d:%02d", y.cast("int"), mo.cast("int"), d.cast("int"),
-                        h.cast("int"), mi.cast("int"), F.coalesce(s.cast("int"), F.lit(0))),
+        F.format_string("%04d-%02d-%02d %02d:%02d:%02d", y, mo.cast("int"), d.cast("int"),
+                        h.cast("int"), mi.cast("int"), F.regexp_extract(seconds, "^[0-9]+", 0).cast("int")),
         F.lit("yyyy-MM-dd HH:mm:ss"))
     off = _offset_minutes(zone)
     return F.when(local.isNotNull() & off.isNotNull(),
-                  F.timestamp_seconds(F.unix_seconds(local) - off.cast("long") * 60))
+                  F.timestamp_seconds(F.unix_seconds(local) - off.cast("long") * 60 + fraction))
 
 
 def parse_pub_date(text: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions import approx_ge, approx_gt, approx_le, approx_lt, approx_sign, published
+from tickerlake.functions import approx_ge, approx_gt, approx_le, approx_lt, approx_sign
 from tickerlake.operators.prices import CLEAN_BARS_SQL
 from tickerlake.operators.indicators import RSI14_RAW_SQL
 from tickerlake.operators.indicators import (
@@ -20,8 +20,6 @@ from tickerlake.operators.indicators import (
     indicator_bars,
     moving_average_columns,
     rsi14,
-    running_close_columns,
-    running_mean,
     volume_ratio_column,
 )
 
@@ -86,21 +84,11 @@ def voted_bars(prices: DataFrame) -> DataFrame:
         prices,
         extra_windows=[F.lag("close", 20).over(w).alias("_close_20"),
                        F.lag("close").over(w).alias("_close_1")],
-        second_stage=[running_mean(50, 1).alias("_ma50_1"), running_mean(200, 1).alias("_ma200_1")],
+        second_stage=[F.lag("ma50").over(w).alias("_ma50_1"), F.lag("ma200").over(w).alias("_ma200_1")],
         before_python=votes)
     return bars.select("*", rsi_vote().alias("rsi_vote"))
 
 
-def with_votes(bars: DataFrame) -> DataFrame:
-    """Add the five vote columns to an indicator frame."""
-    return bars.select("*",
-                       momentum_vote().alias("momentum"),
-                       cross_vote().alias("cross"),
-                       volume_vote().alias("volume_vote"),
-                       rsi_vote().alias("rsi_vote"),
-                       band_vote().alias("band"))
-
-
 def signal_votes(prices: DataFrame) -> DataFrame:
     v = voted_bars(prices)
     return v.select("ticker", "date", "momentum", "cross",
@@ -113,11 +101,8 @@ def momentum_votes(prices: DataFrame, n: int = 20) -> DataFrame:
 
 def golden_cross(prices: DataFrame) -> DataFrame:
     """Bars where ma50 crosses ma200: +1 golden, -1 dead, with both means."""
-    staged = prices.select("ticker", "date", "close", *running_close_columns())
-    mas = staged.select("ticker", "date", *moving_average_columns((50, 200)),
-                        running_mean(50, 1).alias("_ma50_1"), running_mean(200, 1).alias("_ma200_1"))
-    return (mas.select("ticker", "date", cross_vote(F.col("_ma50_1"), F.col("_ma200_1")).alias("vote"),
-                       published("ma50"), published("ma200"))
+    mas = prices.select("ticker", "date", *moving_average_columns((50, 200)))
+    return (mas.select("ticker", "date", cross_vote().alias("vote"), "ma50", "ma200")
             .where(F.col("vote") != 0))
 
 
@@ -136,7 +121,7 @@ def band_votes(prices: DataFrame) -> DataFrame:
 
 
 def technical_score_column(weights: dict[str, float] | None = None) -> Column:
-    """Weighted mean of the votes (columns named as ``with_votes`` makes)."""
+    """Weighted mean of the votes (columns named as ``voted_bars`` makes)."""
     weights = {**DEFAULT_WEIGHTS, **(weights or {})}
     cols = {"momentum": "momentum", "cross": "cross", "volume": "volume_vote",
             "rsi": "rsi_vote", "band": "band"}
@@ -201,7 +186,7 @@ lagged AS (SELECT *, lag(ma50) OVER (PARTITION BY ticker ORDER BY date) AS p50,
                      lag(ma200) OVER (PARTITION BY ticker ORDER BY date) AS p200 FROM ma)
 SELECT ticker, date,
        CASE WHEN ma50 - ma200 > 1e-9 AND p50 - p200 <= 1e-9 THEN 1 ELSE -1 END AS vote,
-       floor(ma50 * 1e6 + 0.501) / 1e6 AS ma50, floor(ma200 * 1e6 + 0.501) / 1e6 AS ma200
+       ma50, ma200
 FROM lagged
 WHERE ma50 IS NOT NULL AND ma200 IS NOT NULL AND p50 IS NOT NULL AND p200 IS NOT NULL
   AND ((ma50 - ma200 > 1e-9 AND p50 - p200 <= 1e-9) OR (ma50 - ma200 < -1e-9 AND p50 - p200 >= -1e-9))

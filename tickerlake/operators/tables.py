@@ -5,7 +5,7 @@ snapshots ``<root>/<table>/snap-<seq>/``; the newest committed snapshot
 (one with a ``_SUCCESS`` marker) is the table.  Every write reads the
 current snapshot and writes a complete new one to a new path, never over its
 own input, so a failed write leaves the previous snapshot in place and a
-retried write with the same snapshot id is a no-op.  One writer per table is
+retried write with the same write id is a no-op.  One writer per table is
 assumed.
 
 Write modes:
@@ -47,6 +47,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def dedupe_latest(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     """Keep the last row per key by ``order_by`` (greatest wins)."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
@@ -142,8 +147,8 @@ class TableStore:
         snaps = self.committed_snapshots(name)
         return int(snaps[-1].split("-")[1]) + 1 if snaps else 1
 
-    def _write_snapshot(self, name: str, df: DataFrame, seq: int) -> str:
-        base = f"{self._table_dir(name)}/snap-{seq:012d}"
+    def _write_snapshot(self, name: str, df: DataFrame, seq: int, write_id: str | None = None) -> str:
+        base = f"{self._table_dir(name)}/snap-{seq:012d}" + (f"-w{write_id}" if write_id else "")
         fs, p = _hadoop_fs(self.spark, base)
         path, attempt = base, 0
         # A folder without a commit marker is a failed earlier attempt; it is
@@ -159,14 +164,14 @@ class TableStore:
         return path
 
     def write(self, name: str, incoming: DataFrame, mode: str = "insert_or_replace",
-              order_by: list[str] | None = None, snapshot_id: int | None = None,
+              order_by: list[str] | None = None, write_id: str | None = None,
               materialized: bool = False) -> DataFrame:
         """Apply ``incoming`` to table ``name`` and return the new table.
 
         ``order_by`` resolves duplicate incoming keys (the greatest wins);
-        without it duplicates are an error.  ``snapshot_id`` names the new
-        snapshot explicitly (for example a streaming batch id), which makes a
-        retried write of the same id harmless.  The incoming rows are written
+        without it duplicates are an error.  ``write_id`` (letters, digits,
+        dots; for example a stream's name and batch number) is kept with the
+        snapshot, which makes a retried write of the same id harmless.  The incoming rows are written
         once to the checkpoint folder before the key checks, so the checks
         and the merge never recompute them; pass ``materialized=True`` when
         the caller already did that.
@@ -175,11 +180,9 @@ class TableStore:
             raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
         keys = self.keys(name)
         cols = self.schema(name).fieldNames()
-        if snapshot_id is not None:
-            done = [s for s in self.committed_snapshots(name)
-                    if s.split("-")[1] == f"{snapshot_id:012d}"]
-            if done:
-                return self.read(name)
+        if write_id is not None and any(
+                s.split("-")[2:3] == [f"w{write_id}"] for s in self.committed_snapshots(name)):
+            return self.read(name)
         stored = self.read(name)
         extra = [c for c in (order_by or []) if c not in cols]
         incoming = incoming.select(*cols, *extra)
@@ -198,8 +201,7 @@ class TableStore:
         # An empty table needs no merge: the checked incoming rows are the table.
         empty_table = not self.committed_snapshots(name)
         merged = incoming if empty_table else upsert_frames(stored, incoming, keys, mode)
-        seq = snapshot_id if snapshot_id is not None else self._next_seq(name)
-        self._write_snapshot(name, merged, seq)
+        self._write_snapshot(name, merged, self._next_seq(name), write_id)
         return self.read(name)
 
     # --- SQL --------------------------------------------------------------

@@ -93,7 +93,11 @@ def topix_constituents(sheet: DataFrame) -> DataFrame:
           for c in ("i_code", "i_name", "i_sector", "i_tier")])
     # One header row per sheet: broadcast behind a size check, so sheet rows
     # are never shuffled to meet their header.
-    body = sheet.where(F.col("row_pos") > 0).join(sized_broadcast(header), "sheet_id")
+    body = (sheet.where(F.col("row_pos") > 0)
+            .join(sized_broadcast(header.withColumn("has_header", F.lit(True))), "sheet_id", "left")
+            .where(F.when(F.col("has_header"), F.lit(True)).otherwise(F.raise_error(F.concat(
+                F.lit("listed-issue sheet "), F.col("sheet_id").cast("string"),
+                F.lit(" has no header row"))).cast("boolean"))))
 
     def cell(idx: str) -> Column:
         return F.get(F.col("cells"), F.col(idx) - 1)
@@ -127,14 +131,8 @@ def sp500_constituents(pages: DataFrame, table_rows: DataFrame | None = None,
     tables = rows.where(F.col("table_id") == table_id)
     first_table = tables.groupBy("page_id").agg(F.min("table_pos").alias("table_pos"))
     rows = tables.join(first_table, ["page_id", "table_pos"], "left_semi")
-    header_row = rows.groupBy("page_id").agg(F.min("row_pos").alias("row_pos"))
-    header = (rows.join(header_row, ["page_id", "row_pos"], "left_semi")
-              .select("page_id",
-                      F.transform("cells_text",
-                                  lambda h: F.regexp_replace(F.lower(ustrip(h)), " ", "_")).alias("hdr")))
-    body = (rows.join(header_row.withColumnRenamed("row_pos", "hdr_pos"), "page_id")
-            .where(F.col("row_pos") > F.col("hdr_pos"))
-            .join(header, "page_id"))
+    body = rows.where(~F.col("is_header")).withColumn(
+        "hdr", F.transform("header_text", lambda h: F.regexp_replace(F.lower(ustrip(h)), " ", "_")))
 
     def by_name(name: str) -> Column:
         return F.get(F.col("cells_text"), F.array_position("hdr", name).cast("int") - 1)

@@ -27,7 +27,13 @@ def _landed(spark: SparkSession, landed_dir: str) -> foundation.Landed:
 
 
 def _store(spark: SparkSession, name: str) -> TableStore:
-    return TableStore(spark, scratch_path(spark, name))
+    """The stored tables that a job writes to.
+
+    ``spark.tickerlake.store`` names a lasting shared folder, where each run
+    merges with those before it; without it every run has its own tables.
+    """
+    lasting = spark.conf.get("spark.tickerlake.store", None)
+    return TableStore(spark, f"{lasting.rstrip('/')}/{name}" if lasting else scratch_path(spark, name))
 
 
 def _scored_news(landed: foundation.Landed) -> DataFrame:
@@ -321,7 +327,7 @@ def event_returns(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def sector_sensitivity(spark: SparkSession, landed_dir: str) -> DataFrame:
-    return sensitivity.published_sensitivity(_sensitivity(_landed(spark, landed_dir)))
+    return _sensitivity(_landed(spark, landed_dir))
 
 
 def sensitivity_map_build(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -331,26 +337,23 @@ def sensitivity_map_build(spark: SparkSession, landed_dir: str) -> DataFrame:
     foundation.nikkei_index_load(landed, store)
     foundation.sector_history_load(landed, store)
     foundation.oil_prices_load(landed, store)
-    levels = store.read("sector_indices").where(F.col("source") != "JPX")
+    levels = store.read("sector_indices")
     rets = sensitivity.aligned_returns(levels, store.read("raw_oil_prices"))
     sens = sensitivity.sector_sensitivity(sensitivity.event_returns(rets, landed("shock_events")))
-    return store.write("sector_sensitivity",
-                       sensitivity.published_sensitivity(sens.select(*sensitivity.SENSITIVITY_COLUMNS)),
-                       "insert_or_replace")
+    return store.write("sector_sensitivity", sens.select(*sensitivity.SENSITIVITY_COLUMNS), "insert_or_replace")
 
 
 def sector_rolling_beta(spark: SparkSession, landed_dir: str, n: int = 250) -> DataFrame:
     """Rolling n-day correlation and beta of each sector index on oil."""
     landed = _landed(spark, landed_dir)
     rets = sensitivity.aligned_returns(landed.index_levels(), landed.oil())
-    return sensitivity.published_sensitivity(sensitivity.rolling_beta(rets, n))
+    return sensitivity.rolling_beta(rets, n)
 
 
 def ticker_oil_beta(spark: SparkSession, landed_dir: str, series: str = "wti") -> DataFrame:
     """Each stock's own oil sensitivity (correlation, beta) per shock event."""
     landed = _landed(spark, landed_dir)
-    return sensitivity.published_sensitivity(
-        sensitivity.ticker_oil_beta(landed.clean_prices(), landed.oil(), landed("shock_events"), series))
+    return sensitivity.ticker_oil_beta(landed.clean_prices(), landed.oil(), landed("shock_events"), series)
 
 
 def sensitive_stocks(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -41,10 +41,11 @@ def _text(item: ET.Element, tag: str) -> str | None:
 
 def poll_items(xml: str | None) -> list[tuple] | None:
     """(position, title, link, guid, pubDate) per item under channel, or
-    None when the document is not well-formed XML."""
+    None when the document is not well-formed XML.  The text is already
+    decoded, so an encoding that the document declares does not matter."""
     try:
-        root = ET.fromstring((xml or "").encode("utf-8"))
-    except ET.ParseError:
+        root = ET.fromstring(xml or "")
+    except (ET.ParseError, LookupError, ValueError):
         return None
     channels = [root] if root.tag == "channel" else root.findall("channel")
     items = []

@@ -24,7 +24,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 TABLE_ROW_SCHEMA = StructType([
     StructField("page_id", LongType()),
@@ -35,6 +35,8 @@ TABLE_ROW_SCHEMA = StructType([
     StructField("row_pos", IntegerType()),
     StructField("cells", ArrayType(StringType())),
     StructField("cells_text", ArrayType(StringType())),
+    StructField("header_text", ArrayType(StringType())),
+    StructField("is_header", BooleanType()),
 ])
 
 _HEADINGS = {"h2", "h3", "h4"}
@@ -148,7 +150,8 @@ def page_table_rows(page_id: int, html: str) -> list[tuple]:
     out = []
     for t in parser.tables:
         for i, (cells, text) in enumerate(t.own_rows(), start=1):
-            out.append((page_id, t.pos, t.table_id, t.classes, t.heading, i, cells, text))
+            first, header = t.rows[0]
+            out.append((page_id, t.pos, t.table_id, t.classes, t.heading, i, cells, text, header, cells is first))
     return out
 
 
@@ -163,6 +166,8 @@ def _rows_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def html_table_rows(pages: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per table row of every page: page_id, table_pos, table_id,
-    classes, heading, row_pos, cells (plus cells_text when asked)."""
+    classes, heading, row_pos, cells (plus, when asked, cells_text,
+    header_text, the table's very first row wherever it stands, and is_header
+    on that row)."""
     rows = pages.select("page_id", "html").mapInPandas(_rows_of_batches, TABLE_ROW_SCHEMA)
-    return rows if keep_text else rows.drop("cells_text")
+    return rows if keep_text else rows.drop("cells_text", "header_text", "is_header")
