@@ -78,13 +78,14 @@ def topix_constituents(sheet: DataFrame) -> DataFrame:
     Header positions are looked up per sheet by name; a sheet whose header
     lacks one of the four names fails the job with a clear message.
     """
-    header = (sheet.where(F.col("row_pos") == 0)
+    # Every sheet gets a row here, so one without a header does not go unseen.
+    header = (sheet.groupBy("sheet_id").agg(F.max(F.when(F.col("row_pos") == 0, F.col("cells"))).alias("cells"))
               .select("sheet_id",
                       *[F.array_position("cells", name).alias(alias) for name, alias in
                         ((SHEET_CODE, "i_code"), (SHEET_NAME, "i_name"),
                          (SHEET_SECTOR, "i_sector"), (SHEET_TIER, "i_tier"))]))
-    missing = ((F.col("i_code") == 0) | (F.col("i_name") == 0)
-               | (F.col("i_sector") == 0) | (F.col("i_tier") == 0))
+    missing = F.coalesce((F.col("i_code") == 0) | (F.col("i_name") == 0)
+                         | (F.col("i_sector") == 0) | (F.col("i_tier") == 0), F.lit(True))
     header = header.select(
         "sheet_id",
         *[F.when(missing, F.raise_error(F.concat(
@@ -93,11 +94,7 @@ def topix_constituents(sheet: DataFrame) -> DataFrame:
           for c in ("i_code", "i_name", "i_sector", "i_tier")])
     # One header row per sheet: broadcast behind a size check, so sheet rows
     # are never shuffled to meet their header.
-    body = (sheet.where(F.col("row_pos") > 0)
-            .join(sized_broadcast(header.withColumn("has_header", F.lit(True))), "sheet_id", "left")
-            .where(F.when(F.col("has_header"), F.lit(True)).otherwise(F.raise_error(F.concat(
-                F.lit("listed-issue sheet "), F.col("sheet_id").cast("string"),
-                F.lit(" has no header row"))).cast("boolean"))))
+    body = sheet.where(F.col("row_pos") > 0).join(sized_broadcast(header), "sheet_id")
 
     def cell(idx: str) -> Column:
         return F.get(F.col("cells"), F.col(idx) - 1)
