@@ -94,3 +94,17 @@ def test_sentiment_asof_friday_news(spark):
     bars = spark.createDataFrame([("X", D(2024, 1, d)) for d in (5, 8, 9)], "ticker string, date date")
     got = {r.date: r.sentiment_score for r in news.sentiment_asof(bars, daily).collect()}
     assert got == {D(2024, 1, 5): None, D(2024, 1, 8): 0.5, D(2024, 1, 9): None}
+
+
+def test_ticker_mentions_follow_whole_words(spark):
+    """Companies and titles are made up."""
+    titles = ["UPDATE 2-ACME's  oil: great!", "Acmeco rises", "Acme Oil Works and Böhm&Co", None, "oil acme", "--"]
+    items = spark.createDataFrame([(str(i), None, "w", t) for i, t in enumerate(titles)],
+                                  "id string, published timestamp, source string, title string")
+    names = spark.createDataFrame([("A", "Acme"), ("A", "ACME oil"), ("B", "acme oil-works"), ("C", "böhm & co"), ("D", "Böhm, Co."),
+                                   ("E", "&"), ("Z", "acme")], "ticker string, name string")
+    tickers = spark.createDataFrame([(t,) for t in "ABCDE"], "ticker string")
+    lexicon = spark.createDataFrame([("great", "word", 3.0)], "token string, kind string, valence double")
+    found = news.ticker_mentions(items, names, tickers, lexicon).collect()
+    assert sorted((r["id"], r["ticker"]) for r in found) == [("0", "A"), ("2", "A"), ("2", "B"), ("2", "C"), ("2", "D"), ("4", "A")]
+    assert {r["id"]: r["sentiment"] > 0 for r in found} == {"0": True, "2": False, "4": False}

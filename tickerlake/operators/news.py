@@ -75,8 +75,11 @@ def _utc(y, mo, d, h, mi, s, zone) -> Column:
 def parse_pub_date(text: Column) -> Column:
     """RFC 822 (weekday optional; GMT, UT, Z, +hhmm, US zones) or ISO 8601
     with Z or an offset, as a UTC timestamp; anything else gives NULL."""
-    t = F.trim(text)
+    # As an array function the long expression stays out of generated code.
+    return F.get(F.transform(F.array(F.trim(text)), _parsed_date), F.lit(0))
 
+
+def _parsed_date(t: Column) -> Column:
     def r(i):
         return F.regexp_extract(t, _RFC822, i)
 
@@ -243,3 +246,30 @@ def feed_quality_report(polls: DataFrame) -> DataFrame:
                       n("copies").alias("copies"), n("no_key").alias("no_key"), n("ids").alias("ids"),
                       (n("copies") - n("no_key") - n("ids")).alias("repeated_copies"),
                       n("null_published").alias("null_published"), n("corrected").alias("corrected"))
+
+
+def name_words(text: Column) -> Column:
+    """Runs of letters and digits, lower-cased."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+
+
+def ticker_mentions(items: DataFrame, names: DataFrame, tickers: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Items whose title names a company, with the title's sentiment.
+
+    A name counts where all its words stand side by side in the title.  Names
+    meet titles on their first word, so the work grows with the matches and
+    not with names times titles.  One row per item and ticker.
+    """
+    padded = lambda words: F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    known = (names.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
+             .select("ticker", name_words(F.col("name")).alias("words")).where(F.size("words") > 0)
+             .select("ticker", F.get("words", F.lit(0)).alias("word"), padded(F.col("words")).alias("name_text")).distinct())
+    titles = items.where(F.col("title").isNotNull()).select("id", name_words(F.col("title")).alias("words"))
+    mentions = (titles.select("id", padded(F.col("words")).alias("title_text"),
+                              F.explode(F.array_distinct("words")).alias("word"))
+                .join(known, "word").where(F.contains("title_text", "name_text"))
+                .select("id", "ticker").distinct())
+    named = items.join(mentions, "id", "left_semi").select(
+        "id", "published", "source", "title", F.array().cast("array<string>").alias("keywords"))
+    return (headline_sentiment(named, lexicon).join(mentions, "id")
+            .select("id", "ticker", "published", "source", "title", "sentiment"))

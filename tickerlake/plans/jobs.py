@@ -375,6 +375,13 @@ def headline_sentiment(spark: SparkSession, landed_dir: str) -> DataFrame:
     return _scored_news(_landed(spark, landed_dir))
 
 
+def news_ticker_mentions(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """News items of all wires with the universe companies that titles name."""
+    landed = _landed(spark, landed_dir)
+    items = news.feed_items(landed("feed_polls").unionByName(landed("company_polls")))
+    return news.ticker_mentions(items, landed("company_names"), landed.universe(), landed("lexicon"))
+
+
 def daily_sentiment(spark: SparkSession, landed_dir: str) -> DataFrame:
     return _daily(_landed(spark, landed_dir))
 

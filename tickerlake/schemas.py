@@ -19,6 +19,8 @@ LANDED = {
     "index_bars": "series string, bar_date string, open double, high double, low double, "
                   "close double, volume double",
     "feed_polls": "poll_id bigint, source string, feed_url string, polled_at timestamp, xml string",
+    "company_polls": "poll_id bigint, source string, feed_url string, polled_at timestamp, xml string",
+    "company_names": "ticker string, name string",
     "lexicon": "token string, kind string, valence double",
     "shock_events": "event string, start_date date, end_date date",
     "sector_map": "market string, sector string, index_sector string",
