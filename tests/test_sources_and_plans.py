@@ -42,4 +42,4 @@ def test_fact_table_plans(spark, name):
 def test_indicators_use_one_shuffle_after_cleaning(spark):
     plan = plan_text(jobs.signal_votes(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 2
-    assert plan.count("FlatMapGroupsInPandas") == 1
+    assert plan.count("FlatMapGroupsInArrow") == 1

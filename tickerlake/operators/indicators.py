@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -76,7 +77,7 @@ def turnover_column(n: int = 20) -> Column:
     return full_window_mean(F.col("close") * F.col("volume").cast("double"), n).alias(f"turnover{n}")
 
 
-# --- recursive indicators (grouped pandas pass) ---------------------------
+# --- recursive indicators (grouped Arrow pass) ---------------------------
 
 RSI_LENGTH = 14
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
@@ -130,24 +131,23 @@ RECURSIVE_FIELDS = [StructField("rsi14", DoubleType()), StructField("macd", Doub
                     StructField("macd_signal", DoubleType())]
 
 
-def _recursive_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
-    close = pdf["close"].to_numpy(dtype="float64")
-    pdf["rsi14"] = rsi_values(close)
-    line, sig = macd_values(close)
-    pdf["macd"] = line
-    pdf["macd_signal"] = sig
-    return pdf
+def _recursive_group(bars: pa.Table) -> pa.Table:
+    bars = bars.sort_by("date")
+    close = bars["close"].to_numpy()
+    for name, values in zip([f.name for f in RECURSIVE_FIELDS], [rsi_values(close), *macd_values(close)]):
+        bars = bars.append_column(name, pa.array(values, from_pandas=True))
+    return bars
 
 
 def with_recursive_indicators(prices: DataFrame) -> DataFrame:
-    """Add rsi14, macd and macd_signal, one pandas group per ticker.
+    """Add rsi14, macd and macd_signal, one Arrow group per ticker.
 
-    All input columns pass through, so window expressions can follow on the
-    same partitioning without joining back.
+    Only ``close`` becomes a numpy array.  All input columns pass through as
+    they are, so window expressions can follow on the same partitioning
+    without joining back.
     """
     schema = StructType(list(prices.schema.fields) + RECURSIVE_FIELDS)
-    return prices.groupBy("ticker").applyInPandas(_recursive_group, schema=schema)
+    return prices.groupBy("ticker").applyInArrow(_recursive_group, schema=schema)
 
 
 # --- assembled outputs ---------------------------------------------------
@@ -186,7 +186,7 @@ def indicator_bars(prices: DataFrame, extra_windows: list[Column] | None = None,
     turnover (plus ``extra_windows``); ``second_stage`` columns may look back
     at those of earlier bars; ``before_python`` may
     then reshape the frame (for example cast votes and drop helpers).  The
-    grouped pandas pass runs last and groups by the same ticker column the
+    grouped Arrow pass runs last and groups by the same ticker column the
     windows were partitioned by, so the whole frame costs one shuffle.
     """
     stage1 = prices.select("*", *moving_average_columns(), *bollinger_columns(),

@@ -67,7 +67,7 @@ def voted_bars(prices: DataFrame) -> DataFrame:
     """Clean bars with every indicator and the five vote columns.
 
     Everything but the RSI vote is computed in the window stages, before the
-    grouped pandas pass, so the whole frame is one shuffle by ticker and only
+    grouped Arrow pass, so the whole frame is one shuffle by ticker and only
     small vote columns travel to Python and back.
     """
     w = by_ticker()
