@@ -20,6 +20,7 @@ from tickerlake.functions.joins import sized_broadcast
 from tickerlake.operators import macro, prices, universe
 from tickerlake.operators.tables import TableStore
 from tickerlake.session import materialize
+from tickerlake.sources.index_csv import read_index_histories_csv
 from tickerlake.sources.landed import read_landed
 
 log = logging.getLogger("tickerlake.foundation")
@@ -114,6 +115,15 @@ def sector_history_load(landed: Landed, store: TableStore) -> DataFrame:
     return rows
 
 
+def index_csv_load(landed: Landed, store: TableStore, paths: dict[str, str]) -> DataFrame:
+    """Upsert downloaded CSV histories, one file per series, tagged from the catalog."""
+    tags = {r.series: (r.market, r.sector, r.source) for r in landed("index_catalog").collect()}
+    tags[macro.HEADLINE_SERIES] = ("JP", "Nikkei225", "Stooq")
+    rows = materialize(read_index_histories_csv(landed.spark, paths, tags))
+    store.write("sector_indices", rows, "insert_or_replace", materialized=True)
+    return rows
+
+
 def foundation_refresh(landed: Landed, store: TableStore) -> DataFrame:
     """Run the five loads (universe before prices); one summary row each."""
     results: list[tuple[str, int, int | None]] = []

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import indicators as ind
-from tickerlake.operators import macro, news, prices, sensitivity, signals, universe
+from tickerlake.operators import backtest, macro, news, prices, sensitivity, signals, universe
 from tickerlake.operators.tables import TableStore
-from tickerlake.plans import foundation, screener
+from tickerlake.plans import foundation, screener, update
 from tickerlake.session import materialize, scratch_path
 from tickerlake.sources.html_tables import html_table_rows as parse_table_rows
 
@@ -219,6 +219,45 @@ def listed_golden_crosses(spark: SparkSession, landed_dir: str) -> DataFrame:
     return screener.listed_golden_crosses(landed.clean_prices(), landed.universe())
 
 
+# --- backtests ---------------------------------------------------------------
+
+
+def _followed_scores(landed: foundation.Landed, steps: list[int]) -> DataFrame:
+    """Scored universe bars with the closes that followed them."""
+    bars = backtest.with_later_closes(landed.clean_prices(), steps)
+    return screener.universe_scored_bars(bars, landed.universe(), _daily(landed))
+
+
+def signal_backtest(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """What stocks earned after BUY, SELL and HOLD, beside their market."""
+    return backtest.signal_backtest(
+        _followed_scores(_landed(spark, landed_dir), [1, *[1 + h for h in backtest.HORIZONS]]))
+
+
+def picks_backtest(spark: SparkSession, landed_dir: str, k: int = 10) -> DataFrame:
+    """What following the daily top picks would have earned."""
+    scored = _followed_scores(_landed(spark, landed_dir), [1, 2])
+    return backtest.picks_backtest(
+        materialize(scored.select("date", "ticker", "final_score", "signal", "close_1", "close_2")), k)
+
+
+def vote_weights(spark: SparkSession, landed_dir: str, split: str = "2025-01-01", horizon: int = 20) -> DataFrame:
+    """Weights of the five votes fitted to later returns, tested on newer data."""
+    landed = _landed(spark, landed_dir)
+    bars = backtest.with_later_closes(landed.clean_prices(), [1, 1 + horizon]).withColumn(
+        "exit_date", F.lead("date", 1 + horizon).over(ind.by_ticker()))
+    voted = foundation.restrict_to_universe(signals.voted_bars(bars), landed.universe())
+    return backtest.vote_weights(voted.select(
+        "market", "date", "momentum", "cross", F.col("volume_vote").alias("volume"), F.col("rsi_vote").alias("rsi"),
+        "band", F.col("close_1").alias("entry"), F.col(f"close_{1 + horizon}").alias("exit"), "exit_date"), split)
+
+
+def news_reaction(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """How stocks moved after good and bad headlines about them."""
+    landed = _landed(spark, landed_dir)
+    return backtest.news_reaction(_mentions(landed), landed.clean_prices(), landed.universe())
+
+
 # --- universe ----------------------------------------------------------------
 
 
@@ -288,6 +327,11 @@ def sector_history_load(spark: SparkSession, landed_dir: str) -> DataFrame:
     return foundation.sector_history_load(_landed(spark, landed_dir), _store(spark, "foundation"))
 
 
+def store_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Bring all stored tables up to date and report what changed."""
+    return update.update_store(_landed(spark, landed_dir), _store(spark, "all"))
+
+
 def foundation_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
     return foundation.foundation_refresh(_landed(spark, landed_dir), _store(spark, "foundation"))
 
@@ -343,6 +387,12 @@ def sensitivity_map_build(spark: SparkSession, landed_dir: str) -> DataFrame:
     return store.write("sector_sensitivity", sens.select(*sensitivity.SENSITIVITY_COLUMNS), "insert_or_replace")
 
 
+def oil_shock_moves(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Which sectors rose and fell over each oil shock, and how deep they sank."""
+    landed = _landed(spark, landed_dir)
+    return sensitivity.shock_moves(landed.index_levels(), landed.oil(), landed("shock_events"))
+
+
 def sector_rolling_beta(spark: SparkSession, landed_dir: str, n: int = 250) -> DataFrame:
     """Rolling n-day correlation and beta of each sector index on oil."""
     landed = _landed(spark, landed_dir)
@@ -377,7 +427,10 @@ def headline_sentiment(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def news_ticker_mentions(spark: SparkSession, landed_dir: str) -> DataFrame:
     """News items of all wires with the universe companies that titles name."""
-    landed = _landed(spark, landed_dir)
+    return _mentions(_landed(spark, landed_dir))
+
+
+def _mentions(landed: foundation.Landed) -> DataFrame:
     items = news.feed_items(landed("feed_polls").unionByName(landed("company_polls")))
     return news.ticker_mentions(items, landed("company_names"), landed.universe(), landed("lexicon"))
 

@@ -1,31 +1,60 @@
-"""Index histories landed as CSV files (one file or folder per series).
-
-Each file has a header row with at least a date column and a close column
-(``Date``/``Close`` by default, matched case-insensitively).  Rows become
-``sector_indices`` rows tagged with the caller's market, sector and source;
-dates are the first ten characters read as yyyy-MM-dd, and rows without a
-date or a positive-or-zero numeric close are dropped.  One row per date is
-kept (the greatest close when a date repeats).
+"""Index histories downloaded as CSV, one file (or folder) per series.
+
+Each file has a header row with a date and a close column (``Date`` and
+``Close`` by default, in any case).  Files without them, empty ones too, hold
+no rows.  A date is the first ten characters read as yyyy-MM-dd; rows without
+a date or a numeric close are dropped.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions import ascii_number, date_prefix, ustrip
+from tickerlake.schemas import stored_columns
 
 
-def read_index_history_csv(spark: SparkSession, path: str, market: str, sector: str, source: str,
-                           date_col: str = "Date", close_col: str = "Close") -> DataFrame:
+def _dated_closes(spark: SparkSession, path: str, date_col: str, close_col: str) -> DataFrame | None:
+    """``date``, ``date_text`` and ``close`` of one file; None without these columns."""
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     names = {c.lower(): c for c in raw.columns}
     if date_col.lower() not in names or close_col.lower() not in names:
-        return spark.createDataFrame([], "date date, market string, sector string, index_value double, "
-                                         "source string")
-    rows = raw.select(date_prefix(ustrip(F.col(f"`{names[date_col.lower()]}`"))).alias("date"),
+        return None
+    text = F.col(f"`{names[date_col.lower()]}`")
+    rows = raw.select(date_prefix(ustrip(text)).alias("date"), text.alias("date_text"),
                       ascii_number(ustrip(F.col(f"`{names[close_col.lower()]}`"))).alias("close"))
-    one = (rows.where(F.col("date").isNotNull() & F.col("close").isNotNull())
-           .groupBy("date").agg(F.max("close").alias("index_value")))
-    return one.select("date", F.lit(market).alias("market"), F.lit(sector).alias("sector"),
-                      "index_value", F.lit(source).alias("source"))
+    return rows.where("date IS NOT NULL AND close IS NOT NULL")
+
+
+def read_index_history_csv(spark: SparkSession, path: str, market: str, sector: str, source: str,
+                           date_col: str = "Date", close_col: str = "Close") -> DataFrame:
+    """One file as ``sector_indices`` rows with the given tags."""
+    return read_index_histories_csv(spark, {sector: path}, {sector: (market, sector, source)}, date_col, close_col)
+
+
+def read_index_histories_csv(spark: SparkSession, paths: dict[str, str], tags: dict[str, tuple[str, str, str]],
+                             date_col: str = "Date", close_col: str = "Close") -> DataFrame:
+    """Several files as ``sector_indices`` rows.
+
+    ``paths`` names the file of each series and ``tags`` its market, sector
+    and source; series without tags are ignored.  Where a market and sector
+    have several closes for one date, that of the greatest series, then of the
+    greatest date text, is kept.
+    """
+    found = []
+    for series, path in paths.items():
+        rows = _dated_closes(spark, path, date_col, close_col) if series in tags else None
+        if rows is not None:
+            market, sector, source = tags[series]
+            found.append(rows.select("*", F.lit(series).alias("series"), F.lit(market).alias("market"),
+                                     F.lit(sector).alias("sector"), F.lit(source).alias("source")))
+    if not found:
+        return spark.createDataFrame([], "date date, market string, sector string, index_value double, source string")
+    return (reduce(DataFrame.unionByName, found)
+            .groupBy("date", "market", "sector")
+            .agg(F.max(F.struct("series", "date_text", "close", "source")).alias("kept"))
+            .select("date", "market", "sector", F.col("kept.close").alias("index_value"),
+                    F.col("kept.source").alias("source")).select(*stored_columns("sector_indices")))
