@@ -118,6 +118,18 @@ def test_stream_takes_new_files_and_shares_its_table(spark, tmp_path):
     assert {r["title"] for r in store.read("news_events").collect()} == {"Oil 1", "Oil 2", "Oil 3"}
 
 
+def test_stream_leaves_items_without_a_first_date_to_the_load(spark, tmp_path):
+    schema = "poll_id long, source string, feed_url string, polled_at timestamp, xml string"
+    dated = poll(2, 2)
+    undated = (1, *dated[1:3], datetime.datetime(2024, 1, 1), dated[4].replace("02 Jan 2024", "soon"))
+    for polls in ([undated], [dated, poll(3, 3)]):
+        spark.createDataFrame(polls, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed_polls.parquet"))
+        lexicon = spark.read.parquet(f"{data_dir()}/lexicon.parquet")
+        store = TableStore(spark, str(tmp_path / "store"))
+        news_stream.news_event_stream(spark, str(tmp_path), lexicon, store, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [r["title"] for r in store.read("news_events").collect()] == ["Oil 3"]
+
+
 def test_loads_merge_into_a_lasting_store(spark, tmp_path):
     spark.conf.set("spark.tickerlake.store", str(tmp_path))
     try:

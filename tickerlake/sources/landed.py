@@ -9,7 +9,6 @@ Parquet push filters and prune columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerlake.schemas import landed_schema
 
@@ -19,9 +18,8 @@ def landed_path(base_dir: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table, casting every column to the registered type."""
-    schema = landed_schema(name)
-    raw = spark.read.parquet(landed_path(base_dir, name))
-    # Casting by name (not position) tolerates column order and NTZ/LTZ
-    # timestamp differences in what was landed; missing columns raise.
-    return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read one landed table.
+
+    Columns are found by name, in any order; one that was not landed is NULL.
+    """
+    return spark.read.schema(landed_schema(name)).parquet(landed_path(base_dir, name))
