@@ -9,10 +9,10 @@ were held out (deleted interpolation).
 Counts stay distributed.  Tasks send every token to where its word pair is
 counted, packed into sorted and compressed integers; there the token's
 probability is worked out, and only sums per document travel on.  The most
-frequent words are numbered in a broadcast table of bounded size.  They serve
-as contexts, and their tokens are spread by word pair, so that no word
-overloads a task.  All rarer words share one context without bigrams of its
-own.
+frequent words are numbered in a broadcast table of bounded size, and their
+tokens are spread by word pair, so that no word overloads a task.  The counts
+of all rarer words are joined to the tasks that meet them, so every word is a
+context with bigrams of its own.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.common import stored
 
-# Words that can be contexts; a few more than 20 bits number them.
-CONTEXT_WORDS = 1 << 20
+# Words in the broadcast table; a few more than 20 bits number them.
+FREQUENT_WORDS = 1 << 20
 _BITS = 21
 _RARE = (1 << _BITS) - 1
 # Tokens that a task packs together.
@@ -96,7 +96,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return stored(parts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_kept").alias("n_kept")), "word-counts")
 
 
-class Contexts:
+class FrequentWords:
     """The frequent words in order of hash, with their counts."""
 
     def __init__(self, counts: DataFrame) -> None:
@@ -105,7 +105,7 @@ class Contexts:
         # The lowest power of two that leaves no more words than allowed.
         sizes = dict(counts.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).count().collect())
         least, n = 64, 0
-        while least and n + sizes.get(least - 1, 0) <= CONTEXT_WORDS:
+        while least and n + sizes.get(least - 1, 0) <= FREQUENT_WORDS:
             least -= 1
             n += sizes.get(least, 0)
         rows = counts.where(F.floor(F.log2("n")) >= least).toArrow()
@@ -139,85 +139,117 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _sent_tokens(texts: DataFrame, contexts, tasks: int) -> DataFrame:
+def _pairs(words: np.ndarray, table: FrequentWords, tasks: int) -> tuple[np.ndarray, ...]:
+    """For every token: the word before it, both their numbers, and the task that counts the pair.
+
+    Pairs with a rare word go by that word, others by both.
+    """
+    # The end of a text stands before the first word of the next one.
+    before, number = np.roll(words, 1), table.number(words)
+    context = np.roll(number, 1)
+    by = np.where(number == _RARE, words, np.where(context == _RARE, before, (number << np.uint64(_BITS)) | context))
+    return before, number, context, _mixed(by) % np.uint64(tasks)
+
+
+def _rare_counts(texts: DataFrame, counts: DataFrame, frequent, tasks: int) -> DataFrame:
+    """The counts of rare words, for every ``task`` that meets them."""
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _, _ in _portions(batches):
+            before, number, context, task = _pairs(words, frequent.value, tasks)
+            for word, rare in ((words, number == _RARE), (before, context == _RARE)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(task[rare].astype(np.int32)), pa.array(word[rare].view(np.int64))], ["task", "word"])
+
+    return texts.mapInArrow(meet, "task int, word long").distinct().join(counts, "word")
+
+
+def _sent_tokens(texts: DataFrame, counts: DataFrame, frequent, tasks: int) -> DataFrame:
     """Every token, sent to the task that counts its word pair.
 
-    ``common`` packs (word number, context number, text) into one integer;
-    rare words have their hash in ``words`` beside it.
+    ``common`` packs (word number, context number, text) into one integer.
+    Pairs with a rare word have both hashes in ``words`` and ``before``, and the
+    text in ``places``.  Rows with a ``word`` hold its counts instead.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = contexts.value
         shift = np.uint64(_BITS)
         for words, sizes, keys in _portions(batches):
-            number = table.number(words)
-            before = np.roll(number, 1)
-            # The end of a text stands for the context of its first word.
-            first = np.cumsum(sizes) - sizes
-            before[first] = table.number(np.array([_END], np.uint64))[0]
-            text = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-            pair = (number << shift) | before
-            rare = number == _RARE
-            task = (_mixed(np.where(rare, words, pair)) % np.uint64(tasks)).astype(np.uint16 if tasks < 65536 else np.int64)
+            before, number, context, task = _pairs(words, frequent.value, tasks)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            pair = (number << shift) | context
+            rare = (number == _RARE) | (context == _RARE)
+            task = task.astype(np.uint16 if tasks < 65536 else np.int64)
             order = np.argsort(task, kind="stable")
             ends = np.searchsorted(task[order], np.arange(tasks + 1))
             rows = []
             for k in np.flatnonzero(np.diff(ends)):
                 own = order[ends[k]:ends[k + 1]]
                 used, place = np.unique(text[own], return_inverse=True)
-                value = (pair[own] << shift) | place.astype(np.uint64)
                 seldom = rare[own]
-                common = np.sort(value[~seldom])
+                common = np.sort((pair[own] << shift | place.astype(np.uint64))[~seldom])
                 by_word = np.argsort(words[own][seldom])
-                rows.append((int(k), keys[used.astype(np.int64)].tobytes(), _packed(common),
-                             _packed(words[own][seldom][by_word]),
-                             zstandard.compress(value[seldom][by_word].tobytes(), 1)))
+                rows.append((int(k), keys[used].tobytes(), _packed(common), _packed(words[own][seldom][by_word]),
+                             zstandard.compress(before[own][seldom][by_word].tobytes(), 1),
+                             zstandard.compress(place[seldom][by_word].astype(np.uint32).tobytes(), 1)))
             task_id, *blobs = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(task_id, pa.int32()), *(pa.array(b, pa.binary()) for b in blobs)],
-                                             ["task", "texts", "common", "words", "rare"])
+                                             ["task", "texts", "common", "words", "before", "places"])
 
-    return (texts.mapInArrow(send, "task int, texts binary, common binary, words binary, rare binary")
+    tokens = texts.mapInArrow(
+        send, "task int, texts binary, common binary, words binary, before binary, places binary")
+    return (tokens.unionByName(_rare_counts(texts, counts, frequent, tasks), allowMissingColumns=True)
             .repartition(tasks, "task"))
 
 
-def _counted(batches: Iterator[pa.RecordBatch], table: Contexts, learned: Callable[[np.ndarray], np.ndarray],
-             n_common: np.ndarray) -> tuple[np.ndarray, ...] | None:
-    """For every token of a task: document key, counts of word, pair and context.
+def _counted(batches: Iterator[pa.RecordBatch], table: FrequentWords, learned: Callable[[np.ndarray], np.ndarray],
+             column: str) -> tuple[np.ndarray, ...] | None:
+    """For every token of a task: document key, text, counts of word, pair and context.
 
-    Counts come from the texts that ``learned`` accepts.
+    Pairs are counted in the texts that ``learned`` accepts; ``column`` (``n``
+    or ``n_kept``) has the counts of single words in the same texts.
     """
-    keys, common, words, rare, n = [], [], [], [], 0
+    empty = np.empty(0, np.uint64)
+    keys, common, words, before, places, n = [], [empty], [empty], [empty], [np.empty(0, np.int64)], 0
+    texts, listed, listed_n = [np.empty(0, np.int64)], [empty], [np.empty(0, np.int64)]
     for batch in batches:
-        for row in batch.select(["texts", "common", "words", "rare"]).to_pylist():
+        counts = batch.filter(batch.column("word").is_valid())
+        listed.append(counts.column("word").to_numpy().view(np.uint64))
+        listed_n.append(counts.column(column).to_numpy())
+        tokens = batch.filter(batch.column("texts").is_valid())
+        for row in tokens.select(["texts", "common", "words", "before", "places"]).to_pylist():
             own = np.frombuffer(row["texts"], np.int64)
             keys.append(own)
-            for packed, into in ((_unpacked(row["common"]), common),
-                                 (np.frombuffer(zstandard.decompress(row["rare"]), np.uint64), rare)):
-                into.append((packed >> np.uint64(_BITS), (packed & np.uint64(_RARE)).astype(np.int64) + n))
+            packed = _unpacked(row["common"])
+            common.append(packed >> np.uint64(_BITS))
+            texts.append((packed & np.uint64(_RARE)).astype(np.int64) + n)
             words.append(_unpacked(row["words"]))
+            before.append(np.frombuffer(zstandard.decompress(row["before"]), np.uint64))
+            places.append(np.frombuffer(zstandard.decompress(row["places"]), np.uint32).astype(np.int64) + n)
             n += len(own)
     if not keys:
         return None
-    keys = np.concatenate(keys)
-    pair, text = (np.concatenate(x) for x in zip(*common))
-    rare_pair, rare_text = (np.concatenate(x) for x in zip(*rare))
-    words = np.concatenate(words)
-    counts = lambda groups, weight: np.bincount(groups, weight)[groups] if len(groups) else np.empty(0)
+    keys, pair, text, words, before, rare_text, listed, listed_n = map(
+        np.concatenate, (keys, common, texts, words, before, places, listed, listed_n))
+    order = np.argsort(listed)
+    listed, listed_n = np.append(listed[order], np.uint64(0)), np.append(listed_n[order], 0)
+    frequent_n = np.append(getattr(table, column), 0)
+
+    def count_of(word: np.ndarray) -> np.ndarray:
+        number = table.number(word)
+        at = np.searchsorted(listed[:-1], word)
+        return np.where(number != _RARE, frequent_n[np.minimum(number, len(frequent_n) - 1).astype(np.int64)],
+                        np.where(listed[at] == word, listed_n[at], 0))
 
     use = learned(keys)
-    n_pair = counts(np.unique(pair, return_inverse=True)[1], use[text])
-    n_word = n_common[(pair >> np.uint64(_BITS)).astype(np.int64)] if len(pair) else np.empty(0)
-    word_of = np.unique(words, return_inverse=True)[1]
-    context = (rare_pair & np.uint64(_RARE)).astype(np.int64)
-    rare_use = use[rare_text]
-    pair_of = np.unique(word_of.astype(np.int64) << _BITS | context, return_inverse=True)[1]
-    before = np.concatenate([(pair & np.uint64(_RARE)).astype(np.int64), context])
-    padded = np.append(n_common, 0)
-    return (keys, np.concatenate([text, rare_text]), np.concatenate([n_word, counts(word_of, rare_use)]),
-            np.concatenate([n_pair, counts(pair_of, rare_use)]), padded[np.minimum(before, len(n_common))])
+    pairs = lambda pair, text: np.bincount(
+        (group := np.unique(pair, return_inverse=True)[1]), use[text])[group] if len(pair) else np.empty(0)
+    return (keys, np.concatenate([text, rare_text]),
+            np.concatenate([frequent_n[(pair >> np.uint64(_BITS)).astype(np.int64)], count_of(words)]),
+            np.concatenate([pairs(pair, text), pairs(_mixed(words) ^ before, rare_text)]),
+            np.concatenate([frequent_n[(pair & np.uint64(_RARE)).astype(np.int64)], count_of(before)]))
 
 
 def _bucket(n_context: np.ndarray) -> np.ndarray:
-    """0 for an unlisted context, else one more than the count's power of two."""
+    """0 for an unseen context, else one more than the count's power of two."""
     return np.frexp(n_context.astype(np.float64))[1]
 
 
@@ -260,15 +292,16 @@ def score_texts(docs: DataFrame, fold: Column, id_col: str = "doc_id", text_col:
     spark = docs.sparkSession
     key = F.xxhash64(id_col, text_col).bitwiseAND(F.lit(-8)).bitwiseOR(F.coalesce(fold, F.lit(UNKNOWN_FOLD)).cast("long"))
     texts = docs.select(key.alias("key"), F.col(text_col).cast("binary").alias("text"))
-    contexts = Contexts(word_counts(texts))
-    total, distinct = contexts.total, contexts.distinct
-    shared = spark.sparkContext.broadcast(contexts)
+    counts = word_counts(texts)
+    frequent = FrequentWords(counts)
+    total, distinct = frequent.total, frequent.distinct
+    shared = spark.sparkContext.broadcast(frequent)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sent = _sent_tokens(texts, shared, tasks).persist(StorageLevel.DISK_ONLY)
+    sent = _sent_tokens(texts, counts, shared, tasks).persist(StorageLevel.DISK_ONLY)
 
     def held_out_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        found = _counted(batches, table, lambda k: _learned(k) & (_fold(k) != WEIGHT_FOLD), table.n_kept)
+        found = _counted(batches, table, lambda k: _learned(k) & (_fold(k) != WEIGHT_FOLD), "n_kept")
         if found is None:
             return
         keys, text, *counts = found
@@ -290,8 +323,7 @@ def score_texts(docs: DataFrame, fold: Column, id_col: str = "doc_id", text_col:
     ).astype(np.float64))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        table = shared.value
-        found = _counted(batches, table, _learned, table.n)
+        found = _counted(batches, shared.value, _learned, "n")
         if found is None:
             return
         keys, text, n_word, n_pair, n_context = found
