@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs come with a guarantee.
 
-Each rule measures one defect of a text.  Labelled documents decide, for each
-stratum (language), how strict a rule may be: a cutoff is used only when an
-exact binomial test on the good documents shows that it rejects no more than
-a set share of them.  All tests together are wrong with a set small
-probability (the level is divided by the number of tests).
+Each rule measures one defect of a text, as a multiple of its usual limit; the
+worst of them is the text's score.  Labelled documents decide, for each stratum
+(language), how strict the cutoff of the score may be: it is used only when an
+exact binomial test on the good documents shows that it rejects no more than a
+set share of them.  Cutoffs are tested from loose to strict until one fails, so
+only the strata share the set small probability that a guarantee is wrong.
 """
 
 from __future__ import annotations
@@ -24,14 +25,21 @@ MAX_REPEATED_PERCENT = 50
 MAX_FALSE_REJECTION = 0.02
 FAILURE_PROBABILITY = 0.05
 
-# Defects by name, each larger for worse texts, with the cutoffs tried.
+# Defects by name, each larger for worse texts, with their usual limits.
 DEFECTS = {
-    "symbols_per_word": ("try_divide(n_symbols, n_words)", [0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.8, 1.2, 2.0]),
-    "repeated_lines": ("try_divide(n_dup_lines, n_lines)", [0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.6, 0.8]),
-    "repeated_words": ("try_divide(n_repeat_words, n_words)", [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4]),
-    "capitals": ("try_divide(n_capitals, word_chars)", [0.05, 0.1, 0.2, 0.3, 0.5, 0.7]),
-    "long_words": ("try_divide(word_chars, n_words)", [8.0, 10.0, 12.0, 15.0, 20.0, 30.0]),
+    "symbols_per_word": ("try_divide(n_symbols, n_words)", 0.1),
+    "repeated_lines": ("try_divide(n_dup_lines, n_lines)", 0.3),
+    "repeated_words": ("try_divide(n_repeat_words, n_words)", 0.2),
+    "capitals": ("try_divide(n_capitals, word_chars)", 0.3),
+    "long_words": ("try_divide(word_chars, n_words)", 10.0),
 }
+# Cutoffs of the score, from loose to strict.
+CUTOFFS = [16.0, 8.0, 4.0, 3.0, 2.0, 1.5, 1.25, 1.0, 0.8, 0.65, 0.5, 0.35, 0.25]
+
+
+def _score() -> Column:
+    """The worst defect as a multiple of its limit (NULL without words)."""
+    return F.greatest(*[F.expr(defect) / limit for defect, limit in DEFECTS.values()])
 
 
 def _repeated_words(words: Column) -> Column:
@@ -106,42 +114,37 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 def certified_cutoffs(measures: DataFrame, labels: DataFrame,
                       max_false_rejection: float = MAX_FALSE_REJECTION,
                       failure_probability: float = FAILURE_PROBABILITY) -> DataFrame:
-    """The strictest cutoff of each rule that the labels allow, by stratum.
+    """The strictest cutoff of the score that the labels allow, by stratum.
 
     ``measures`` has ``id``, ``stratum`` and the counts of :func:`measured`;
     ``labels`` has ``id`` and ``good``.  An id labelled both ways counts as
-    good.  Columns: ``stratum`` and one per defect; NULL where no cutoff is
-    proven, so that the rule rejects nothing there.
+    good.  Columns: ``stratum`` and ``cutoff``; strata where none is proven are
+    missing, so that nothing is rejected there.
     """
     good = labels.where("id IS NOT NULL").groupBy("id").agg(F.max("good").alias("good")).where("good")
-    held = measures.join(good.select("id"), "id").where("n_words > 0")
-    share = max_false_rejection / len(DEFECTS)
-    tried = F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.lit(float(cut)).alias("cutoff"), (F.expr(score) > cut).alias("rejected"))
-        for name, (score, cuts) in DEFECTS.items() for cut in cuts])
-    counts = (held.select("stratum", F.explode(tried).alias("x")).select("stratum", "x.*")
-              .groupBy("stratum", "rule", "cutoff")
-              .agg(F.count("*").cast("double").alias("n"), F.count_if("rejected").cast("double").alias("k")))
-    counts = stored(counts, "rejections")
-    tests = max(counts.count(), 1)
-    proven = counts.where(F.col("k") < F.col("n") * share).where(
-        binomial_tail(F.col("k"), F.col("n"), share) <= failure_probability / tests)
-    return stored(proven.groupBy("stratum").pivot("rule", list(DEFECTS)).agg(F.min("cutoff")), "cutoffs")
+    held = measures.join(good.select("id"), "id").where("n_words > 0").select("stratum", _score().alias("score"))
+    tried = F.explode(F.array(*[F.struct(F.lit(c).alias("cutoff"), (F.col("score") > c).alias("rejected")) for c in CUTOFFS]))
+    counts = stored(held.select("stratum", tried.alias("x")).groupBy("stratum", "x.cutoff")
+                    .agg(F.count("*").cast("double").alias("n"), F.count_if("x.rejected").cast("double").alias("k")),
+                    "rejections")
+    strata = max(counts.select("stratum").distinct().count(), 1)
+    # A stricter cutoff rejects all that a looser one does, so wherever it is
+    # proven, all before it are.
+    proven = counts.where(F.col("k") < F.col("n") * max_false_rejection).where(
+        binomial_tail(F.col("k"), F.col("n"), max_false_rejection) <= failure_probability / strata)
+    return stored(proven.groupBy("stratum").agg(F.min("cutoff").alias("cutoff")), "cutoffs")
 
 
 def verdicts(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """``measures`` with ``base_failed`` and ``kept``."""
-    limits = cutoffs.select(F.col("stratum").alias("limit_stratum"),
-                            F.struct(*DEFECTS).alias("limits"))
+    limits = cutoffs.select(F.col("stratum").alias("limit_stratum"), F.col("cutoff").alias("limit"))
     base = ((F.col("n_words") < MIN_WORDS)
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    rejected = F.lit(False)
-    for name, (score, _) in DEFECTS.items():
-        rejected = rejected | F.coalesce(F.expr(score) > F.col("limits")[name], F.lit(False))
+    rejected = F.coalesce(_score() > F.col("limit"), F.lit(False))
     return (measures.join(limits, F.col("stratum").eqNullSafe(F.col("limit_stratum")), "left")
             .withColumn("base_failed", base)
             .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~rejected))
-            .drop("limit_stratum", "limits"))
+            .drop("limit_stratum", "limit"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
