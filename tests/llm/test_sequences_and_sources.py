@@ -13,6 +13,7 @@ from tickerlake.llm.language_id import ByteNetwork, identify_languages, pooled,
 from tickerlake.llm.mixing import Mixture, leaf_budgets, mixed, n_tokens
 from tickerlake.llm.near_dedup import _links
 from tickerlake.llm.packing import Packer, Piece, pack
+from tickerlake.llm.queries import corpus_mixture
 from tickerlake.llm.url_filter import Rule, judge_urls
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -109,6 +110,12 @@ def test_mixture_fills_budgets_with_whole_documents(spark):
     assert mixed(docs.limit(0), mix).count() == 0
 
 
+def test_training_mixture_has_every_language(spark):
+    rows = [(i, "w " * 10, lang, "s") for i, lang in enumerate(["en"] * 40 + ["it", "pl"] * 10 + [None] * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r["lang"] for r in mixed(docs, corpus_mixture()).collect()} == {"en", "it", "pl", None}
+
+
 def test_network_gradients_and_accuracy(spark):
     rng = np.random.default_rng(0)
     net = ByteNetwork.fresh(["a", "b"], 4, rng)

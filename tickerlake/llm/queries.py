@@ -44,11 +44,17 @@ def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_mixture() -> Mixture:
-    """The training mixture: half English, mostly articles, sources as they come."""
+    """The training mixture: half English, mostly articles, sources as they come.
+
+    Languages without a weight of their own share that of "other".
+    """
+    languages = {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.15, None: 0.05, "other": 0.05}
+    lang = F.col("lang")
+    listed = lang.isNull() | lang.isin([k for k in languages if k is not None])
     return Mixture(
-        levels={"domain": text_form(n_tokens(F.col("text"))), "language": F.col("lang"), "origin": F.col("source")},
-        weights={"domain": {"short": 0.1, "article": 0.75, "long": 0.15},
-                 "language": {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.15, None: 0.05}})
+        levels={"domain": text_form(n_tokens(F.col("text"))), "language": F.when(listed, lang).otherwise("other"),
+                "origin": F.col("source")},
+        weights={"domain": {"short": 0.1, "article": 0.75, "long": 0.15}, "language": languages})
 
 
 def tokenizer_file() -> str:
