@@ -64,7 +64,8 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
             w, s = _tokens(part.column("text").to_pylist())
             words.append(w), sizes.append(s), keys.append(part.column("key").to_numpy())
             n += len(w)
-            if n >= PACKED_TOKENS:
+            # A text's place in its portion has to fit into _BITS.
+            if n >= PACKED_TOKENS or 500 * (len(keys) + 1) > 1 << _BITS:
                 yield np.concatenate(words), np.concatenate(sizes), np.concatenate(keys)
                 words, sizes, keys, n = [], [], [], 0
     if keys:
