@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.common import table
 from tickerlake.llm.exact_dedup import exact_duplicates
+from tickerlake.llm.filter_audit import audit_filters
 from tickerlake.llm.language_id import identify_languages
 from tickerlake.llm.language_model import FOLDS, HELD_OUT, score_texts
 from tickerlake.llm.license_scan import find_licenses
@@ -22,6 +23,7 @@ from tickerlake.llm.packing import pack
 from tickerlake.llm.personal_data import personal_data_report
 from tickerlake.llm.quality_rules import judge_quality
 from tickerlake.llm.url_filter import Rule, judge_urls
+from tickerlake.llm.whitening import whiten
 
 # Hosts and path beginnings with a known verdict.
 URL_RULES = [
@@ -125,3 +127,17 @@ def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts found in documents."""
     return find_licenses(table(spark, folder, "documents"), NOTICES).select(
         F.col("id").alias("doc_id"), "license", "contained", "first_word", "n_windows")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components, at unit variance."""
+    return whiten(table(spark, folder, "embeddings")).select(
+        F.col("id").alias("vec_id"), "component", "n", F.expr("try_cast(deviation AS long)").alias("deviation"),
+        "whitened", "explained", "identity_error")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each language, in every order."""
+    labels = table(spark, folder, "labels").select(
+        F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return audit_filters(table(spark, folder, "documents"), labels)
