@@ -24,7 +24,6 @@ def test_packing_loses_no_token(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     rng = random.Random(0)
     texts = ODD + [" ".join(rng.choice("Maybe the house, falls. down".split()) for _ in range(rng.randrange(2000))) for _ in range(40)]
     rows = [(i, t, 1) for i, t in enumerate(texts)] + [(5, texts[5], 1), (None, "x", 2)]

@@ -14,11 +14,9 @@ padding.
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -26,58 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.token_ids import TokenIds
+
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 # Partly filled sequences that a task keeps open (16 KB of ids each); beyond
 # that they are closed early, by cutting, without losing a token.
 MAX_OPEN = 4096
-# Distinct words whose ids a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_500_000
-
-
-class WordIds(dict):
-    """Token ids of words, as little-endian 32-bit bytes, worked out once each.
-
-    The vocabulary never joins what a space or a line feed parts, so a text's
-    ids are those of its words.  It also ignores case and starts anew between
-    a letter and a full stop or comma.  Plain words go straight to the model,
-    all others through the whole tokenizer.
-    """
-
-    def __init__(self, vocabulary: bytes) -> None:
-        super().__init__()
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self.tokenizer = Tokenizer.from_str(vocabulary.decode("utf-8"))
-        self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        self.byte_chars = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-
-    @classmethod
-    def shared(cls, vocabulary: bytes) -> WordIds:
-        """One for all tasks that this Python worker runs."""
-        if "worker_wide" not in cls.__dict__:
-            cls.worker_wide = cls(vocabulary)
-        return cls.worker_wide
-
-    def __missing__(self, word: str) -> bytes:
-        if word.isascii() and (low := word.lower()) != word:
-            ids = self[low]
-        elif word[-1:] in (".", ",") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isalpha() and word == word.lower() and is_normalized("NFC", word):
-            plain = word if word.isascii() else self.byte_chars(word)[0][0]
-            ids = array("I", [t.id for t in self.model.tokenize(plain)]).tobytes()
-        else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 @dataclass
@@ -185,7 +138,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordIds.shared(vocabulary.value), Packer(size)
+        words, packer = TokenIds.shared(vocabulary.value), Packer(size)
         sequence_id = TaskContext.get().partitionId() << 32
         id_type = None
 

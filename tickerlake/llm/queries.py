@@ -22,8 +22,10 @@ from tickerlake.llm.near_dedup import near_duplicates
 from tickerlake.llm.packing import pack
 from tickerlake.llm.personal_data import personal_data_report
 from tickerlake.llm.quality_rules import judge_quality
+from tickerlake.llm.token_files import read_token_files, write_token_files
 from tickerlake.llm.url_filter import Rule, judge_urls
 from tickerlake.llm.whitening import whiten
+from tickerlake.session import scratch_path
 
 # Hosts and path beginnings with a known verdict.
 URL_RULES = [
@@ -59,9 +61,9 @@ def corpus_mixture() -> Mixture:
         weights={"domain": {"short": 0.1, "article": 0.75, "long": 0.15}, "language": languages})
 
 
-def tokenizer_file() -> str:
-    """The vocabulary that sequences are packed with."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary; unless named, the one that sequences are packed with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,3 +143,11 @@ def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").select(
         F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
     return audit_filters(table(spark, folder, "documents"), labels)
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token files and read back: where each lies among all tokens."""
+    path = scratch_path(spark, "token-files")
+    write_token_files(table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
