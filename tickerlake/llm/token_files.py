@@ -37,7 +37,7 @@ DICTIONARY_BYTES = 32 * 1024
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 1000, 10_000
 # A block is closed at this size; one document is never split.
 BLOCK_BYTES = 1 << 20
-LEVEL = 3
+LEVEL = 1
 
 
 class Coder:

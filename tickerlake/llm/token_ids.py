@@ -17,14 +17,35 @@ from unicodedata import is_normalized
 
 # White space in the sense of the tokenizers; Python's \s also has \x1c to \x1f.
 _BLANK, _INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_BLANKS = re.compile(r"\s\s").search
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 _LOWER_CASE = {"type": "Sequence", "normalizers": [
     {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Letters from here on may be newer than the tokenizer's tables.
 _LATER = "\u0530"
+# Marks that form a token of their own, or several, after a letter.
+_MARKS = "#$%&*.,;:!?()/+="
 # Stretches that a Python worker remembers before it starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 2_500_000
+# The characters that stand for bytes in vocabularies: visible ones for
+# themselves, all others for characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
+class AfterSpace(dict):
+    """The ids of stretches that follow a space, or begin with a line feed instead."""
+
+    def __init__(self, stretches: TokenIds) -> None:
+        super().__init__()
+        self.stretches = stretches
+
+    def __missing__(self, part: str) -> bytes:
+        stretch = part if part[:1] == "\n" else " " + part
+        # Not looked up there again, so it need not be remembered twice.
+        ids = self[part] = self.stretches.get(stretch) or self.stretches.worked_out(stretch)
+        return ids
 
 
 class TokenIds(dict):
@@ -32,18 +53,17 @@ class TokenIds(dict):
 
     def __init__(self, vocabulary: bytes) -> None:
         super().__init__()
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary.decode("utf-8"))
         self.model = self.tokenizer.model
-        self.byte_chars = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         rules = json.loads(vocabulary)
-        self.special = [t["content"].lower() for t in rules["added_tokens"]]
+        self.after_space = AfterSpace(self)
         self.cut = self._safe_cut(rules)
 
     def _safe_cut(self, rules: dict):
         """How to cut a text into stretches, or None if only whole texts are safe."""
-        plain = not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"]
+        plain = not any(re.search(rf"\s|^\w*$|\w[{_MARKS}]", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"]
                         for t in rules["added_tokens"])
         if not plain or rules["post_processor"] or rules["truncation"] or rules["padding"]:
             return None
@@ -73,39 +93,44 @@ class TokenIds(dict):
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _plain(self, letters: str, blank: str = "") -> bytes:
-        """Letters only, which go straight to the model."""
-        text = blank + letters
-        if blank or not text.isascii():
-            text = self.byte_chars(text)[0][0]
+    def _letters(self, text: str) -> bytes:
+        """Letters, perhaps after a space, which go straight to the model."""
+        if not text.isalpha() or not text.isascii():
+            text = text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
         return array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
 
-    def __missing__(self, part: str) -> bytes:
-        low = part.lower()
-        if any(s in low for s in self.special):
-            ids = self._whole(part)
-        elif part[-1:] in (".", ",") and part[-2:-1].isalpha() and low[-2:-1].isalpha():
-            ids = self[part[:-1]] + self[part[-1]]
-        elif self.keeps_blanks:
-            if part[:1] == "\n" and part[1:2].isalpha():
-                ids = self["\n"] + self[part[1:]]
-            elif (letters := part.removeprefix(" ")).isalpha() and max(letters) < _LATER:
-                ids = self._plain(letters, part[:len(part) - len(letters)])
-            else:
-                ids = self._whole(part)
-        elif part.isascii() and low != part:
-            ids = self[low]
-        elif part.isalpha() and part == low and max(part) < _LATER and is_normalized("NFC", part):
-            ids = self._plain(part)
+    def worked_out(self, part: str) -> bytes:
+        """The ids of a stretch that is not remembered yet."""
+        head = part.rstrip(_MARKS)
+        if self.keeps_blanks:
+            letters = part[1:] if part[:1] in (" ", "\n") else part
+            plain = letters.isalpha() and max(letters) < _LATER
+        else:
+            letters = part.lower() if part.isascii() else part
+            plain = part.isalpha() and max(part) < _LATER and part.lower() == letters and is_normalized("NFC", part)
+        if plain and part[:1] == "\n":
+            ids = self["\n"] + self[letters]
+        elif plain:
+            ids = self._letters(part if self.keeps_blanks else letters)
+        elif head != part and head[-1:].isalpha() and head[-1:].lower().isalpha():
+            ids = self[head] + self[part[len(head):]]
         else:
             ids = self._whole(part)
-        self[part] = ids
+        return ids
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = self.worked_out(part)
         return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text, as the tokenizer gives them without added tokens."""
         if self.cut is None:
             return self._whole(text or "")
-        if len(self) > REMEMBERED:
-            self.clear()
-        return b"".join(map(self.__getitem__, self.cut(text or "")))
+        if len(self) + len(self.after_space) > REMEMBERED:
+            self.clear(), self.after_space.clear()
+        text = text or ""
+        if not self.keeps_blanks or _BLANKS(text):
+            return b"".join(map(self.__getitem__, self.cut(text)))
+        # Single blanks only: a plain split is faster and cuts at the same places.
+        first, *others = text.replace("\n", " \n").split(" ")
+        return self[first] + b"".join(map(self.after_space.__getitem__, others))
