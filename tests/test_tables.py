@@ -95,7 +95,7 @@ def test_foundation_rerun_leaves_tables_unchanged(spark, tmp_path):
     assert keyed.select("ticker", "date").distinct().count() == keyed.count()
 
 
-@pytest.mark.parametrize("mode", ["insert_or_replace", "keep_existing", "insert_new"])
+@pytest.mark.parametrize("mode", ["insert_or_replace", "keep_existing"])
 def test_modes_match_dict_merge(spark, tmp_path, mode):
     import random
 
@@ -120,3 +120,40 @@ def test_modes_match_dict_merge(spark, tmp_path, mode):
                 expected[d] = (w if w is not None else old[0], b if b is not None else old[1])
     got = {r.date: (r.wti, r.brent) for r in store.read("raw_oil_prices").collect()}
     assert got == expected
+
+
+def bar(ticker, day, close):
+    return ticker, "JP" if ticker.endswith(".T") else "US", day, None, None, None, close, None
+
+
+def test_one_day_load_leaves_other_parts_alone(spark, store):
+    from tickerlake.schemas import STORED
+
+    bars = lambda *rows: spark.createDataFrame([bar(*r) for r in rows], STORED["raw_prices"][0])
+    store.write("raw_prices", bars(*[(t, D(y, 5, d), float(d)) for t in ("1.T", "A") for y in (2022, 2023, 2024) for d in (1, 2)]))
+    files = lambda: {f.split("part=")[1].split("/")[0]: f for f in sorted(store.read("raw_prices").inputFiles())}
+    before, old = files(), store.read("raw_prices")
+    assert set(before) == {f"{m}-{y}" for m in ("JP", "US") for y in (2022, 2023, 2024)}
+    store.write("raw_prices", bars(("1.T", D(2024, 5, 3), 3.0), ("1.T", D(2025, 1, 6), 4.0), ("A", D(2023, 5, 1), 1.0)))
+    after = files()
+    # The bar of A is known already, so its part stays as well.
+    assert {p for p in after if after[p] != before.get(p)} == {"JP-2024", "JP-2025"}
+    assert store.read("raw_prices").count() == 14 and old.count() == 12
+    snaps = store.committed_snapshots("raw_prices")
+    store.write("raw_prices", store.read("raw_prices"))
+    assert store.committed_snapshots("raw_prices") == snaps
+
+
+def test_earliest_copy_wins_in_any_order_of_loads(spark, store):
+    """The headlines are made up."""
+    def news(title, hour, pos=0, key="x"):
+        return spark.createDataFrame(
+            [(key, None, "wire", title, 0.5, ["oil"], dt.datetime(2024, 1, 1, hour), 7, pos)],
+            "id string, published timestamp, source string, title string, sentiment double, keywords array<string>, "
+            "polled_at timestamp, poll_id bigint, item_pos int")
+
+    titles = []
+    for rows in (news("second", 5, 1), news("third", 6), news("first", 5, 0), news("second", 5, 1), news("other", 9, key="y")):
+        titles.append({r["id"]: r["title"] for r in store.write("news_events", rows, "insert_earlier").collect()})
+    assert titles == [{"x": "second"}] * 2 + [{"x": "first"}] * 2 + [{"x": "first", "y": "other"}]
+    assert "polled_at" not in store.read("news_events").columns

@@ -111,8 +111,8 @@ def test_stream_takes_new_files_and_shares_its_table(spark, tmp_path):
 
     land(poll(1, 1))
     stream()
-    by_hand = news.headline_sentiment(news.news_keywords(news.feed_items(spark.createDataFrame([poll(2, 2)], schema))), lexicon)
-    store.write("news_events", by_hand.select(*news.NEWS_EVENT_COLUMNS), "insert_new")
+    by_hand = news.headline_sentiment(news.news_keywords(news.placed_items(spark.createDataFrame([poll(2, 2)], schema))), lexicon)
+    store.write("news_events", by_hand, "insert_earlier")
     land(poll(3, 3))
     stream()
     assert {r["title"] for r in store.read("news_events").collect()} == {"Oil 1", "Oil 2", "Oil 3"}

@@ -26,6 +26,8 @@ from tickerlake.sources.feeds import feed_rows
 
 DEFAULT_KEYWORDS = ("iran", "hormuz", "sanctions", "oil", "opec", "trump")
 NEWS_EVENT_COLUMNS = ["id", "published", "source", "title", "sentiment", "keywords"]
+# Where a copy of an item stands among all polls; the earliest copy counts.
+COPY_ORDER = ["polled_at", "poll_id", "item_pos"]
 FEED_ITEM_COLUMNS = ["id", "published", "source", "title", "link", "guid", "first_polled_at"]
 
 # Rule constants of the sentiment score: capitals boost, negation factor,
@@ -112,13 +114,18 @@ def earliest_copies(copies: DataFrame) -> DataFrame:
     return first.select("id", parse_pub_date(F.col("c.pub_date")).alias("published"),
                         F.col("c.source").alias("source"), F.col("c.title").alias("title"),
                         F.col("c.link").alias("link"), F.col("c.guid").alias("guid"),
-                        F.col("c.polled_at").alias("first_polled_at"))
+                        F.col("c.polled_at").alias("first_polled_at"), *[F.col(f"c.{c}").alias(c) for c in COPY_ORDER])
 
 
-def feed_items(polls: DataFrame) -> DataFrame:
+def placed_items(polls: DataFrame) -> DataFrame:
+    """Feed items with the place of their copy among all polls."""
     return earliest_copies(item_copies(feed_rows(polls)))
 
 
+def feed_items(polls: DataFrame) -> DataFrame:
+    return placed_items(polls).select(*FEED_ITEM_COLUMNS)
+
+
 def keyword_matches(title: Column, keywords=DEFAULT_KEYWORDS) -> Column:
     """Sorted distinct lower-case keywords that equal a word of the title
     (words are maximal runs of Unicode letters and digits)."""
@@ -128,7 +135,9 @@ def keyword_matches(title: Column, keywords=DEFAULT_KEYWORDS) -> Column:
 
 
 def news_keywords(items: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
-    kw = items.select("id", "published", "source", "title",
+    """Items whose title has a keyword; the place of their copy is kept if they have one."""
+    placed = [c for c in COPY_ORDER if c in items.columns]
+    kw = items.select("id", "published", "source", "title", *placed,
                       F.coalesce(keyword_matches(F.col("title"), keywords),
                                  F.array().cast("array<string>")).alias("keywords"))
     return kw.where(F.size("keywords") > 0)
@@ -169,11 +178,12 @@ def headline_sentiment(news: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``sentiment`` in [-1, 1] to keyword-matched items (one per id)."""
     lex = sized_broadcast(lexicon.select(F.col("token").alias("lk"), "kind", "valence"))
     toks = token_rows(news).join(lex, "lk", "left")
-    per_item = (toks.groupBy("id", "published", "source", "title", "keywords")
+    placed = [c for c in COPY_ORDER if c in news.columns]
+    per_item = (toks.groupBy("id", "published", "source", "title", "keywords", *placed)
                 .agg(F.array_sort(F.collect_list(F.struct("pos", "tok", "lk", "kind", "valence")))
                      .alias("arr")))
     return per_item.select("id", "published", "source", "title",
-                           score_tokens(F.col("arr"), F.col("title")).alias("sentiment"), "keywords")
+                           score_tokens(F.col("arr"), F.col("title")).alias("sentiment"), "keywords", *placed)
 
 
 def daily_sentiment(scored: DataFrame) -> DataFrame:

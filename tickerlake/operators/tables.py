@@ -1,12 +1,16 @@
-"""Keyed stored tables on Parquet: upsert, keep-existing upsert, append, SQL.
+"""Keyed stored tables on Parquet: upsert, keep-existing, earliest copy, append, SQL.
 
-Parquet has no keyed MERGE, so a stored table is a sequence of immutable
-snapshots ``<root>/<table>/snap-<seq>/``; the newest committed snapshot
-(one with a ``_SUCCESS`` marker) is the table.  Every write reads the
-current snapshot and writes a complete new one to a new path, never over its
-own input, so a failed write leaves the previous snapshot in place and a
-retried write with the same write id is a no-op.  One writer per table is
-assumed.
+Parquet has no keyed MERGE, so a stored table is a sequence of snapshots.  A
+snapshot ``<root>/<table>/snap-<seq>/`` is a short list that names, for each
+part of the table, the folder with its rows; the newest one with a ``_SUCCESS``
+marker is the table.  Files are never changed or written over, so a failed
+write leaves the table as it was, and a frame read before a write goes on
+showing the state before it.  One writer per table is assumed.
+
+Tables of daily rows are cut into parts by market and year (``PARTS`` in
+``tickerlake.schemas``).  A write reads the parts its keys fall into and writes
+anew only those in which a row really changes: loading one day leaves the files
+of all other years alone, and loading the same rows again writes nothing.
 
 Write modes:
 
@@ -14,27 +18,26 @@ Write modes:
   key (NULLs included); nothing is deleted.
 * ``keep_existing``: like the above, but an incoming NULL keeps the stored
   value column by column.
-* ``insert_new``: only keys absent from the table are added (used where the
-  stored row is the earliest copy and must win).
+* ``insert_earlier``: an incoming row is stored if its key is new, or if it is
+  an earlier copy than the stored row by the table's ``COPY_ORDER`` columns.
 * ``append``: plain insert, refused as a whole if any incoming key exists,
   repeats, or has a NULL part.
-
-Scale: upserts are a left-anti (or full outer) join on the key columns plus
-a union; both sides shuffle on the key, and the checks are bounded counts.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
 from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlake.schemas import STORED, stored_keys, stored_schema
-from tickerlake.session import materialize
+from tickerlake.schemas import COPY_ORDER, PARTS, STORED, stored_keys, stored_schema
 
-WRITE_MODES = ("insert_or_replace", "keep_existing", "insert_new", "append")
+WRITE_MODES = ("insert_or_replace", "keep_existing", "insert_earlier", "append")
 
 
 class KeyConflictError(ValueError):
@@ -58,44 +61,52 @@ def dedupe_latest(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFr
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def upsert_frames(stored: DataFrame, incoming: DataFrame, keys: list[str],
-                  mode: str = "insert_or_replace") -> DataFrame:
+def _takes_effect(columns: list[str], keys: list[str], order: list[str], mode: str) -> Column:
+    """Whether incoming row ``n`` changes the table, given the stored row ``o`` of its key, if any."""
+    differs = [~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in columns if c not in keys]
+    if mode == "keep_existing":
+        differs = [F.col(f"n.{c}").isNotNull() & d for c, d in zip([c for c in columns if c not in keys], differs)]
+    if mode == "insert_earlier":
+        place = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in order])
+        differs = [place("n") < place("o")]
+    return F.col("o.stored").isNull() | reduce(or_, differs, F.lit(False))
+
+
+def upsert_frames(stored: DataFrame, incoming: DataFrame, keys: list[str], mode: str = "insert_or_replace",
+                  order: list[str] | None = None) -> DataFrame:
     """The merged table as a DataFrame (no I/O)."""
     cols = stored.columns
-    incoming = incoming.select(*cols)
-    if mode == "insert_or_replace":
-        kept = stored.join(incoming.select(*keys), keys, "left_anti")
-        return kept.unionByName(incoming)
-    if mode == "insert_new":
-        added = incoming.join(stored.select(*keys), keys, "left_anti")
-        return stored.unionByName(added)
+    o, n = stored.withColumn("stored", F.lit(True)).alias("o"), incoming.select(*cols, F.lit(True).alias("new")).alias("n")
+    both = o.join(n, reduce(and_, [F.col(f"o.{k}") == F.col(f"n.{k}") for k in keys]), "full")
     if mode == "keep_existing":
-        o, n = stored.alias("o"), incoming.alias("n")
-        cond = reduce(lambda a, b: a & b, [F.col(f"o.{k}") == F.col(f"n.{k}") for k in keys])
-        merged = o.join(n, cond, "full")
         # Keys come from whichever side has the row; other columns take the
         # incoming value unless it is NULL.
-        return merged.select(*[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in cols])
-    if mode == "append":
-        return stored.unionByName(incoming)
-    raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
+        return both.select(*[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in cols])
+    taken = F.col("n.new").isNotNull()
+    if mode == "insert_earlier":
+        taken = taken & _takes_effect(cols, keys, order or [], mode)
+    return both.select(*[F.when(taken, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in cols])
 
 
-def key_problems(stored: DataFrame | None, incoming: DataFrame, keys: list[str],
-                 check_existing: bool) -> list[str]:
-    """Reasons an insert would break the key (empty when it is safe)."""
+def key_problems(incoming: DataFrame, keys: list[str]) -> list[str]:
+    """Reasons why rows cannot be stored under their keys (empty when they can)."""
     problems = []
-    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    if incoming.where(null_key).limit(1).count():
+    if not incoming.where(reduce(or_, [F.col(k).isNull() for k in keys])).isEmpty():
         problems.append("an incoming key has a NULL part")
-    if incoming.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
+    if not incoming.groupBy(*keys).count().where(F.col("count") > 1).isEmpty():
         problems.append("a key repeats within the incoming rows")
-    if check_existing and stored is not None:
-        if incoming.select(*keys).join(stored.select(*keys), keys, "left_semi").limit(1).count():
-            problems.append("an incoming key already exists in the table")
     return problems
 
 
+@dataclass
+class Staged:
+    """Rows written below a table's folder that no snapshot names yet."""
+
+    table: str
+    parts: dict[str, str]
+    rows: DataFrame
+
+
 class TableStore:
     """Stored tables below ``root`` (a shared folder), one folder per table."""
 
@@ -107,6 +118,7 @@ class TableStore:
 
     # --- layout -----------------------------------------------------------
     def schema(self, name: str) -> StructType:
+        """The columns that a table shows."""
         if name in STORED and name in self.tables and self.tables[name] == STORED[name]:
             return stored_schema(name)
         return StructType.fromDDL(self.tables[name][0])
@@ -114,6 +126,10 @@ class TableStore:
     def keys(self, name: str) -> list[str]:
         return list(self.tables[name][1]) if name in self.tables else stored_keys(name)
 
+    def _full_schema(self, name: str) -> StructType:
+        """Those and the columns that tell which copy of a row came first."""
+        return StructType(self.schema(name).fields + StructType.fromDDL(COPY_ORDER.get(name, "")).fields)
+
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -130,78 +146,105 @@ class TableStore:
                 out.append(child.getName())
         return sorted(out)
 
-    def current_path(self, name: str) -> str | None:
+    def parts(self, name: str) -> dict[str, str]:
+        """The folder of each part of the current table, below the table's own."""
         snaps = self.committed_snapshots(name)
-        return f"{self._table_dir(name)}/{snaps[-1]}" if snaps else None
-
-    def read(self, name: str) -> DataFrame:
-        """The current snapshot, or an empty table of the fixed schema."""
-        schema = self.schema(name)
-        path = self.current_path(name)
-        if path is None:
+        if not snaps:
+            return {}
+        return {r["part"]: r["folder"] for r in self.spark.read.schema("part string, folder string").parquet(
+            f"{self._table_dir(name)}/{snaps[-1]}").collect()}
+
+    def _rows(self, name: str, folders: list[str]) -> DataFrame:
+        schema = self._full_schema(name)
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(*[f"{self._table_dir(name)}/{f}" for f in folders])
+
+    def read(self, name: str, with_order: bool = False) -> DataFrame:
+        """The current table, or an empty one of the fixed schema."""
+        rows = self._rows(name, list(self.parts(name).values()))
+        return rows if with_order else rows.select(*self.schema(name).fieldNames())
 
     # --- writes -----------------------------------------------------------
-    def _next_seq(self, name: str) -> int:
-        snaps = self.committed_snapshots(name)
-        return int(snaps[-1].split("-")[1]) + 1 if snaps else 1
-
-    def _write_snapshot(self, name: str, df: DataFrame, seq: int, write_id: str | None = None) -> str:
-        base = f"{self._table_dir(name)}/snap-{seq:012d}" + (f"-w{write_id}" if write_id else "")
-        fs, p = _hadoop_fs(self.spark, base)
-        path, attempt = base, 0
-        # A folder without a commit marker is a failed earlier attempt; it is
-        # left alone and the write goes to a fresh attempt folder.
-        while fs.exists(_hadoop_fs(self.spark, path)[1]):
+    def _fresh_folder(self, name: str, folder: str) -> str:
+        """``folder``, or a numbered one beside what a failed attempt left there."""
+        fs, _ = _hadoop_fs(self.spark, self.root)
+        path, attempt = folder, 0
+        while fs.exists(_hadoop_fs(self.spark, f"{self._table_dir(name)}/{path}")[1]):
             attempt += 1
-            path = f"{base}-a{attempt}"
-        # Rows are clustered by key inside each file, so Parquet min/max
-        # statistics let later reads skip row groups by ticker or date.
-        (df.select(*self.schema(name).fieldNames())
-         .sortWithinPartitions(*self.keys(name))
-         .write.mode("errorifexists").parquet(path))
+            path = f"{folder}-a{attempt}"
         return path
 
-    def write(self, name: str, incoming: DataFrame, mode: str = "insert_or_replace",
-              order_by: list[str] | None = None, write_id: str | None = None,
-              materialized: bool = False) -> DataFrame:
+    def _write_parts(self, name: str, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder and return where each part lies."""
+        folder = f"data-{uuid.uuid4().hex}"
+        path = f"{self._table_dir(name)}/{folder}"
+        # Rebalancing gives small parts one file and splits large ones.  Rows are
+        # sorted by key inside each file, so statistics let reads skip row groups.
+        (rows.withColumn("part", F.expr(PARTS.get(name, "'all'"))).hint("rebalance", F.col("part"))
+         .sortWithinPartitions("part", *self.keys(name)).write.partitionBy("part").parquet(path))
+        fs, p = _hadoop_fs(self.spark, path)
+        found = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+        return {f.removeprefix("part="): f"{folder}/{f}" for f in sorted(found)}
+
+    def stage(self, name: str, incoming: DataFrame, order_by: list[str] | None = None) -> Staged:
+        """Write incoming rows once, where :meth:`write` can take them over.
+
+        ``order_by`` resolves duplicate incoming keys (the greatest wins).
+        """
+        cols = self._full_schema(name).fieldNames()
+        rows = incoming.select(*cols, *[c for c in (order_by or []) if c not in cols])
+        if order_by:
+            rows = dedupe_latest(rows, self.keys(name), order_by).select(*cols)
+        parts = self._write_parts(name, rows)
+        return Staged(name, parts, self._rows(name, list(parts.values())).select(*self.schema(name).fieldNames()))
+
+    def _changed_parts(self, name: str, stored: DataFrame, incoming: DataFrame, mode: str) -> list[str]:
+        keys, order = self.keys(name), StructType.fromDDL(COPY_ORDER.get(name, "")).fieldNames()
+        o, n = stored.withColumn("stored", F.lit(True)).alias("o"), incoming.alias("n")
+        changing = (n.join(o, reduce(and_, [F.col(f"o.{k}") == F.col(f"n.{k}") for k in keys]), "left")
+                    .where(_takes_effect(self.schema(name).fieldNames(), keys, order, mode)).select("n.*"))
+        return [r[0] for r in changing.select(F.expr(PARTS.get(name, "'all'"))).distinct().collect()]
+
+    def write(self, name: str, incoming: DataFrame | Staged, mode: str = "insert_or_replace",
+              order_by: list[str] | None = None, write_id: str | None = None) -> DataFrame:
         """Apply ``incoming`` to table ``name`` and return the new table.
 
         ``order_by`` resolves duplicate incoming keys (the greatest wins);
         without it duplicates are an error.  ``write_id`` (letters, digits,
         dots; for example a stream's name and batch number) is kept with the
-        snapshot, which makes a retried write of the same id harmless.  The incoming rows are written
-        once to the checkpoint folder before the key checks, so the checks
-        and the merge never recompute them; pass ``materialized=True`` when
-        the caller already did that.
+        snapshot, which makes a retried write of the same id harmless.  Incoming
+        rows are written once; parts that the table lacks take them over as they
+        are.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
-        keys = self.keys(name)
-        cols = self.schema(name).fieldNames()
-        if write_id is not None and any(
-                s.split("-")[2:3] == [f"w{write_id}"] for s in self.committed_snapshots(name)):
+        snaps = self.committed_snapshots(name)
+        if write_id is not None and any(s.split("-")[2:3] == [f"w{write_id}"] for s in snaps):
             return self.read(name)
-        stored = self.read(name)
-        extra = [c for c in (order_by or []) if c not in cols]
-        incoming = incoming.select(*cols, *extra)
-        if not materialized:
-            incoming = materialize(incoming)
-        if incoming.limit(1).count() == 0:
-            return stored
-        if order_by and mode != "append":
-            incoming = dedupe_latest(incoming, keys, order_by)
-        incoming = incoming.select(*cols)
-        check_existing = mode == "append"
-        if mode == "append" or not order_by:
-            problems = key_problems(stored, incoming, keys, check_existing)
-            if problems:
-                raise KeyConflictError(f"refused write to {name}: " + "; ".join(problems))
-        # An empty table needs no merge: the checked incoming rows are the table.
-        empty_table = not self.committed_snapshots(name)
-        merged = incoming if empty_table else upsert_frames(stored, incoming, keys, mode)
-        self._write_snapshot(name, merged, self._next_seq(name), write_id)
+        new = incoming if isinstance(incoming, Staged) else self.stage(name, incoming, None if mode == "append" else order_by)
+        if not new.parts:
+            return self.read(name)
+        keys, parts = self.keys(name), self.parts(name)
+        problems = key_problems(new.rows, keys) if mode == "append" or not order_by else []
+        shared = [p for p in new.parts if p in parts]
+        rows_of = lambda chosen, names: self._rows(name, [chosen[p] for p in names])
+        if mode == "append" and shared and not problems and not rows_of(new.parts, shared).join(
+                rows_of(parts, shared), keys, "left_semi").isEmpty():
+            problems.append("an incoming key already exists in the table")
+        if problems:
+            raise KeyConflictError(f"refused write to {name}: " + "; ".join(problems))
+        changed = self._changed_parts(name, rows_of(parts, shared), rows_of(new.parts, shared), mode) if shared else []
+        merged = {}
+        if changed:
+            order = StructType.fromDDL(COPY_ORDER.get(name, "")).fieldNames()
+            merged = self._write_parts(name, upsert_frames(rows_of(parts, changed), rows_of(new.parts, changed), keys, mode, order))
+        added = {p: f for p, f in new.parts.items() if p not in parts}
+        if added or merged:
+            seq = int(snaps[-1].split("-")[1]) + 1 if snaps else 1
+            snapshot = self._fresh_folder(name, f"snap-{seq:012d}" + (f"-w{write_id}" if write_id else ""))
+            self.spark.createDataFrame(sorted((parts | added | merged).items()), "part string, folder string").coalesce(
+                1).write.parquet(f"{self._table_dir(name)}/{snapshot}")
         return self.read(name)
 
     # --- SQL --------------------------------------------------------------

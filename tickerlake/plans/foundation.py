@@ -2,8 +2,8 @@
 
 Order matters only once: the universe is loaded before prices, because the
 price load keeps universe tickers only.  Each load reads its landed inputs
-with explicit schemas, produces its rows, materialises them once (so the row
-count and the upsert do not recompute the parse), and upserts them by key.
+with explicit schemas, writes its rows once below the table (so the row count
+and the upsert do not repeat the parse), and upserts them by key.
 A failing source is logged and reported with zero rows; the other loads
 still run.  Rerunning on the same inputs leaves every table's content
 unchanged, and a stopped run can simply be run again.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.joins import sized_broadcast
-from tickerlake.operators import macro, prices, universe
+from tickerlake.operators import macro, news, prices, universe
 from tickerlake.operators.tables import TableStore
 from tickerlake.session import materialize
 from tickerlake.sources.index_csv import read_index_histories_csv
@@ -74,54 +74,60 @@ def restrict_to_universe(df: DataFrame, u: DataFrame) -> DataFrame:
     return df.join(universe_for_join(u.select("ticker")), "ticker", "left_semi")
 
 
+def _loaded(store: TableStore, name: str, rows: DataFrame, mode: str = "insert_or_replace") -> DataFrame:
+    """Write rows to a table and return those rows."""
+    staged = store.stage(name, rows)
+    store.write(name, staged, mode)
+    return staged.rows
+
+
 def stock_universe_load(landed: Landed, store: TableStore) -> DataFrame:
     rows = landed.universe()
     counts = universe.universe_counts(rows).first()
     log.info("universe: total=%s jp=%s us=%s", counts["total"], counts["jp"], counts["us"])
-    store.write("universe", rows, "insert_or_replace", materialized=True)
+    store.write("universe", rows)
     return rows
 
 
 def stock_prices_load(landed: Landed, store: TableStore, universe_rows: DataFrame | None = None) -> DataFrame:
     u = universe_rows if universe_rows is not None else store.read("universe")
-    rows = materialize(restrict_to_universe(landed.clean_prices(), u))
-    summary = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("ticker").alias("tickers")).first()
+    staged = store.stage("raw_prices", restrict_to_universe(landed.clean_prices(), u))
+    summary = staged.rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("ticker").alias("tickers")).first()
     log.info("stock prices: rows=%s tickers=%s", summary["rows"], summary["tickers"])
-    store.write("raw_prices", rows, "insert_or_replace", materialized=True)
-    return rows
+    store.write("raw_prices", staged)
+    return staged.rows
 
 
 def oil_prices_load(landed: Landed, store: TableStore) -> DataFrame:
-    rows = materialize(landed.oil())
-    store.write("raw_oil_prices", rows, "keep_existing", materialized=True)
-    return rows
+    return _loaded(store, "raw_oil_prices", landed.oil(), "keep_existing")
 
 
 def nikkei_index_load(landed: Landed, store: TableStore) -> DataFrame:
-    rows = materialize(macro.headline_index(landed("index_bars")))
-    store.write("sector_indices", rows, "insert_or_replace", materialized=True)
-    return rows
+    return _loaded(store, "sector_indices", macro.headline_index(landed("index_bars")))
 
 
 def tse_sector_indices_load(landed: Landed, store: TableStore) -> DataFrame:
-    rows = materialize(macro.sector_weights(landed("weight_sheet")))
-    store.write("sector_indices", rows, "insert_or_replace", materialized=True)
-    return rows
+    return _loaded(store, "sector_indices", macro.sector_weights(landed("weight_sheet")))
 
 
 def sector_history_load(landed: Landed, store: TableStore) -> DataFrame:
-    rows = materialize(macro.catalog_index_history(landed("index_bars"), landed("index_catalog")))
-    store.write("sector_indices", rows, "insert_or_replace", materialized=True)
-    return rows
+    return _loaded(store, "sector_indices", macro.catalog_index_history(landed("index_bars"), landed("index_catalog")))
+
+
+def news_events_load(landed: Landed, store: TableStore) -> DataFrame:
+    """Merge scored news into ``news_events``, where each id keeps its earliest copy.
+
+    Polls may land in any order: a copy older than the stored one replaces it.
+    """
+    items = news.news_keywords(news.placed_items(landed("feed_polls")))
+    return store.write("news_events", news.headline_sentiment(items, landed("lexicon")), "insert_earlier")
 
 
 def index_csv_load(landed: Landed, store: TableStore, paths: dict[str, str]) -> DataFrame:
     """Upsert downloaded CSV histories, one file per series, tagged from the catalog."""
     tags = {r.series: (r.market, r.sector, r.source) for r in landed("index_catalog").collect()}
     tags[macro.HEADLINE_SERIES] = ("JP", "Nikkei225", "Stooq")
-    rows = materialize(read_index_histories_csv(landed.spark, paths, tags))
-    store.write("sector_indices", rows, "insert_or_replace", materialized=True)
-    return rows
+    return _loaded(store, "sector_indices", read_index_histories_csv(landed.spark, paths, tags))
 
 
 def foundation_refresh(landed: Landed, store: TableStore) -> DataFrame:

@@ -454,5 +454,4 @@ def feed_quality_report(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def news_events_load(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Store keyword-matched, scored news by id; the earliest copy wins."""
-    scored = _scored_news(_landed(spark, landed_dir))
-    return _store(spark, "news").write("news_events", scored.select(*news.NEWS_EVENT_COLUMNS), "insert_new")
+    return foundation.news_events_load(_landed(spark, landed_dir), _store(spark, "news"))

@@ -47,6 +47,15 @@ STORED = {
                     "sentiment double, keywords array<string>", ["id"]),
 }
 
+# How tables of daily rows are cut into parts, from their keys alone: a market
+# and a year, like JP-2024.
+PARTS = dict.fromkeys(["raw_prices", "indicators", "scores"],
+                      "concat_ws('-', if(endswith(ticker, '.T'), 'JP', 'US'), year(date))")
+
+# Further columns of stored tables, not shown to readers: of several copies of a
+# row the one with the smallest values came first.
+COPY_ORDER = {"news_events": "polled_at timestamp, poll_id bigint, item_pos int"}
+
 
 def landed_schema(name: str) -> StructType:
     return StructType.fromDDL(LANDED[name])
