@@ -83,48 +83,60 @@ RSI_LENGTH = 14
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 
 
-def _ema(x: np.ndarray, n: int) -> np.ndarray:
-    """EMA with alpha = 2 / (n + 1) seeded with the first value."""
-    return pd.Series(x).ewm(span=n, adjust=False).mean().to_numpy()
-
-
-def rsi_values(close: np.ndarray, n: int = RSI_LENGTH) -> np.ndarray:
-    """Wilder's RSI: seed with the mean of the first n changes, then
-    G = ((n - 1) G + gain) / n; 100 G / (G + L), or 50 when both are zero."""
-    out = np.full(len(close), np.nan)
-    if len(close) <= n:
-        return out
-    d = np.diff(close)
-    gain, loss = np.maximum(d, 0.0), np.maximum(-d, 0.0)
-    seeds_g = np.concatenate([[gain[:n].mean()], gain[n:]])
-    seeds_l = np.concatenate([[loss[:n].mean()], loss[n:]])
-    g = pd.Series(seeds_g).ewm(alpha=1.0 / n, adjust=False).mean().to_numpy()
-    ls = pd.Series(seeds_l).ewm(alpha=1.0 / n, adjust=False).mean().to_numpy()
-    den = g + ls
-    with np.errstate(divide="ignore", invalid="ignore"):
-        r = np.where(den == 0.0, 50.0, 100.0 * g / den)
-    out[n:] = np.clip(r, 0.0, 100.0)
-    return out
+# The running averages behind RSI (gain, loss) and MACD (fast, slow, signal).
+AVERAGES = ["gain", "loss", "fast", "slow", "signal"]
+
+
+def _smoothed(x: np.ndarray, alpha: float, last: float | None = None) -> np.ndarray:
+    """Exponential average, seeded with the first value or going on from ``last``."""
+    if last is None:
+        return pd.Series(x).ewm(alpha=alpha, adjust=False).mean().to_numpy()
+    return pd.Series(np.concatenate([[last], x])).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
 
 
-def macd_values(close: np.ndarray, fast: int = MACD_FAST, slow: int = MACD_SLOW,
-                signal: int = MACD_SIGNAL) -> tuple[np.ndarray, np.ndarray]:
-    """MACD line and signal, shown from bars ``slow`` and ``slow + signal - 1``.
+def running_averages(close: np.ndarray, base: float, before: float | None = None,
+                     last: dict[str, float] | None = None) -> dict[str, np.ndarray]:
+    """The averages at every bar, NaN where RSI has none yet.
 
-    The averages run on close minus the first close: the offset cancels in
-    the difference of two averages, keeps magnitudes small, and makes a
-    constant close give exactly zero.
+    ``base`` is the ticker's first close.  To go on after stored bars, pass the
+    close ``before`` and the ``last`` averages; the results are those of one run
+    over all bars, to the last bit.
+
+    Wilder's averages are seeded with the mean of the first n changes, then
+    G = ((n - 1) G + gain) / n.  MACD runs on close minus the first close: the
+    offset cancels in the difference of two averages, keeps magnitudes small,
+    and makes a constant close give exactly zero.
+    """
+    n, last = RSI_LENGTH, last or {}
+    change = np.diff(close) if before is None else np.diff(np.concatenate([[before], close]))
+    found = {}
+    for name, x in (("gain", np.maximum(change, 0.0)), ("loss", np.maximum(-change, 0.0))):
+        if before is not None:
+            found[name] = _smoothed(x, 1.0 / n, last[name])
+        elif len(x) < n:
+            found[name] = np.full(len(close), np.nan)
+        else:
+            seeded = np.concatenate([[x[:n].mean()], x[n:]])
+            found[name] = np.concatenate([np.full(n, np.nan), _smoothed(seeded, 1.0 / n)])
+    for name, span in (("fast", MACD_FAST), ("slow", MACD_SLOW)):
+        found[name] = _smoothed(close - base, 2.0 / (span + 1), last.get(name))
+    found["signal"] = _smoothed(found["fast"] - found["slow"], 2.0 / (MACD_SIGNAL + 1), last.get("signal"))
+    return found
+
+
+def recursive_values(averages: dict[str, np.ndarray], known_bars: int = 0) -> list[np.ndarray]:
+    """RSI, MACD and its signal from their averages.
+
+    RSI is 100 G / (G + L), or 50 when both are zero.  MACD is shown from bar
+    ``MACD_SLOW`` and its signal ``MACD_SIGNAL`` - 1 bars later, counting those
+    ``known_bars`` that came before.
     """
-    n = len(close)
-    line_out, sig_out = np.full(n, np.nan), np.full(n, np.nan)
-    if n == 0:
-        return line_out, sig_out
-    x = close - close[0]
-    line = _ema(x, fast) - _ema(x, slow)
-    sig = _ema(line, signal)
-    line_out[slow - 1:] = line[slow - 1:]
-    sig_out[slow + signal - 2:] = sig[slow + signal - 2:]
-    return line_out, sig_out
+    gain, loss = averages["gain"], averages["loss"]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        rsi = np.clip(np.where(gain + loss == 0.0, 50.0, 100.0 * gain / (gain + loss)), 0.0, 100.0)
+    bar = np.arange(len(gain)) + known_bars + 1
+    return [rsi, np.where(bar >= MACD_SLOW, averages["fast"] - averages["slow"], np.nan),
+            np.where(bar >= MACD_SLOW + MACD_SIGNAL - 1, averages["signal"], np.nan)]
 
 
 RECURSIVE_FIELDS = [StructField("rsi14", DoubleType()), StructField("macd", DoubleType()),
@@ -134,7 +146,7 @@ RECURSIVE_FIELDS = [StructField("rsi14", DoubleType()), StructField("macd", Doub
 def _recursive_group(bars: pa.Table) -> pa.Table:
     bars = bars.sort_by("date")
     close = bars["close"].to_numpy()
-    for name, values in zip([f.name for f in RECURSIVE_FIELDS], [rsi_values(close), *macd_values(close)]):
+    for name, values in zip([f.name for f in RECURSIVE_FIELDS], recursive_values(running_averages(close, close[0]))):
         bars = bars.append_column(name, pa.array(values, from_pandas=True))
     return bars
 
@@ -255,38 +267,6 @@ def turnover_quantiles(prices: DataFrame, n: int = 20, accuracy: int = 10000) ->
                     F.col("q")[2].alias("p90"))
 
 
-def changed_tickers(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Tickers whose clean bars differ in any row (added, removed or revised).
-
-    A full outer join on (ticker, date) with null-safe comparison of every
-    bar column; one shuffle on the key.
-    """
-    cols = [c for c in before.columns if c not in ("ticker", "date")]
-    b, a = before.alias("b"), after.alias("a")
-    joined = b.join(a, (F.col("b.ticker") == F.col("a.ticker")) & (F.col("b.date") == F.col("a.date")), "full")
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))
-    present = F.col("b.ticker").isNotNull() & F.col("a.ticker").isNotNull()
-    return (joined.where(~(present & same))
-            .select(F.coalesce(F.col("a.ticker"), F.col("b.ticker")).alias("ticker"))
-            .distinct())
-
-
-def refresh_indicators(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Bring a stored indicators table up to date.
-
-    ``before`` are the clean bars the stored table was built from, ``after``
-    the clean bars now.  Changed tickers get their whole history recomputed
-    (recursive indicators depend on the full history); other tickers keep
-    their stored rows.  The result equals a full rebuild over ``after``.
-    """
-    changed = changed_tickers(before, after)
-    kept = stored.join(changed, "ticker", "left_anti")
-    redone = indicators(after.join(changed, "ticker", "left_semi"))
-    return kept.unionByName(redone.select(*INDICATOR_COLUMNS))
-
-
 # --- the same results stated in SQL (DuckDB, landed tables as views) ---------
 
 def _sql_window(n: int) -> str:

@@ -89,6 +89,16 @@ def voted_bars(prices: DataFrame) -> DataFrame:
     return bars.select("*", rsi_vote().alias("rsi_vote"))
 
 
+def voted_from_indicators(bars: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The same votes from stored indicators, which are not computed again.
+
+    Both frames hold the same tickers' whole histories.
+    """
+    return bars.select("ticker", "date", "close").join(indicators, ["ticker", "date"]).select(
+        "*", momentum_vote().alias("momentum"), cross_vote().alias("cross"), volume_vote().alias("volume_vote"),
+        band_vote().alias("band"), rsi_vote().alias("rsi_vote"))
+
+
 def signal_votes(prices: DataFrame) -> DataFrame:
     v = voted_bars(prices)
     return v.select("ticker", "date", "momentum", "cross",

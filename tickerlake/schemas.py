@@ -39,6 +39,8 @@ STORED = {
     "indicators": ("ticker string, date date, ma5 double, ma20 double, ma50 double, "
                    "ma200 double, rsi14 double, macd double, macd_signal double, "
                    "bb_upper double, bb_lower double, volume_ratio double", ["ticker", "date"]),
+    "indicator_states": ("ticker string, date date, bars bigint, history bigint, window_start date, first_close double, "
+                         "gain double, loss double, fast double, slow double, signal double", ["ticker"]),
     "sector_sensitivity": ("market string, sector string, event string, correlation double, "
                            "beta double", ["market", "sector", "event"]),
     "scores": ("ticker string, date date, technical_score double, sentiment_score double, "
