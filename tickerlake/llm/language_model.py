@@ -10,9 +10,10 @@ Counts stay distributed.  Tasks send every token to where its word pair is
 counted, packed into sorted and compressed integers; there the token's
 probability is worked out, and only sums per document travel on.  The most
 frequent words are numbered in a broadcast table of bounded size, and their
-tokens are spread by word pair, so that no word overloads a task.  The counts
-of all rarer words are joined to the tasks that meet them, so every word is a
-context with bigrams of its own.
+tokens are spread by word pair, so that no word overloads a task.  Pairs with a
+large share of all tokens are spread too; their counts are summed up apart and
+given to every task.  The counts of all rarer words are joined to the tasks that
+meet them, so every word is a context with bigrams of its own.
 """
 
 from __future__ import annotations
@@ -25,18 +26,20 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.common import stored
+from tickerlake.session import ensure_checkpoint_dir
 
 # Words in the broadcast table; a few more than 20 bits number them.
 FREQUENT_WORDS = 1 << 20
 _BITS = 21
 _RARE = (1 << _BITS) - 1
-# Tokens that a task packs together.
-PACKED_TOKENS = 4_000_000
+# Tokens that a task packs together (about 100 MB of working arrays).
+PACKED_TOKENS = 1_000_000
+# Occurrences of a word pair in such a portion below which it is never spread.
+SPREAD_FROM = 16
 # The part of a text, besides the held-out one, that weights are learned on.
 FOLDS, HELD_OUT, WEIGHT_FOLD, UNKNOWN_FOLD = 7, 2, 3, 7
 EM_ROUNDS = 60
@@ -80,8 +83,25 @@ def _learned(keys: np.ndarray) -> np.ndarray:
     return (_fold(keys) != HELD_OUT) & (_fold(keys) != UNKNOWN_FOLD)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (its hash), ``n`` in all training texts, ``n_kept`` without the weight fold."""
+def _pair_hash(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return _mixed(words) ^ before
+
+
+def _frequent_pairs(words: np.ndarray, tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs with more tokens of a portion than half a task should get, and how many."""
+    pair = _pair_hash(words, np.roll(words, 1))
+    least = max(SPREAD_FROM, len(words) // (2 * tasks))
+    # Few pairs pass a rough count by a part of the hash, so few are sorted.
+    rough = (pair & np.uint64(0xFFFFF)).astype(np.int64)
+    found, n = np.unique(pair[np.bincount(rough)[rough] >= least], return_counts=True)
+    return found[n >= least], n[n >= least]
+
+
+def word_counts(texts: DataFrame, tasks: int) -> DataFrame:
+    """``word`` (its hash), ``n`` in all training texts, ``n_kept`` without the weight fold.
+
+    Rows with ``is_pair`` are word pairs that may be too frequent for one of ``tasks``.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, sizes, keys in _portions(batches):
             owner = np.repeat(keys, sizes)
@@ -89,20 +109,24 @@ def word_counts(texts: DataFrame) -> DataFrame:
             distinct, which = np.unique(words[learned], return_inverse=True)
             n = np.bincount(which, minlength=len(distinct))
             kept = np.bincount(which, _fold(owner[learned]) != WEIGHT_FOLD, len(distinct))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(distinct.view(np.int64)), pa.array(n.astype(np.int64)), pa.array(kept.astype(np.int64))],
-                ["word", "n", "n_kept"])
+            pairs, n_pairs = _frequent_pairs(words, tasks)
+            for is_pair, word, *counts in ((False, distinct, n, kept), (True, pairs, n_pairs, n_pairs)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(word), is_pair)), pa.array(word.view(np.int64)),
+                     *(pa.array(c.astype(np.int64)) for c in counts)], ["is_pair", "word", "n", "n_kept"])
 
-    parts = texts.mapInArrow(count, "word long, n long, n_kept long")
-    return stored(parts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_kept").alias("n_kept")), "word-counts")
+    parts = texts.mapInArrow(count, "is_pair boolean, word long, n long, n_kept long")
+    return stored(parts.groupBy("is_pair", "word").agg(F.sum("n").alias("n"), F.sum("n_kept").alias("n_kept")), "word-counts")
 
 
 class FrequentWords:
-    """The frequent words in order of hash, with their counts."""
+    """The frequent words in order of hash, with their counts, and the pairs to spread."""
+
+    def __init__(self, word: np.ndarray, n: np.ndarray, n_kept: np.ndarray, spread: np.ndarray) -> None:
+        self.word, self.n, self.n_kept, self.spread = word, n, n_kept, spread
 
-    def __init__(self, counts: DataFrame) -> None:
-        totals = counts.agg(F.sum("n"), F.count("*"), F.sum("n_kept"), F.count_if(F.col("n_kept") > 0)).first()
-        self.total, self.distinct, self.kept_total, self.kept_distinct = (x or 0 for x in totals)
+    @classmethod
+    def of(cls, counts: DataFrame, pairs: DataFrame, tasks: int) -> FrequentWords:
         # The lowest power of two that leaves no more words than allowed.
         sizes = dict(counts.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).count().collect())
         least, n = 64, 0
@@ -112,9 +136,21 @@ class FrequentWords:
         rows = counts.where(F.floor(F.log2("n")) >= least).toArrow()
         word = rows.column("word").to_numpy().view(np.uint64)
         order = np.argsort(word)
-        self.word = word[order]
-        self.n = rows.column("n").to_numpy()[order]
-        self.n_kept = rows.column("n_kept").to_numpy()[order]
+        # No more than so many pairs can each have a quarter of a task's tokens.
+        spread = pairs.orderBy(F.desc("n"), "word").limit(4 * tasks).select("word").toArrow().column("word").to_numpy()
+        return cls(word[order], rows.column("n").to_numpy()[order], rows.column("n_kept").to_numpy()[order],
+                   np.sort(spread.view(np.uint64)))
+
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        """What tasks need to build this again; plain arrays travel without the library."""
+        return self.word, self.n, self.n_kept, self.spread
+
+    def place_of_pair(self, pairs: np.ndarray) -> np.ndarray:
+        """Each pair's place among those to spread, or -1."""
+        if not len(self.spread):
+            return np.full(len(pairs), -1)
+        at = np.minimum(np.searchsorted(self.spread, pairs), len(self.spread) - 1)
+        return np.where(self.spread[at] == pairs, at, -1)
 
     def number(self, words: np.ndarray) -> np.ndarray:
         """Each word's place in the table, or _RARE."""
@@ -141,22 +177,26 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def _pairs(words: np.ndarray, table: FrequentWords, tasks: int) -> tuple[np.ndarray, ...]:
-    """For every token: the word before it, both their numbers, and the task that counts the pair.
+    """For every token: the word before it, both their numbers, the task that counts the pair,
+    and the pair's place among those to spread.
 
-    Pairs with a rare word go by that word, others by both.
+    Pairs with a rare word go by that word, others by both, and spread ones anywhere.
     """
     # The end of a text stands before the first word of the next one.
     before, number = np.roll(words, 1), table.number(words)
     context = np.roll(number, 1)
     by = np.where(number == _RARE, words, np.where(context == _RARE, before, (number << np.uint64(_BITS)) | context))
-    return before, number, context, _mixed(by) % np.uint64(tasks)
+    common = (number != _RARE) & (context != _RARE)
+    spread = np.where(common, table.place_of_pair(_pair_hash(words, before)), -1)
+    by = np.where(spread >= 0, np.arange(len(words), dtype=np.uint64) >> np.uint64(8), by)
+    return before, number, context, _mixed(by) % np.uint64(tasks), spread
 
 
 def _rare_counts(texts: DataFrame, counts: DataFrame, frequent, tasks: int) -> DataFrame:
     """The counts of rare words, for every ``task`` that meets them."""
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _, _ in _portions(batches):
-            before, number, context, task = _pairs(words, frequent.value, tasks)
+            before, number, context, task, _ = _pairs(words, FrequentWords(*frequent.value), tasks)
             for word, rare in ((words, number == _RARE), (before, context == _RARE)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(task[rare].astype(np.int32)), pa.array(word[rare].view(np.int64))], ["task", "word"])
@@ -169,12 +209,13 @@ def _sent_tokens(texts: DataFrame, counts: DataFrame, frequent, tasks: int) -> D
 
     ``common`` packs (word number, context number, text) into one integer.
     Pairs with a rare word have both hashes in ``words`` and ``before``, and the
-    text in ``places``.  Rows with a ``word`` hold its counts instead.
+    text in ``places``.  Rows with a ``word`` hold its counts instead, and rows
+    with a ``pair`` those of a spread pair in one portion.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shift = np.uint64(_BITS)
         for words, sizes, keys in _portions(batches):
-            before, number, context, task = _pairs(words, frequent.value, tasks)
+            before, number, context, task, spread = _pairs(words, FrequentWords(*frequent.value), tasks)
             text = np.repeat(np.arange(len(sizes)), sizes)
             pair = (number << shift) | context
             rare = (number == _RARE) | (context == _RARE)
@@ -192,21 +233,31 @@ def _sent_tokens(texts: DataFrame, counts: DataFrame, frequent, tasks: int) -> D
                              zstandard.compress(before[own][seldom][by_word].tobytes(), 1),
                              zstandard.compress(place[seldom][by_word].astype(np.uint32).tobytes(), 1)))
             task_id, *blobs = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array(task_id, pa.int32()), *(pa.array(b, pa.binary()) for b in blobs)],
-                                             ["task", "texts", "common", "words", "before", "places"])
+            empty = pa.nulls(len(rows), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(task_id, pa.int32()), *(pa.array(b, pa.binary()) for b in blobs), empty, empty, empty], names)
+            owner = np.repeat(keys, sizes)
+            counted = (spread >= 0) & _learned(owner)
+            pairs, which = np.unique(spread[counted], return_inverse=True)
+            kept = np.bincount(which, _fold(owner[counted]) != WEIGHT_FOLD, len(pairs))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((pairs % tasks).astype(np.int32)), *[pa.nulls(len(pairs), pa.binary())] * 5, pa.array(pairs.astype(np.int64)),
+                 pa.array(np.bincount(which, minlength=len(pairs)).astype(np.int64)), pa.array(kept.astype(np.int64))], names)
 
-    tokens = texts.mapInArrow(
-        send, "task int, texts binary, common binary, words binary, before binary, places binary")
+    names = ["task", "texts", "common", "words", "before", "places", "pair", "n", "n_kept"]
+    tokens = texts.mapInArrow(send, "task int, texts binary, common binary, words binary, before binary, places binary, "
+                                    "pair long, n long, n_kept long")
     return (tokens.unionByName(_rare_counts(texts, counts, frequent, tasks), allowMissingColumns=True)
             .repartition(tasks, "task"))
 
 
-def _counted(batches: Iterator[pa.RecordBatch], table: FrequentWords, learned: Callable[[np.ndarray], np.ndarray],
-             column: str) -> tuple[np.ndarray, ...] | None:
+def _counted(batches: Iterator[pa.RecordBatch], table: FrequentWords, spread_n: np.ndarray,
+             learned: Callable[[np.ndarray], np.ndarray], column: str) -> tuple[np.ndarray, ...] | None:
     """For every token of a task: document key, text, counts of word, pair and context.
 
     Pairs are counted in the texts that ``learned`` accepts; ``column`` (``n``
-    or ``n_kept``) has the counts of single words in the same texts.
+    or ``n_kept``) has the counts of single words in the same texts, and
+    ``spread_n`` those of spread pairs.
     """
     empty = np.empty(0, np.uint64)
     keys, common, words, before, places, n = [], [empty], [empty], [empty], [np.empty(0, np.int64)], 0
@@ -241,11 +292,20 @@ def _counted(batches: Iterator[pa.RecordBatch], table: FrequentWords, learned: C
                         np.where(listed[at] == word, listed_n[at], 0))
 
     use = learned(keys)
-    pairs = lambda pair, text: np.bincount(
-        (group := np.unique(pair, return_inverse=True)[1]), use[text])[group] if len(pair) else np.empty(0)
+
+    def pairs(pair: np.ndarray, text: np.ndarray, hash_of=None) -> np.ndarray:
+        distinct, group = np.unique(pair, return_inverse=True)
+        n_pair = np.bincount(group, use[text], len(distinct))
+        if hash_of and len(table.spread):
+            place = table.place_of_pair(hash_of(distinct))
+            n_pair = np.where(place >= 0, spread_n[place], n_pair)
+        return n_pair[group]
+
+    both = lambda code: _pair_hash(table.word[(code >> np.uint64(_BITS)).astype(np.int64)],
+                                   table.word[(code & np.uint64(_RARE)).astype(np.int64)])
     return (keys, np.concatenate([text, rare_text]),
             np.concatenate([frequent_n[(pair >> np.uint64(_BITS)).astype(np.int64)], count_of(words)]),
-            np.concatenate([pairs(pair, text), pairs(_mixed(words) ^ before, rare_text)]),
+            np.concatenate([pairs(pair, text, both), pairs(_pair_hash(words, before), rare_text)]),
             np.concatenate([frequent_n[(pair & np.uint64(_RARE)).astype(np.int64)], count_of(before)]))
 
 
@@ -293,23 +353,30 @@ def score_texts(docs: DataFrame, fold: Column, id_col: str = "doc_id", text_col:
     spark = docs.sparkSession
     key = F.xxhash64(id_col, text_col).bitwiseAND(F.lit(-8)).bitwiseOR(F.coalesce(fold, F.lit(UNKNOWN_FOLD)).cast("long"))
     texts = docs.select(key.alias("key"), F.col(text_col).cast("binary").alias("text"))
-    counts = word_counts(texts)
-    frequent = FrequentWords(counts)
-    total, distinct = frequent.total, frequent.distinct
-    shared = spark.sparkContext.broadcast(frequent)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sent = _sent_tokens(texts, counts, shared, tasks).persist(StorageLevel.DISK_ONLY)
+    found = word_counts(texts, tasks)
+    counts = found.where("NOT is_pair").drop("is_pair")
+    total, distinct, kept_total, kept_distinct = (x or 0 for x in counts.agg(
+        F.sum("n"), F.count("*"), F.sum("n_kept"), F.count_if(F.col("n_kept") > 0)).first())
+    frequent = FrequentWords.of(counts, found.where("is_pair"), tasks)
+    shared = spark.sparkContext.broadcast(frequent.arrays())
+    ensure_checkpoint_dir(spark)
+    sent = _sent_tokens(texts, counts, shared, tasks).checkpoint()
+    spread_n, spread_kept = np.zeros((2, len(frequent.spread) + 1))
+    for pair, *n in sent.where("pair IS NOT NULL").groupBy("pair").agg(F.sum("n"), F.sum("n_kept")).collect():
+        spread_n[pair], spread_kept[pair] = n
 
     def held_out_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        found = _counted(batches, table, lambda k: _learned(k) & (_fold(k) != WEIGHT_FOLD), "n_kept")
+        found = _counted(batches, FrequentWords(*shared.value), spread_kept,
+                         lambda k: _learned(k) & (_fold(k) != WEIGHT_FOLD), "n_kept")
         if found is None:
             return
         keys, text, *counts = found
         own = _fold(keys)[text] == WEIGHT_FOLD
         counts = [c[own] for c in counts]
-        shares = _shares(*counts, table.kept_total, table.kept_distinct)
-        # Relative to the uniform share, in steps of a quarter of a power of two.
+        shares = _shares(*counts, kept_total, kept_distinct)
+        # Relative to the uniform share, in steps of a quarter of a power of two:
+        # that bounds the rows, and moves a share by 9 % at most before averaging.
         with np.errstate(divide="ignore"):
             steps = np.maximum(np.rint(4 * np.log2(shares[:, 1:] / shares[:, :1])), -400).astype(np.int64)
         rows, n = np.unique(np.column_stack([_bucket(counts[2]), steps]), axis=0, return_counts=True)
@@ -324,7 +391,7 @@ def score_texts(docs: DataFrame, fold: Column, id_col: str = "doc_id", text_col:
     ).astype(np.float64))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        found = _counted(batches, shared.value, _learned, "n")
+        found = _counted(batches, FrequentWords(*shared.value), spread_n, _learned, "n")
         if found is None:
             return
         keys, text, n_word, n_pair, n_context = found
@@ -340,7 +407,6 @@ def score_texts(docs: DataFrame, fold: Column, id_col: str = "doc_id", text_col:
     columns = ["n_tokens", "n_known", "base_score", "score"]
     sums = stored(sent.mapInArrow(scores, "key long, " + ", ".join(f"{c} double" for c in columns))
                   .groupBy("key").agg(*[F.sum(c).alias(c) for c in columns]), "scores")
-    sent.unpersist()
     rows = docs.select(F.col(id_col).alias("id"), fold.alias("fold"), key.alias("key"))
     # Repeated rows share a key, so their sums hold each of them.
     repeats = rows.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
