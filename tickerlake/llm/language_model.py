@@ -248,7 +248,7 @@ def _sent_tokens(texts: DataFrame, counts: DataFrame, frequent, tasks: int) -> D
     tokens = texts.mapInArrow(send, "task int, texts binary, common binary, words binary, before binary, places binary, "
                                     "pair long, n long, n_kept long")
     return (tokens.unionByName(_rare_counts(texts, counts, frequent, tasks), allowMissingColumns=True)
-            .repartition(tasks, "task"))
+            .repartitionById(tasks, "task"))
 
 
 def _counted(batches: Iterator[pa.RecordBatch], table: FrequentWords, spread_n: np.ndarray,
