@@ -76,8 +76,11 @@ class Packer:
         change[1:][fills[1:] == 0] = np.inf
         fill = int(np.argmin(change))
         sequence = []
-        if fill:
-            sequence = self.open[fill].pop()
+        at = self.without(piece.doc_id, fill)
+        if at is None:
+            fill = 0
+        else:
+            sequence = self.open[fill].pop(at)
             self.level[fill] -= 1
             self.n_open -= 1
         sequence.append(piece)
@@ -90,6 +93,15 @@ class Packer:
         if self.n_open > self.max_open:
             yield from self.close(last=False)
 
+    def without(self, doc_id: object, fill: int) -> int | None:
+        """Place of the newest sequence at this fill that does not hold the document yet.
+
+        A document that the corpus repeats is so spread over sequences.
+        """
+        own = self.open[fill] if fill else []
+        return next((i for i in range(len(own) - 1, -1, -1)
+                     if doc_id is None or all(p.doc_id != doc_id for p in own[i])), None)
+
     def close(self, last: bool = True) -> Iterator[list[Piece]]:
         """Cut what is partly filled into full sequences.
 
