@@ -3,12 +3,18 @@
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, folder), where
 ``docs`` is what the step before it kept and ``folder`` holds the landed
 tables, and returns a DataFrame that is written before the next step reads it.
+
+Documents with a NULL or empty text fail the quality rules.  Rows that repeat an
+id and text count as copies, of which one stays; a NULL id, language or source is
+a value like any other.  Long texts go through whole.  Without documents there
+are no sequences.  Further columns of ``documents`` are carried along.
 """
 
 from __future__ import annotations
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import tickerlake
 from tickerlake.llm.common import stored, table
@@ -39,8 +45,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the proportions of the training mixture."""
-    return mixed(docs, corpus_mixture()).select(*docs.columns)
+    """Documents in the proportions of the training mixture, shuffled within each epoch."""
+    drawn = mixed(docs, corpus_mixture())
+    epoch = drawn.columns[-1]
+    return drawn.repartitionByRange(epoch, F.xxhash64(epoch, "doc_id")).sortWithinPartitions(
+        epoch, F.xxhash64(epoch, "doc_id")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
