@@ -1,14 +1,18 @@
 """Finding licence texts inside documents.
 
-Texts are compared as sets of five-word shingles.  Overlapping windows of a
-document are summarised by MinHash values, one to a band; a window and a
-licence that agree in any band are compared exactly: a licence is found where
-a window contains 80 % of its shingles.
-
-Windows have twice the length of the licence, rounded up to a power of two, and
-begin every half window, so any run of that length lies within one.  Such
-a window shares at least 0.18 of all shingles with a licence it matches, and 40
-bands then agree somewhere with a probability of 1 - 0.82 ** 40 = 0.9996.
+Texts are compared as sets of five-word shingles.  Every document is read in
+overlapping windows.  The hashes of a window are dealt into bands, and the
+smallest hash of each band is kept (a MinHash with one permutation); a window
+that agrees with a licence in any band is compared with it exactly.  A licence
+is found where a window contains 80 % of its shingles, and all of those that
+tell its name and version.
+
+A licence is sought in windows of two to eight times its length, which begin
+every half window, so any run of its length lies within one.  At least 0.097 of
+all shingles of such a window and a licence are then common to both.  For texts
+of hundreds of words all 512 bands differ with a probability below 1e-20.  Few
+shingles rarely meet in a band: a single one is hidden by its seven neighbours
+with a probability of 0.7 %.
 """
 
 from __future__ import annotations
@@ -17,65 +21,88 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.common import let, lower_ascii, stored, text_hash
+from tickerlake.llm.license_texts import Template
 
 SHINGLE_WORDS = 5
 MIN_CONTAINED = 0.8
-BANDS = 40
+# The upper bits of a hash tell its band.
+BAND_BITS = 9
+# Window lengths grow by this factor.
+SMALLEST_WINDOW, GROWTH = 8, 4
 
 
 def shingles(text: Column) -> Column:
-    """Hashes of the shingles of a text's letter and digit runs, in order."""
-    words = F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """Hashes of the shingles of a text's letter and digit runs, in order.
+
+    An SPDX tag is spelt out, so that its value ends a shingle.
+    """
+    spelt = F.replace(F.coalesce(text, F.lit("")), F.lit("SPDX-License-Identifier:"), F.lit("SPDX license identifier names "))
+    words = F.array_remove(F.split(lower_ascii(spelt), r"[^\p{L}\p{N}]+"), "")
     return let(words, lambda w: F.transform(
         F.slice(w, SHINGLE_WORDS, F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(0))),
         lambda last, i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS - 1)], last)))
 
 
-def _bands(found: Column) -> Column:
-    """The smallest value of the shingles under each of the hash functions."""
-    return F.array(*[F.struct(F.lit(j).alias("band"),
-                              F.array_min(F.transform(found, lambda x: F.xxhash64(F.lit(j), x))).alias("least"))
-                     for j in range(BANDS)])
+def _band(value: Column) -> Column:
+    return F.shiftright(value, 64 - BAND_BITS)
+
+
+def _agreeing(found: Column, window: int, least: int, known: list[int]) -> Column:
+    """Windows of a text with a band whose smallest hash is among the ``known``.
+
+    Texts of fewer than ``least`` shingles have none.
+    """
+    half = window // 2
+    starts = F.filter(F.sequence(F.lit(0), F.greatest(F.size(found) - half - 1, F.lit(0)), F.lit(half)),
+                      lambda _: F.size(found) >= least)
+    # In sorted order the first value of each band is its smallest.
+    agreed = lambda start: let(F.sort_array(F.slice(found, start + 1, F.lit(window))), lambda s: F.filter(
+        s, lambda x, i: x.isin(known) & ((i == 0) | (_band(F.get(s, i - 1)) != _band(x)))))
+    return F.filter(F.transform(starts, lambda start: F.struct(
+        F.lit(window).alias("window"), start.alias("start"), agreed(start).alias("agreed"))), lambda w: F.size(w["agreed"]) > 0)
+
+
+def _wanted(docs: DataFrame, templates: list[Template]) -> DataFrame:
+    """One row per wording: its shingles, those it needs, window length and smallest hashes."""
+    rows = docs.sparkSession.createDataFrame(
+        [(i, t.license, t.form, t.text, list(t.needed)) for i, t in enumerate(templates)],
+        "wording int, license string, form string, text string, phrases array<string>")
+    growth = F.ceil(F.log(float(GROWTH), 2 * F.size("wanted") / SMALLEST_WINDOW) - 1e-9)
+    rows = (rows.select("wording", "license", "form", F.array_distinct(shingles(F.col("text"))).alias("wanted"),
+                        F.array_distinct(F.flatten(F.transform("phrases", shingles))).alias("needed"))
+            .where(F.size("wanted") > 0)
+            .withColumn("window", (SMALLEST_WINDOW * F.pow(F.lit(GROWTH), F.greatest(growth, F.lit(0)))).cast("int")))
+    least = (rows.select("wording", F.explode("wanted").alias("x")).groupBy("wording", _band(F.col("x"))).agg(F.min("x").alias("x"))
+             .groupBy("wording").agg(F.collect_list("x").alias("bands")))
+    return stored(rows.join(least, "wording").coalesce(1), "licenses")
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str], id_col: str = "doc_id", text_col: str = "text",
+def find_licenses(docs: DataFrame, templates: list[Template], id_col: str = "doc_id", text_col: str = "text",
                   min_contained: float = MIN_CONTAINED) -> DataFrame:
-    """One row per document and licence found in it.
+    """Which licences each document holds, as full texts or as notices.
 
-    Columns: ``id``, ``text_hash``, ``license``, ``contained`` (the largest
-    share of its shingles in one window), ``first_word`` (where the first such
-    window begins) and ``n_windows``.  ``notices`` is a bounded list of texts
-    of at least five words.  Repeated rows of an id give one row; NULL and
-    short texts hold no licence.
+    Columns: ``id``, ``text_hash``, ``license``, ``form``, ``contained`` (the
+    largest share of a wording's shingles in one window), ``first_word`` (where
+    the first such window begins) and ``n_windows``.  ``templates`` is a bounded
+    list; wordings of fewer than five words find nothing.  Repeated rows of an id
+    give one row; NULL and short texts hold no licence, and very long ones are
+    read whole.  Of wordings that fit equally well, none is preferred: each
+    licence has its own row.  An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    licenses = stored(
-        spark.createDataFrame(list(notices.items()), "license string, notice string").coalesce(1)
-        .select("license", F.array_distinct(shingles(F.col("notice"))).alias("wanted"))
-        .where(F.size("wanted") > 0)
-        .withColumn("window", F.pow(F.lit(2), F.ceil(F.log2(2.0 * F.size("wanted")))).cast("int")), "licenses")
-    known = licenses.select("window", F.explode("wanted").alias("s")).collect()
-    sizes = sorted({r["window"] for r in known})
-    # A window can agree with a licence only if they share a shingle, so only
-    # windows around shingles of some licence are looked at.
-    hit = F.col("shingles")
-    texts = (docs.select(F.col(id_col).alias("id"), text_hash(F.col(text_col)).alias("text_hash"),
-                         shingles(F.col(text_col)).alias("shingles"))
-             .withColumn("hits", F.filter(F.transform(hit, lambda s, i: F.when(s.isin([r["s"] for r in known]), i)),
-                                          lambda i: i.isNotNull()))
-             .where(F.size("hits") > 0))
-    window = lambda w, start: F.struct(F.lit(w).alias("window"), start.cast("int").alias("start"))
-    covering = lambda i, w: [window(w, F.floor(i / (w // 2)) * (w // 2) - back) for back in (0, w // 2)]
-    starts = F.array_distinct(F.flatten(F.transform(
-        "hits", lambda i: F.array(*[x for w in sizes for x in covering(i, w)]))))
-    windows = (stored(texts, "texts-with-hits").withColumn("at", F.explode(starts)).where("at.start >= 0")
-               .select("id", "text_hash", "at.window", "at.start",
-                       F.array_distinct(F.slice("shingles", F.col("at.start") + 1, F.col("at.window"))).alias("found")))
-    banded = windows.withColumn("b", F.explode(_bands(F.col("found")))).select("*", "b.*").drop("b")
-    wanted = licenses.withColumn("b", F.explode(_bands(F.col("wanted")))).select("*", "b.*").drop("b")
-    contained = F.size(F.array_intersect("wanted", "found")) / F.size("wanted")
-    return (banded.join(F.broadcast(wanted), ["window", "band", "least"])
-            .withColumn("contained", contained).where(F.col("contained") >= min_contained)
-            .groupBy("id", "text_hash", "license")
+    wanted = _wanted(docs, templates)
+    texts = docs.select(F.col(id_col).alias("id"), text_hash(F.col(text_col)).alias("text_hash"),
+                        shingles(F.col(text_col)).alias("shingles"))
+    sizes = (wanted.groupBy("window").agg(F.min(F.size("wanted")).alias("least"),
+                                          F.array_distinct(F.flatten(F.collect_list("bands"))).alias("known")).collect())
+    if not sizes:
+        return texts.where("false").selectExpr("id", "text_hash", "'' AS license", "'' AS form", "0D AS contained",
+                                               "0 AS first_word", "0L AS n_windows")
+    windows = texts.select("*", F.explode(F.flatten(F.array(*[
+        _agreeing(F.col("shingles"), r["window"], int(min_contained * r["least"]), r["known"]) for r in sizes]))).alias("at"))
+    windows = windows.select("id", "text_hash", "at.*", F.slice("shingles", F.col("at.start") + 1, F.col("at.window")).alias("found"))
+    return (windows.join(F.broadcast(wanted), "window").where(F.arrays_overlap("bands", "agreed"))
+            .withColumn("contained", F.size(F.array_intersect("wanted", "found")) / F.size("wanted"))
+            .where((F.col("contained") >= min_contained) & (F.size(F.array_except("needed", "found")) == 0))
+            .groupBy("id", "text_hash", "license", "form")
             .agg(F.max("contained").alias("contained"), F.min("start").alias("first_word"),
-                 F.count_distinct("start").alias("n_windows")))
+                 F.count_distinct("window", "start").alias("n_windows")))

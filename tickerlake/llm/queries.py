@@ -16,7 +16,7 @@ from tickerlake.llm.filter_audit import audit_filters
 from tickerlake.llm.language_id import identify_languages
 from tickerlake.llm.language_model import FOLDS, HELD_OUT, score_texts
 from tickerlake.llm.license_scan import find_licenses
-from tickerlake.llm.license_texts import NOTICES
+from tickerlake.llm.license_texts import templates
 from tickerlake.llm.mixing import Mixture, mixed, n_tokens, text_form
 from tickerlake.llm.near_dedup import near_duplicates
 from tickerlake.llm.packing import pack
@@ -126,9 +126,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Licence texts found in documents."""
-    return find_licenses(table(spark, folder, "documents"), NOTICES).select(
-        F.col("id").alias("doc_id"), "license", "contained", "first_word", "n_windows")
+    """Licence texts and notices found in documents."""
+    return find_licenses(table(spark, folder, "documents"), templates()).select(
+        F.col("id").alias("doc_id"), "license", "form", "contained", "first_word", "n_windows")
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
