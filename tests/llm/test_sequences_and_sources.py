@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from tickerlake.llm.language_id import ByteNetwork, identify_languages, pooled, train
+from tickerlake.llm.language_id import ByteNetwork, identify_languages, pooled, train, training_sample
 from tickerlake.llm.mixing import Mixture, leaf_budgets, mixed, n_tokens
 from tickerlake.llm.near_dedup import _links
 from tickerlake.llm.packing import Packer, Piece, pack
@@ -144,6 +144,16 @@ def test_network_gradients_and_accuracy(spark):
     assert identify_languages(docs, F.lit(False)).select("lang_pred").distinct().collect()[0][0] == "und"
 
 
+def test_training_sample_is_balanced_and_bounded(spark):
+    rows = [(f"{lang} text {i}", lang) for lang, n in (("common", 9000), ("rare", 60)) for i in range(n)]
+    rows += [("same text", "copied")] * 500 + [(None, "common"), ("", "common"), ("text", None)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    parts, languages = training_sample(docs, "text", "lang", per_language=100)
+    assert {k: languages.count(k) for k in set(languages)} == {"common": 100, "rare": 60, "copied": 1}
+    assert all(p.decode().startswith(k) or k == "copied" for p, k in zip(parts, languages))
+    assert training_sample(docs.limit(0), "text", "lang") == ([], [])
+
+
 def test_urls(spark):
     urls = ["https://A.example.ORG/es/1?x", "http://example.org/en/12", "http://notexample.org/en/1", "x://m.com/fr/", "//m.com/fr/",
             None, "http://n.net/de/7#a", "http://a.org", "http://com/de/x", "http://u.org?q=a/b://c"]

@@ -151,15 +151,24 @@ def pooled(net: ByteNetwork, texts: list[bytes], windows: int = 1024) -> np.ndar
 
 def training_sample(docs: DataFrame, text_col: str, lang_col: str,
                     per_language: int = SAMPLES_PER_LANGUAGE) -> tuple[list[bytes], list[str]]:
-    """One stretch from a random place of some documents of each language."""
+    """One stretch from a random place of some documents of each language.
+
+    Texts are drawn by hash: those below a share of all hash values that leaves
+    about twice as many as needed, then the first of these.  No task ever holds
+    more of a language, however common it is.
+    """
     text, place = F.col(text_col), F.xxhash64(F.lit(3), text_col)
     start = F.pmod(place, F.greatest(F.char_length(text) - TRAINED_BYTES, F.lit(1))) + 1
+    known = docs.where(text.rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).alias("language"), place.alias("place"), text.alias("text"), start.cast("int").alias("start"))
+    # Repeated texts share a hash, so distinct ones are counted and drawn.
+    sizes = known.groupBy("language").agg(F.approx_count_distinct("place").alias("n"))
+    draw = F.pmod(F.xxhash64("place"), F.lit(1 << 30)) < (1 << 30) * F.lit(2.0 * per_language) / F.col("n")
     rank = F.row_number().over(Window.partitionBy("language").orderBy("place"))
-    rows = (docs.where(text.rlike(r"\p{L}") & F.col(lang_col).isNotNull())
-            .select(F.col(lang_col).alias("language"), place.alias("place"),
-                    F.substring(text, start.cast("int"), F.lit(TRAINED_BYTES)).cast("binary").alias("part"))
+    rows = (known.join(F.broadcast(sizes), "language").where(draw)
+            .groupBy("language", "place").agg(F.min(F.substring("text", F.col("start"), F.lit(TRAINED_BYTES))).alias("part"))
             .withColumn("rank", rank).where(F.col("rank") <= per_language).orderBy("language", "rank")
-            .select("part", "language").collect())
+            .select(F.col("part").cast("binary"), "language").collect())
     return [bytes(r["part"]) for r in rows], [r["language"] for r in rows]
 
 
@@ -169,7 +178,9 @@ def identify_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_i
 
     Learns from the rows where ``learn_from`` holds.  The prediction sees the
     text only.  A text that is NULL or has no letter is ``und`` with score 0;
-    so is everything if there is nothing to learn from.
+    so is everything if there is nothing to learn from.  Of equally likely
+    languages the first by name is given.  Repeated rows each have their row, and
+    an empty table gives an empty result.
     """
     texts, languages = training_sample(docs.where(learn_from), text_col, lang_col)
     net = train(texts, languages) if texts else None
