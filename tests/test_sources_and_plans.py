@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tickerlake.plans import jobs
-from tickerlake.sources.index_csv import read_index_history_csv
+from tickerlake.sources.index_csv import read_index_histories_csv, read_index_history_csv
 
 
 def test_index_history_csv(spark, tmp_path):
@@ -24,6 +24,30 @@ def test_index_history_csv(spark, tmp_path):
     assert read_index_history_csv(spark, str(other), "US", "x", "y").count() == 0
 
 
+def test_many_csv_histories_take_a_fixed_number_of_jobs(spark, tmp_path):
+    """Files of made-up closes whose headers name the columns in different places."""
+    headers = ["Date,Close", "close,Open,DATE", '"Date","Note","Close"']
+    rows = ["2024-01-04,{v}", "{v},1,2024-01-04", '2024-01-04,"a, ""b""",{v}']
+    for i in range(60):
+        folder = tmp_path / f"series {i}%"
+        folder.mkdir()
+        (folder / "part.csv").write_text(f"{headers[i % 3]}\n{rows[i % 3].format(v=i + 0.5)}\n", encoding="utf-8")
+    paths = {f"s{i}": str(tmp_path / f"series {i}%") for i in range(60)}
+    tags = {f"s{i}": ("US", f"sector {i}", "made up") for i in range(59)}
+
+    def read(n: int) -> tuple[int, dict[str, float]]:
+        group = f"csv-{n}"
+        spark.sparkContext.setJobGroup(group, group)
+        found = read_index_histories_csv(spark, {k: paths[k] for k in list(paths)[:n]}, tags).collect()
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return jobs_run, {r.sector: r.index_value for r in found}
+
+    few, many = read(5), read(60)
+    assert many[1] == {f"sector {i}": i + 0.5 for i in range(59)}
+    assert many[0] <= few[0] + 1
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
