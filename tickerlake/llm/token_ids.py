@@ -12,12 +12,14 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from codecs import charmap_decode
 from hashlib import sha256
 from unicodedata import is_normalized
 
 # White space in the sense of the tokenizers; Python's \s also has \x1c to \x1f.
 _BLANK, _INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_BLANKS = re.compile(r"\s\s").search
+# White space other than the space and the line feed.
+_OTHER_BLANKS = [c for c in map(chr, range(0x3001)) if re.match(_BLANK, c) and c not in " \n"]
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 _LOWER_CASE = {"type": "Sequence", "normalizers": [
     {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
@@ -31,17 +33,23 @@ REMEMBERED = 2_500_000
 # The characters that stand for bytes in vocabularies: visible ones for
 # themselves, all others for characters from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_HIDDEN = [b for b in range(256) if b not in _VISIBLE]
+_BYTE_CHARACTERS = "".join(chr(b if b in _VISIBLE else 256 + _HIDDEN.index(b)) for b in range(256))
 
 
 class AfterSpace(dict):
-    """The ids of stretches that follow a space, or begin with a line feed instead."""
+    """The ids of stretches that follow a space, or begin with a line feed instead.
+
+    Raises KeyError where blanks follow each other, as they belong together.
+    """
 
     def __init__(self, stretches: TokenIds) -> None:
         super().__init__()
         self.stretches = stretches
 
     def __missing__(self, part: str) -> bytes:
+        if part in ("", "\n"):
+            raise KeyError(part)
         stretch = part if part[:1] == "\n" else " " + part
         # Not looked up there again, so it need not be remembered twice.
         ids = self[part] = self.stretches.get(stretch) or self.stretches.worked_out(stretch)
@@ -96,7 +104,7 @@ class TokenIds(dict):
     def _letters(self, text: str) -> bytes:
         """Letters, perhaps after a space, which go straight to the model."""
         if not text.isalpha() or not text.isascii():
-            text = text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            text = charmap_decode(text.encode(), "strict", _BYTE_CHARACTERS)[0]
         return array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
 
     def worked_out(self, part: str) -> bytes:
@@ -104,7 +112,7 @@ class TokenIds(dict):
         head = part.rstrip(_MARKS)
         if self.keeps_blanks:
             letters = part[1:] if part[:1] in (" ", "\n") else part
-            plain = letters.isalpha() and max(letters) < _LATER
+            plain = letters.isalpha() and (letters.isascii() or max(letters) < _LATER)
         else:
             letters = part.lower() if part.isascii() else part
             plain = part.isalpha() and max(part) < _LATER and part.lower() == letters and is_normalized("NFC", part)
@@ -129,8 +137,11 @@ class TokenIds(dict):
         if len(self) + len(self.after_space) > REMEMBERED:
             self.clear(), self.after_space.clear()
         text = text or ""
-        if not self.keeps_blanks or _BLANKS(text):
-            return b"".join(map(self.__getitem__, self.cut(text)))
-        # Single blanks only: a plain split is faster and cuts at the same places.
-        first, *others = text.replace("\n", " \n").split(" ")
-        return self[first] + b"".join(map(self.after_space.__getitem__, others))
+        if self.keeps_blanks and text and not any(blank in text for blank in _OTHER_BLANKS):
+            # With single blanks only, a plain split is faster and cuts at the same places.
+            first, *others = text.replace("\n", " \n").split(" ")
+            try:
+                return (self[first] if first else b"") + b"".join(map(self.after_space.__getitem__, others))
+            except KeyError:
+                pass
+        return b"".join(map(self.__getitem__, self.cut(text)))
