@@ -171,6 +171,24 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
+def _packed_tokens(values: np.ndarray) -> bytes:
+    """Sorted (word number, context number, text) integers, each part by itself.
+
+    Differences of the whole integers would be as long as all parts together.
+    """
+    bits = np.uint64(_BITS)
+    parts = np.stack([np.diff(values >> bits >> bits, prepend=np.uint64(0)), values >> bits & np.uint64(_RARE),
+                      values & np.uint64(_RARE)]).astype("<u4")
+    return zstandard.compress(parts.view(np.uint8).reshape(3, -1, 4).transpose(0, 2, 1).tobytes(), 1)
+
+
+def _unpacked_tokens(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(3, 4, -1)
+    step, context, text = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[..., 0].astype(np.uint64)
+    bits = np.uint64(_BITS)
+    return np.cumsum(step, dtype=np.uint64) << bits << bits | context << bits | text
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values * np.uint64(0x9E3779B97F4A7C15)
     return values ^ (values >> np.uint64(32))
@@ -229,7 +247,7 @@ def _sent_tokens(texts: DataFrame, counts: DataFrame, frequent, tasks: int) -> D
                 seldom = rare[own]
                 common = np.sort((pair[own] << shift | place.astype(np.uint64))[~seldom])
                 by_word = np.argsort(words[own][seldom])
-                rows.append((int(k), keys[used].tobytes(), _packed(common), _packed(words[own][seldom][by_word]),
+                rows.append((int(k), keys[used].tobytes(), _packed_tokens(common), _packed(words[own][seldom][by_word]),
                              zstandard.compress(before[own][seldom][by_word].tobytes(), 1),
                              zstandard.compress(place[seldom][by_word].astype(np.uint32).tobytes(), 1)))
             task_id, *blobs = zip(*rows)
@@ -270,7 +288,7 @@ def _counted(batches: Iterator[pa.RecordBatch], table: FrequentWords, spread_n:
         for row in tokens.select(["texts", "common", "words", "before", "places"]).to_pylist():
             own = np.frombuffer(row["texts"], np.int64)
             keys.append(own)
-            packed = _unpacked(row["common"])
+            packed = _unpacked_tokens(row["common"])
             common.append(packed >> np.uint64(_BITS))
             texts.append((packed & np.uint64(_RARE)).astype(np.int64) + n)
             words.append(_unpacked(row["words"]))
