@@ -42,6 +42,26 @@ def test_daily_stream_days_are_batch_days(spark):
     assert joined.count() == streamed.count()
 
 
+def landed_in_small_files(spark, folder) -> str:
+    """Polls dealt over many files, each spanning the whole time."""
+    landed = data_dir("sf0.01")
+    read_landed(spark, landed, "feed_polls").repartition(6).write.parquet(f"{folder}/feed_polls.parquet")
+    read_landed(spark, landed, "lexicon").write.parquet(f"{folder}/lexicon.parquet")
+    return str(folder)
+
+
+def test_small_poll_files_share_a_batch_of_the_daily_stream(spark, tmp_path):
+    landed = landed_in_small_files(spark, tmp_path / "landed")
+    query = news_stream.daily_sentiment_stream(
+        spark, landed, read_landed(spark, landed, "lexicon"), str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 1
+    found = {r.day: r["items"] for r in spark.read.parquet(str(tmp_path / "sink")).collect()}
+    batch = {r.day: r["items"] for r in jobs.daily_sentiment(spark, landed).collect()}
+    # Days within the watermark of the newest item stay open.
+    assert found and found == {day: n for day, n in batch.items() if day <= max(found)}
+
+
 ODD_JOBS = ["prices_normalise", "bar_quality_report", "indicators_build", "signal_votes", "universe_build",
             "oil_prices_load", "sector_sensitivity", "feed_items", "headline_sentiment", "screener_run",
             "tse_sector_indices_load", "sector_history_load", "constituent_changes", "feed_quality_report"]
