@@ -44,6 +44,18 @@ def test_constant_close_and_zero_volume(spark):
     assert last.volume_ratio is None
 
 
+def test_grouped_pass_equals_window_expressions_without_a_window(spark):
+    closes = [10 + (i * 37 % 101) / 7 for i in range(230)]
+    volumes = [None if i in (40, 41) else 0 if 100 <= i < 125 else 1000 + i * i % 977 for i in range(230)]
+    bars = history(spark, closes, volumes).unionByName(history(spark, closes[:3], volumes[:3], "SHORT"))
+    found = indicators.indicator_bars(bars)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = bars.select("ticker", "date", *indicators.moving_average_columns(), *indicators.bollinger_columns(),
+                           indicators.volume_ratio_column(), indicators.turnover_column())
+    key = lambda r: (r.ticker, r.date)
+    assert sorted(found.select(*expected.columns).collect(), key=key) == sorted(expected.collect(), key=key)
+
+
 def test_laws_on_real_bars(spark):
     from tests.conftest import data_dir
     from tickerlake.plans.jobs import prices_normalise
