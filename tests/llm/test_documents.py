@@ -177,6 +177,18 @@ def test_words_that_go_with_an_entity_are_found(spark):
     assert all(cleaned[i] == t for i, t in docs.where("doc_id >= 6").collect())
 
 
+def test_near_copies_hide_no_word_of_other_texts(spark):
+    """An address in many copies of one notice also goes with a name in texts that differ."""
+    rng = random.Random(5)
+    notice = f"{words(rng, 30)} who@made.up"
+    told = [f"{words(rng, 20)} zorblatt {words(rng, 3)} who@made.up {words(rng, 20)}" for _ in range(4)]
+    texts = told + [notice] * 20 + [words(rng, 40) for _ in range(200)]
+    cleaned = {r["id"]: r["text"] for r in without_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all("zorblatt" not in cleaned[i] for i in range(4))
+    assert cleaned[4] == notice.replace("who@made.up", "[email]")
+
+
 def test_disclosing_words_equal_a_brute_force_count(spark):
     """A name in the heading goes with a number far below it; near copies disclose nothing."""
     rng = random.Random(9)

@@ -95,8 +95,10 @@ def _disclosing_terms(texts: DataFrame, spans: DataFrame) -> DataFrame | None:
     differ = (F.col("contexts") >= MIN_CONTEXTS) & (F.col("contexts") >= CONTEXT_SHARE * F.col("n_both"))
     met = stored(join_null_safe(texts, named, KEY).select("value", words.alias("terms")).select(
         "value", "terms", F.array_min(F.transform("terms", lambda w: F.xxhash64(w))).alias("context")), "entity-texts")
-    entities = stored(met.groupBy("value").agg(F.count("*").alias("n_both"), contexts.alias("contexts")).where(differ)
-                      .select("value", F.col("n_both").alias("n_entity")), "entities")
+    # No word can go with an entity in more contexts than it has.  Many near copies
+    # beside them say nothing about its words in other texts.
+    entities = stored(met.groupBy("value").agg(F.count("*").alias("n_entity"), contexts.alias("contexts"))
+                      .where(F.col("contexts") >= MIN_CONTEXTS).select("value", "n_entity"), "entities")
     pairs = stored(met.join(entities, "value").select("value", "n_entity", "context", F.explode("terms").alias("term"))
                    .groupBy("value", "n_entity", "term").agg(F.count("*").alias("n_both"), contexts.alias("contexts"))
                    .where(differ), "entity-terms")
