@@ -83,3 +83,21 @@ def test_quality_report_counts(spark):
     assert (r.keys, r.redelivered_keys, r.revised_keys) == (1, 1, 1)
     (rev,) = prices.bar_revisions(bars(spark, rows)).collect()
     assert (rev.loads, rev.versions, rev.first_close, rev.final_close) == (2, 2, 1.5, 1.6)
+
+
+def deliveries(spark):
+    """Made-up deliveries: a copy, two zeros, a volume that goes missing, a new close."""
+    rows = [(1, "A", "2024-01-02", 1.0, 2.0), (1, "A", "2024-01-02", 1.0, 2.0), (2, "A", "2024-01-02", 1.0, 2.0),
+            (1, "A", "2024-01-03", 0.0, 2.0), (1, "A", "2024-01-03", -0.0, 2.0),
+            (1, "A", "2024-01-04", 1.0, 2.0), (3, "A", "2024-01-04", 1.0, None),
+            (1, "A", "2024-01-05", 1.0, 2.0), (1, "A", "2024-01-05", 3.0, 2.0),
+            (1, "A", "2024-01-06", 1.0, 2.0), (1, "A", "2024-01-06", None, 9.0)]
+    return spark.createDataFrame(rows, "load_id long, ticker string, bar_time string, close double, volume double").selectExpr(
+        "*", "1d open", "9d high", "0d low", "timestamp_seconds(load_id) fetched_at")
+
+
+def test_revisions_are_found_without_distinct_counts(spark):
+    found = prices.bar_revisions(deliveries(spark))
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((str(r.date), r.loads, r.versions, r.first_close, r.final_close) for r in found.collect()) == [
+        ("2024-01-04", 2, 2, 1.0, 1.0), ("2024-01-05", 1, 2, 1.0, 3.0)]
