@@ -96,6 +96,13 @@ def deliveries(spark):
         "*", "1d open", "9d high", "0d low", "timestamp_seconds(load_id) fetched_at")
 
 
+def test_quality_report_tells_revisions_without_distinct_counts(spark):
+    report = prices.bar_quality_report(deliveries(spark))
+    assert "Expand" not in report._jdf.queryExecution().optimizedPlan().toString()
+    row = report.first()
+    assert (row["rows"], row.duplicate_rows, row["keys"], row.redelivered_keys, row.revised_keys) == (11, 2, 5, 2, 2)
+
+
 def test_revisions_are_found_without_distinct_counts(spark):
     found = prices.bar_revisions(deliveries(spark))
     assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
