@@ -62,6 +62,13 @@ def test_small_poll_files_share_a_batch_of_the_daily_stream(spark, tmp_path):
     assert found and found == {day: n for day, n in batch.items() if day <= max(found)}
 
 
+def test_event_stream_keeps_items_of_overlapping_files(spark, tmp_path):
+    landed = landed_in_small_files(spark, tmp_path / "landed")
+    streamed = news_stream.news_stream_job(spark, landed)
+    dated = jobs.news_events_load(spark, landed).where(F.col("published").isNotNull())
+    assert streamed.exceptAll(dated).count() == 0 and dated.exceptAll(streamed).count() == 0
+
+
 ODD_JOBS = ["prices_normalise", "bar_quality_report", "indicators_build", "signal_votes", "universe_build",
             "oil_prices_load", "sector_sensitivity", "feed_items", "headline_sentiment", "screener_run",
             "tse_sector_indices_load", "sector_history_load", "constituent_changes", "feed_quality_report"]
