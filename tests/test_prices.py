@@ -72,6 +72,13 @@ def test_panel_to_bars_skips_absent_and_keeps_nulls(spark):
         ("1001.T", "JP", D(2024, 1, 4), 2.0, None), ("1001.t", "US", D(2024, 1, 5), 6.0, 7)]
 
 
+def test_panel_columns_are_not_renamed_in_the_plan(spark):
+    bar = "struct<open:double,high:double,low:double,close:double,volume:double>"
+    panel = spark.createDataFrame([], f"Date timestamp_ntz, A {bar}, B {bar}")
+    plan = prices.panel_to_bars(panel, ["A", "B"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "array(A#" in plan and " AS c1#" not in plan
+
+
 def test_quality_report_counts(spark):
     t = T(2024, 2, 1)
     rows = [(1, "X", "2024-01-02", 1.0, 2.0, 1.0, 1.5, 10.0, t),
