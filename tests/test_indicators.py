@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from tickerlake.operators import indicators
+from tickerlake.operators import indicators, signals
 
 SCHEMA = "ticker string, market string, date date, open double, high double, low double, close double, volume bigint"
 
@@ -56,6 +56,17 @@ def test_grouped_pass_equals_window_expressions_without_a_window(spark):
     assert sorted(found.select(*expected.columns).collect(), key=key) == sorted(expected.collect(), key=key)
 
 
+def test_grouped_pass_moves_only_the_columns_to_keep(spark):
+    bars = history(spark, [float(i % 9 + i) for i in range(60)])
+    kept = ["ticker", "date", "high", "ma20", "_close_1"]
+    found = indicators.indicator_bars(bars, kept)
+    assert found.columns == kept
+    assert ordered(found) == ordered(indicators.indicator_bars(bars).select(kept))
+    votes = signals.signal_votes(bars)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = next(line for line in votes.splitlines() if "FlatMapGroupsInArrow" in line)
+    assert "ma50#" in grouped and "open#" not in grouped and "turnover20#" not in grouped
+
+
 def test_laws_on_real_bars(spark):
     from tests.conftest import data_dir
     from tickerlake.plans.jobs import prices_normalise
