@@ -115,3 +115,17 @@ def test_revisions_are_found_without_distinct_counts(spark):
     assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert sorted((str(r.date), r.loads, r.versions, r.first_close, r.final_close) for r in found.collect()) == [
         ("2024-01-04", 2, 2, 1.0, 1.0), ("2024-01-05", 1, 2, 1.0, 3.0)]
+
+
+def test_columns_left_out_change_no_others(spark):
+    """Rows of one load that differ in what is left out, in time or in NULLs give the same bar."""
+    rows = [(load, "AAA", f"2024-01-04{time}", o, 9.0, 1.0, close, volume, T(2024, 1, 5))
+            for load, time, o, close, volume in [
+                (1, "", 1.0, 8.0, 5.0), (2, "", 3.0, 4.0, None), (2, "", 2.0, 4.0, 7.0), (2, "", None, 4.0, 7.0), (2, "", 9.0, 3.0, 8.0)]]
+    rows += [(3, "BBB", f"2024-01-04{time}", 1.0, 9.0, 1.0, close, 1.0, T(2024, 1, 5)) for time, close in [(" 10:00", 2.0), (" 09:00", 5.0), ("", 6.0)]]
+    whole = {r.ticker: r for r in prices.normalise_prices(bars(spark, rows)).collect()}
+    assert (whole["AAA"].close, whole["AAA"].volume, whole["AAA"].open, whole["BBB"].close) == (4.0, 7, 2.0, 2.0)
+    for wanted in (["close"], ["close", "volume"], ["open", "close"], ["volume"]):
+        some = prices.normalise_prices(bars(spark, rows), wanted)
+        assert some.columns == ["ticker", "market", "date", *[c for c in prices.PRICE_COLUMNS if c in wanted]]
+        assert all(r[c] == whole[r.ticker][c] for r in some.collect() for c in some.columns)
