@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from tickerlake.llm import language_model
@@ -308,6 +309,31 @@ def test_spread_pairs_count_like_others(docs, monkeypatch):
     assert scores() == spread
 
 
+def test_tokens_of_a_task_are_counted_in_portions(monkeypatch):
+    """Frequent and rare words of many texts, against pairs counted in one go."""
+    rng = np.random.default_rng(5)
+    n, n_texts, numbered = 20_000, 50, 300
+    words = np.sort(rng.integers(1, 1 << 62, 400, dtype=np.uint64))
+    table = language_model.FrequentWords(words[:numbered], np.arange(numbered) + 1, np.arange(numbered) + 1, np.empty(0, np.uint64))
+    word, context, text = (rng.integers(0, k, n).astype(np.uint64) for k in (400, 40, n_texts))
+    seldom = word >= numbered
+    common = np.sort((word << np.uint64(42) | context << np.uint64(21) | text)[~seldom])
+    order = np.argsort(words[word[seldom]])
+    compress = lambda values: zstandard.compress(values[seldom][order].tobytes(), 1)
+    row = [(np.arange(n_texts) * 8).tobytes(), language_model._packed_tokens(common), language_model._packed(words[word[seldom]][order]),
+           compress(words[context]), compress(text.astype(np.uint32)), None, None]
+    listed = [[None] * 5 + [int(words[i].astype(np.int64)), i + 1] for i in range(numbered, 400)]
+    names = ["texts", "common", "words", "before", "places", "word", "n"]
+    batch = pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i < 5 else pa.int64()) for i, c in enumerate(zip(row, *listed))], names)
+    monkeypatch.setattr(language_model, "COUNTED_TOKENS", 1000)
+    keys, portions = language_model._counted(iter([batch]), table, np.zeros(1), lambda k: k >= 0, "n")
+    portions = [np.column_stack(p) for p in portions]
+    pairs = Counter(zip(word.tolist(), context.tolist()))
+    expected = Counter((t, w + 1, pairs[w, c], c + 1) for t, w, c in zip(text.tolist(), word.tolist(), context.tolist()))
+    assert len(keys) == n_texts and Counter(map(tuple, np.concatenate(portions).astype(int).tolist())) == expected
+    assert max(map(len, portions)) < 2000
+
+
 def test_places_of_wordless_texts_fit_their_bits():
     n = (1 << 21) + 1000
     batch = pa.RecordBatch.from_arrays([pa.nulls(n, pa.binary()), pa.array(np.arange(n))], ["text", "key"])

@@ -38,6 +38,8 @@ _BITS = 21
 _RARE = (1 << _BITS) - 1
 # Tokens that a task packs together (about 100 MB of working arrays).
 PACKED_TOKENS = 1_000_000
+# Tokens that a task counts together (about 30 MB of working arrays).
+COUNTED_TOKENS = 1 << 18
 # Occurrences of a word pair in such a portion below which it is never spread.
 SPREAD_FROM = 16
 # The part of a text, besides the held-out one, that weights are learned on.
@@ -269,36 +271,48 @@ def _sent_tokens(texts: DataFrame, counts: DataFrame, frequent, tasks: int) -> D
             .repartitionById(tasks, "task"))
 
 
+def _cut(tokens: list[np.ndarray], size: int) -> Iterator[list[np.ndarray]]:
+    """Sorted packed tokens in portions of about ``size``, each of them whole word pairs."""
+    some = np.sort(np.concatenate([t[len(t) // 2 % 256::256] for t in tokens]))
+    portions = -(-sum(map(len, tokens)) // size)
+    bits = np.uint64(_BITS)
+    cuts = np.unique(some[np.arange(1, portions) * len(some) // max(portions, 1)] >> bits << bits)
+    ends = [np.concatenate([[0], np.searchsorted(t, cuts), [len(t)]]) for t in tokens]
+    for i in range(len(cuts) + 1):
+        yield [t[end[i]:end[i + 1]] for t, end in zip(tokens, ends)]
+
+
 def _counted(batches: Iterator[pa.RecordBatch], table: FrequentWords, spread_n: np.ndarray,
-             learned: Callable[[np.ndarray], np.ndarray], column: str) -> tuple[np.ndarray, ...] | None:
-    """For every token of a task: document key, text, counts of word, pair and context.
+             learned: Callable[[np.ndarray], np.ndarray], column: str) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, ...]]] | None:
+    """The document keys of a task, and its tokens in portions of bounded size.
 
-    Pairs are counted in the texts that ``learned`` accepts; ``column`` (``n``
-    or ``n_kept``) has the counts of single words in the same texts, and
-    ``spread_n`` those of spread pairs.
+    A portion has for every token the place of its document key, and the counts
+    of word, pair and context.  Pairs are counted in the texts that ``learned``
+    accepts; ``column`` (``n`` or ``n_kept``) has the counts of single words in
+    the same texts, and ``spread_n`` those of spread pairs.
     """
     empty = np.empty(0, np.uint64)
-    keys, common, words, before, places, n = [], [empty], [empty], [empty], [np.empty(0, np.int64)], 0
-    texts, listed, listed_n = [np.empty(0, np.int64)], [empty], [np.empty(0, np.int64)]
+    keys, common, first, words, before, places, n = [], [], [], [empty], [empty], [np.empty(0, np.int64)], 0
+    listed, listed_n = [empty], [np.empty(0, np.int64)]
     for batch in batches:
         counts = batch.filter(batch.column("word").is_valid())
         listed.append(counts.column("word").to_numpy().view(np.uint64))
         listed_n.append(counts.column(column).to_numpy())
         tokens = batch.filter(batch.column("texts").is_valid())
-        for row in tokens.select(["texts", "common", "words", "before", "places"]).to_pylist():
+        for i in range(len(tokens)):
+            row = {c: tokens.column(c)[i].as_py() for c in ("texts", "common", "words", "before", "places")}
             own = np.frombuffer(row["texts"], np.int64)
             keys.append(own)
-            packed = _unpacked_tokens(row["common"])
-            common.append(packed >> np.uint64(_BITS))
-            texts.append((packed & np.uint64(_RARE)).astype(np.int64) + n)
+            common.append(_unpacked_tokens(row["common"]))
+            first.append(n)
             words.append(_unpacked(row["words"]))
             before.append(np.frombuffer(zstandard.decompress(row["before"]), np.uint64))
             places.append(np.frombuffer(zstandard.decompress(row["places"]), np.uint32).astype(np.int64) + n)
             n += len(own)
     if not keys:
         return None
-    keys, pair, text, words, before, rare_text, listed, listed_n = map(
-        np.concatenate, (keys, common, texts, words, before, places, listed, listed_n))
+    keys, words, before, places, listed, listed_n = map(
+        np.concatenate, (keys, words, before, places, listed, listed_n))
     order = np.argsort(listed)
     listed, listed_n = np.append(listed[order], np.uint64(0)), np.append(listed_n[order], 0)
     frequent_n = np.append(getattr(table, column), 0)
@@ -321,10 +335,21 @@ def _counted(batches: Iterator[pa.RecordBatch], table: FrequentWords, spread_n:
 
     both = lambda code: _pair_hash(table.word[(code >> np.uint64(_BITS)).astype(np.int64)],
                                    table.word[(code & np.uint64(_RARE)).astype(np.int64)])
-    return (keys, np.concatenate([text, rare_text]),
-            np.concatenate([frequent_n[(pair >> np.uint64(_BITS)).astype(np.int64)], count_of(words)]),
-            np.concatenate([pairs(pair, text, both), pairs(_pair_hash(words, before), rare_text)]),
-            np.concatenate([frequent_n[(pair & np.uint64(_RARE)).astype(np.int64)], count_of(before)]))
+
+    def portions() -> Iterator[tuple[np.ndarray, ...]]:
+        for parts in _cut(common, COUNTED_TOKENS):
+            text = np.concatenate([(p & np.uint64(_RARE)).astype(np.int64) + n for p, n in zip(parts, first)])
+            pair = np.concatenate(parts) >> np.uint64(_BITS)
+            yield (text, frequent_n[(pair >> np.uint64(_BITS)).astype(np.int64)], pairs(pair, text, both),
+                   frequent_n[(pair & np.uint64(_RARE)).astype(np.int64)])
+        hashed = _pair_hash(words, before)
+        n_portions = -(-len(words) // COUNTED_TOKENS)
+        portion = _mixed(hashed) % np.uint64(max(n_portions, 1))
+        for i in range(n_portions):
+            own = np.flatnonzero(portion == i)
+            yield places[own], count_of(words[own]), pairs(hashed[own], places[own]), count_of(before[own])
+
+    return keys, portions()
 
 
 def _bucket(n_context: np.ndarray) -> np.ndarray:
@@ -389,17 +414,19 @@ def score_texts(docs: DataFrame, fold: Column, id_col: str = "doc_id", text_col:
                          lambda k: _learned(k) & (_fold(k) != WEIGHT_FOLD), "n_kept")
         if found is None:
             return
-        keys, text, *counts = found
-        own = _fold(keys)[text] == WEIGHT_FOLD
-        counts = [c[own] for c in counts]
-        shares = _shares(*counts, kept_total, kept_distinct)
-        # Relative to the uniform share, in steps of a quarter of a power of two:
-        # that bounds the rows, and moves a share by 9 % at most before averaging.
-        with np.errstate(divide="ignore"):
-            steps = np.maximum(np.rint(4 * np.log2(shares[:, 1:] / shares[:, :1])), -400).astype(np.int64)
-        rows, n = np.unique(np.column_stack([_bucket(counts[2]), steps]), axis=0, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*rows.T.astype(np.int64), n.astype(np.int64))],
-                                         ["bucket", "word", "pair", "n"])
+        keys, portions = found
+        held_out = _fold(keys) == WEIGHT_FOLD
+        for text, *counts in portions:
+            own = held_out[text]
+            counts = [c[own] for c in counts]
+            shares = _shares(*counts, kept_total, kept_distinct)
+            # Relative to the uniform share, in steps of a quarter of a power of two:
+            # that bounds the rows, and moves a share by 9 % at most before averaging.
+            with np.errstate(divide="ignore"):
+                steps = np.maximum(np.rint(4 * np.log2(shares[:, 1:] / shares[:, :1])), -400).astype(np.int64)
+            rows, n = np.unique(np.column_stack([_bucket(counts[2]), steps]), axis=0, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*rows.T.astype(np.int64), n.astype(np.int64))],
+                                             ["bucket", "word", "pair", "n"])
 
     held = (sent.mapInArrow(held_out_shares, "bucket long, word long, pair long, n long")
             .groupBy("bucket", "word", "pair").agg(F.sum("n").alias("n")).toPandas())
@@ -412,15 +439,16 @@ def score_texts(docs: DataFrame, fold: Column, id_col: str = "doc_id", text_col:
         found = _counted(batches, FrequentWords(*shared.value), spread_n, _learned, "n")
         if found is None:
             return
-        keys, text, n_word, n_pair, n_context = found
-        mixed = (_shares(n_word, n_pair, n_context, total, distinct) * weights[_bucket(n_context)]).sum(axis=1)
+        keys, portions = found
         distinct_keys, owner = np.unique(keys, return_inverse=True)
-        owner = owner[text]
-        add = lambda x: pa.array(np.bincount(owner, x, len(distinct_keys)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(distinct_keys), add(np.ones(len(owner))), add(n_word > 0),
-             add(np.log10((n_word + 1) / (total + distinct + 1))), add(np.log10(mixed))],
-            ["key", "n_tokens", "n_known", "base_score", "score"])
+        sums = np.zeros((4, len(distinct_keys)))
+        for text, n_word, n_pair, n_context in portions:
+            mixed = (_shares(n_word, n_pair, n_context, total, distinct) * weights[_bucket(n_context)]).sum(axis=1)
+            for of_text, x in zip(sums, (np.ones(len(text)), (n_word > 0).astype(np.float64),
+                                         np.log10((n_word + 1) / (total + distinct + 1)), np.log10(mixed))):
+                np.add.at(of_text, owner[text], x)
+        yield pa.RecordBatch.from_arrays([pa.array(distinct_keys), *map(pa.array, sums)],
+                                         ["key", "n_tokens", "n_known", "base_score", "score"])
 
     columns = ["n_tokens", "n_known", "base_score", "score"]
     sums = stored(sent.mapInArrow(scores, "key long, " + ", ".join(f"{c} double" for c in columns))
