@@ -334,6 +334,20 @@ def test_tokens_of_a_task_are_counted_in_portions(monkeypatch):
     assert max(map(len, portions)) < 2000
 
 
+def test_partial_sums_follow_the_texts(docs, monkeypatch):
+    """More shuffle partitions must not split documents into more partial sums."""
+    asked = []
+    monkeypatch.setattr(language_model, "word_counts", lambda texts, tasks: asked.append(tasks) or 1 / 0)
+    spark = docs.sparkSession
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("8", "64"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        with pytest.raises(ZeroDivisionError):
+            score_texts(docs, F.lit(0))
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert asked[0] == asked[1] and language_model.count_tasks(100 << 30) == 1600
+
+
 def test_places_of_wordless_texts_fit_their_bits():
     n = (1 << 21) + 1000
     batch = pa.RecordBatch.from_arrays([pa.nulls(n, pa.binary()), pa.array(np.arange(n))], ["text", "key"])

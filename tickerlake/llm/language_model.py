@@ -40,6 +40,9 @@ _RARE = (1 << _BITS) - 1
 PACKED_TOKENS = 1_000_000
 # Tokens that a task counts together (about 30 MB of working arrays).
 COUNTED_TOKENS = 1 << 18
+# Bytes of text whose tokens one task counts, and the fewest tasks.  A document has
+# partial sums in every task, so their number must not follow other settings.
+TASK_BYTES, LEAST_TASKS = 64 << 20, 24
 # Occurrences of a word pair in such a portion below which it is never spread.
 SPREAD_FROM = 16
 # The part of a text, besides the held-out one, that weights are learned on.
@@ -384,6 +387,11 @@ def learn_weights(found: np.ndarray) -> np.ndarray:
     return weights
 
 
+def count_tasks(n_bytes: int) -> int:
+    """How many tasks count the tokens of so many bytes of text."""
+    return max(LEAST_TASKS, -(-n_bytes // TASK_BYTES))
+
+
 def score_texts(docs: DataFrame, fold: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every whole text.
 
@@ -396,7 +404,7 @@ def score_texts(docs: DataFrame, fold: Column, id_col: str = "doc_id", text_col:
     spark = docs.sparkSession
     key = F.xxhash64(id_col, text_col).bitwiseAND(F.lit(-8)).bitwiseOR(F.coalesce(fold, F.lit(UNKNOWN_FOLD)).cast("long"))
     texts = docs.select(key.alias("key"), F.col(text_col).cast("binary").alias("text"))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = count_tasks(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     found = word_counts(texts, tasks)
     counts = found.where("NOT is_pair").drop("is_pair")
     total, distinct, kept_total, kept_distinct = (x or 0 for x in counts.agg(
