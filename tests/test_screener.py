@@ -12,7 +12,7 @@ import pytest
 
 from tests.compare import _same, duckdb_frame
 from tests.conftest import data_dir
-from tickerlake.operators import indicators, sensitivity, signals
+from tickerlake.operators import indicators, prices, sensitivity, signals
 from tickerlake.plans import jobs, screener
 from tickerlake.session import materialize
 
@@ -112,6 +112,19 @@ def test_screen_and_buy_list(spark, scores, universe):
                **{c: sensitive[t][c] for c in ("name", "sector", "index_sector", "max_abs_correlation")}} for _, t in ranked})
 
 
+def test_only_universe_tickers_are_cleaned(spark, universe, monkeypatch):
+    """Bars of other tickers leave before cleaning."""
+    landed = {r.ticker for r in jobs.prices_normalise(spark, data_dir(LANDED)).select("ticker").distinct().collect()}
+    cleaned = []
+    clean = prices.normalise_prices
+    monkeypatch.setattr(prices, "normalise_prices", lambda bars, columns: cleaned.append(bars) or clean(bars, columns))
+    found = [job(spark, data_dir(LANDED)) for job in [jobs.top_picks]]
+    assert len(cleaned) == len(found)
+    assert landed - universe.keys()
+    for bars in list(cleaned):
+        assert {r.ticker for r in bars.select("ticker").distinct().collect()} == landed & universe.keys()
+
+
 def test_sector_signal_breadth(spark, scores, universe):
     counts = defaultdict(Counter)
     for (t, day), s in scores.items():
