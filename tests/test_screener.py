@@ -118,7 +118,7 @@ def test_only_universe_tickers_are_cleaned(spark, universe, monkeypatch):
     cleaned = []
     clean = prices.normalise_prices
     monkeypatch.setattr(prices, "normalise_prices", lambda bars, columns: cleaned.append(bars) or clean(bars, columns))
-    found = [job(spark, data_dir(LANDED)) for job in [jobs.top_picks]]
+    found = [job(spark, data_dir(LANDED)) for job in (jobs.top_picks, jobs.signal_backtest)]
     assert len(cleaned) == len(found)
     assert landed - universe.keys()
     for bars in list(cleaned):
